@@ -171,3 +171,16 @@ def price_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop_catalog.price_tier_counts(read_table(spark, tables_dir, "shop_products"))
 
 
+
+
+def order_analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the job into a fresh folder; when the load is refused the issue log is still returned."""
+    from aislekit.plans import order_analytics_job as job
+    from aislekit.sources.files import fresh_run_dir
+
+    out = fresh_run_dir(spark, "order_analytics_job")
+    try:
+        return job.order_analytics_job(*_four(spark, tables_dir), out)
+    except job.LoadRefused as refused:
+        print(f"order analytics load refused: {refused}")
+        return spark.read.option("header", True).csv(f"{out}/issues")
