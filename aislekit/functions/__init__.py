@@ -7,6 +7,7 @@ from aislekit.functions.text import (
     is_blank,
     normalize_token,
     parse_boolean,
+    strip_ws,
     title_case,
 )
 from aislekit.functions.parse import (
@@ -26,7 +27,7 @@ from aislekit.functions.money import (
 from aislekit.functions.calendar import date_key, month_offset
 
 __all__ = [
-    "blank_to_null", "fingerprint", "is_blank", "normalize_token", "parse_boolean", "title_case",
+    "blank_to_null", "fingerprint", "is_blank", "normalize_token", "parse_boolean", "strip_ws", "title_case",
     "parse_date", "parse_double", "parse_int_truncated", "parse_long_truncated",
     "parse_timestamp_any", "parse_timestamp_ntz_any",
     "money", "percent_of", "round_half_up", "to_double_rounded",

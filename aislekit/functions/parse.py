@@ -8,21 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aislekit.functions.text import strip_ws
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def _trimmed(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return strip_ws(c)
 
 
 def parse_int_truncated(c: Column | str, bits: int = 32) -> Column:
     """Decimal text truncated toward zero ('34.0' gives 34, '-2.7' gives -2);
     unreadable or out-of-range text gives NULL."""
-    dec = _trimmed(c).try_cast("decimal(38,10)")
-    whole = F.when(dec >= 0, F.floor(dec)).otherwise(F.ceil(dec))
-    return whole.try_cast("int" if bits == 32 else "bigint")
+    # A decimal-to-integer cast drops the fraction, i.e. truncates toward zero.
+    return _trimmed(c).try_cast("decimal(38,10)").try_cast("int" if bits == 32 else "bigint")
 
 
 def parse_long_truncated(c: Column | str) -> Column:

@@ -15,23 +15,29 @@ FALSE_TOKENS = ("false", "no", "n", "0")
 NULL_MARKER = "<NULL>"
 FINGERPRINT_SEPARATOR = "||"
 
-_BLANK = r"^\s*$"
+# The white-space characters of Java's \s: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_ws(c: Column | str) -> Column:
+    """Remove surrounding white space (tabs and line breaks too, unlike ``trim``)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def is_blank(c: Column | str) -> Column:
     """True when the value is NULL or only white space (tabs and newlines included)."""
-    c = _col(c)
-    return c.isNull() | c.rlike(_BLANK)
+    return F.coalesce(F.length(strip_ws(c)) == 0, F.lit(True))
 
 
 def blank_to_null(c: Column | str) -> Column:
     """Blank text becomes NULL; any other text is kept exactly, untrimmed."""
     c = _col(c)
-    return F.when(~c.rlike(_BLANK), c)
+    return F.when(F.length(strip_ws(c)) > 0, c)
 
 
 def normalize_token(c: Column | str) -> Column:
@@ -41,7 +47,7 @@ def normalize_token(c: Column | str) -> Column:
 
 def parse_boolean(c: Column | str) -> Column:
     """Parse yes/no style tokens; anything unrecognised is NULL."""
-    token = F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    token = F.lower(strip_ws(c))
     return F.when(token.isin(*TRUE_TOKENS), F.lit(True)).when(token.isin(*FALSE_TOKENS), F.lit(False))
 
 
@@ -52,7 +58,7 @@ def title_case(c: Column | str) -> Column:
     Unlike ``initcap`` this capitalises after hyphens too ('t-shirt' gives
     'T-Shirt') and does not depend on the input's letter case.
     """
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    trimmed = strip_ws(c)
     runs = F.regexp_extract_all(trimmed, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     fixed = F.transform(
         runs,

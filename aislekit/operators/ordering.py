@@ -72,47 +72,53 @@ def default_bucket_count(df: DataFrame) -> int:
     return max(2, min(MAX_BUCKETS, partitions))
 
 
-def _literal(value: str | None, dtype: str) -> Column:
+def _sql_literal(value: str | None, dtype: str) -> str:
     if value is None:
-        return F.lit(None).cast(dtype)
-    return F.lit(value).cast(dtype)
+        return f"CAST(NULL AS {dtype})"
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"CAST('{escaped}' AS {dtype})"
 
 
-def _key_before(key: SortKey, value: Column, value_is_null: bool) -> Column:
-    c = F.col(key.name)
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _key_before(key: SortKey, value: str, value_is_null: bool) -> str:
+    c = _sql_name(key.name)
     if value_is_null:
         # Nothing sorts strictly before a leading NULL; everything non-NULL
         # sorts before a trailing NULL.
-        return F.lit(False) if key.nulls_come_first else c.isNotNull()
-    cmp = (c < value) if key.ascending else (c > value)
-    cmp = F.coalesce(cmp, F.lit(False))
+        return "false" if key.nulls_come_first else f"({c} IS NOT NULL)"
+    cmp = f"coalesce({c} {'<' if key.ascending else '>'} {value}, false)"
     if key.nulls_come_first:
-        return c.isNull() | cmp
-    return c.isNotNull() & cmp
+        return f"({c} IS NULL OR {cmp})"
+    return f"({c} IS NOT NULL AND {cmp})"
 
 
-def _row_before(keys: list[SortKey], dtypes: dict[str, str], bound: Sequence[str | None]) -> Column:
-    """True when the row sorts strictly before the boundary tuple."""
-    expr: Column | None = None
+def _row_before(keys: list[SortKey], dtypes: dict[str, str], bound: Sequence[str | None]) -> str:
+    """SQL condition: the row sorts strictly before the boundary tuple."""
+    expr: str | None = None
     for key, raw in reversed(list(zip(keys, bound))):
-        value = _literal(raw, dtypes[key.name])
+        value = _sql_literal(raw, dtypes[key.name])
         before = _key_before(key, value, raw is None)
         if expr is None:
             expr = before
         else:
-            equal = F.col(key.name).eqNullSafe(value)
-            expr = before | (equal & expr)
+            expr = f"({before} OR ({_sql_name(key.name)} <=> {value} AND {expr}))"
     assert expr is not None
     return expr
 
 
-def _search(keys, dtypes, bounds, lo: int, hi: int) -> Column:
+def _search(keys, dtypes, bounds, lo: int, hi: int) -> str:
+    """Binary search over the sorted boundaries, as one SQL expression (built
+    as text so the whole search costs a single call into the JVM)."""
     if lo == hi:
-        return F.lit(lo)
+        return str(lo)
     mid = (lo + hi) // 2
-    return F.when(
-        _row_before(keys, dtypes, bounds[mid]), _search(keys, dtypes, bounds, lo, mid)
-    ).otherwise(_search(keys, dtypes, bounds, mid + 1, hi))
+    return (
+        f"CASE WHEN {_row_before(keys, dtypes, bounds[mid])} THEN {_search(keys, dtypes, bounds, lo, mid)} "
+        f"ELSE {_search(keys, dtypes, bounds, mid + 1, hi)} END"
+    )
 
 
 def bucket_boundaries(
@@ -152,7 +158,7 @@ def with_order_bucket(
     if bounds is None:
         bounds = bucket_boundaries(df, keys, buckets)
     dtypes = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    expr = _search(keys, dtypes, bounds, 0, len(bounds)) if bounds else F.lit(0)
+    expr = F.expr(_search(keys, dtypes, bounds, 0, len(bounds))) if bounds else F.lit(0)
     return df.withColumn(BUCKET, expr.cast("int"))
 
 

@@ -21,10 +21,6 @@ from aislekit.operators.ordering import asc
 HISTORY_START = dt.date(1900, 1, 1)
 
 
-def _attr_fingerprint(attributes: Sequence[str]):
-    return fingerprint(list(attributes)).alias("_afp")
-
-
 def scd2_initialize(rows: DataFrame, key: str, attributes: Sequence[str], sk: str, fingerprint_col: str) -> DataFrame:
     """Type-2 dimension from a first load: one row per key (greatest
     fingerprint), current from 1900-01-01, keys 1..n in numeric id order."""
@@ -54,58 +50,48 @@ def scd2_merge(
     current.  A current row that gets successors is closed the day before
     the first new start.  New versions get keys after the stored maximum, in
     numeric id order, then start.  Keys absent from the batch are untouched.
+
+    Plan: the batch is first reduced per (key, start) with a map-side
+    combined aggregation, so a key repeated many times costs one row per
+    start date.  Current versions and the reduced batch are then hash
+    partitioned by key once; every later step is a window over that same
+    partitioning.  Closed versions never move.
     """
     start = F.coalesce(F.col("effective_start_date"), F.lit(batch_date))
-    incoming = batch.withColumn("_start", start)
     order = F.struct(F.col("version").alias("v"), F.col(fingerprint_col).alias("f"))
     pick = F.max_by(F.struct(*[F.col(a) for a in attributes]), order).alias("_w")
-    incoming = incoming.groupBy(key, "_start").agg(pick).select(
-        key, "_start", *[F.col(f"_w.{a}").alias(a) for a in attributes]
-    ).withColumn("_afp", fingerprint(list(attributes)))
-
-    current = dim.filter(F.col("is_current")).select(
-        key, F.col("effective_start_date").alias("_cur_start"), _attr_fingerprint(attributes)
+    incoming = batch.withColumn("_start", start).groupBy(key, "_start").agg(pick).select(
+        F.lit(None).cast("long").alias(sk), key, *[F.col(f"_w.{a}").alias(a) for a in attributes],
+        F.col("_start"), F.lit(None).cast("date").alias("effective_end_date"), F.lit(False).alias("_stored"),
     )
-    candidates = incoming.join(current.select(key, "_cur_start"), key, "left").filter(
-        F.col("_cur_start").isNull() | (F.col("_start") > F.col("_cur_start"))
-    ).drop("_cur_start")
-
-    # The walk compares each row with the previous one of its key.  Rows were
-    # collapsed to one per (key, start) above, so a key holds at most one row
-    # per distinct start date: the window groups are bounded by the calendar,
-    # not by how often a key repeats in the feed.
-    stored = current.join(candidates.select(key).distinct(), key, "left_semi").select(
-        key, F.col("_cur_start").alias("_start"), "_afp", F.lit(True).alias("_stored")
-    )
-    walk = candidates.select(key, "_start", "_afp", F.lit(False).alias("_stored")).unionByName(stored)
-    by_start = Window.partitionBy(key).orderBy("_start")
-    walk = walk.withColumn("_prev_afp", F.lag("_afp").over(by_start))
-    kept_keys = walk.filter(
-        ~F.col("_stored") & (F.col("_prev_afp").isNull() | (F.col("_prev_afp") != F.col("_afp")))
-    ).select(key, "_start")
-    kept = candidates.join(kept_keys, [key, "_start"], "left_semi")
-    chained = kept.withColumn("_next_start", F.lead("_start").over(by_start))
-    new_rows = chained.select(
-        key, *attributes,
-        F.col("_start").alias("effective_start_date"),
-        F.date_sub(F.col("_next_start"), 1).alias("effective_end_date"),
-        F.col("_next_start").isNull().alias("is_current"),
-    )
-    new_rows = assign_keys_by_id(
-        new_rows, sk, key, then=[asc("effective_start_date")], offset=max_key(dim, sk)
+    current = dim.filter(F.col("is_current")).select(
+        sk, key, *attributes, F.col("effective_start_date").alias("_start"), "effective_end_date",
+        F.lit(True).alias("_stored"),
     )
-
-    first_new = kept.groupBy(key).agg(F.min("_start").alias("_first_new"))
-    closed = dim.join(first_new, key, "left")
-    changed = F.col("is_current") & F.col("_first_new").isNotNull()
-    closed = closed.select(
-        sk, key, *attributes, "effective_start_date",
-        F.when(changed, F.date_sub(F.col("_first_new"), 1)).otherwise(F.col("effective_end_date")).alias(
+    closed_before = dim.filter(~F.coalesce(F.col("is_current"), F.lit(False)))
+
+    both = current.unionByName(incoming).repartition(key).withColumn("_afp", fingerprint(list(attributes)))
+    by_key = Window.partitionBy(key)
+    by_start = Window.partitionBy(key).orderBy(F.col("_stored").desc(), "_start")
+    both = both.withColumn("_cur_start", F.max(F.when(F.col("_stored"), F.col("_start"))).over(by_key))
+    live = both.filter(F.col("_stored") | F.col("_cur_start").isNull() | (F.col("_start") > F.col("_cur_start")))
+    live = live.withColumn("_prev_afp", F.lag("_afp").over(by_start))
+    kept = live.filter(F.col("_stored") | F.col("_prev_afp").isNull() | (F.col("_prev_afp") != F.col("_afp")))
+    kept = kept.withColumn("_next", F.lead("_start").over(by_start))
+    versions = kept.select(
+        sk, key, *attributes, F.col("_start").alias("effective_start_date"),
+        F.when(F.col("_next").isNull(), F.col("effective_end_date")).otherwise(F.date_sub("_next", 1)).alias(
             "effective_end_date"
         ),
-        F.when(changed, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+        F.col("_next").isNull().alias("is_current"), "_stored",
     )
-    return closed.unionByName(new_rows.select(*closed.columns))
+    # New versions feed both the key sampler and the final write; a reliable
+    # checkpoint (in the cluster's checkpoint folder) computes them once.
+    fresh = versions.filter(~F.col("_stored")).drop("_stored", sk).checkpoint(eager=True)
+    fresh = assign_keys_by_id(fresh, sk, key, then=[asc("effective_start_date")], offset=max_key(dim, sk))
+    cols = [sk, key, *attributes, "effective_start_date", "effective_end_date", "is_current"]
+    kept_stored = versions.filter(F.col("_stored")).select(*cols)
+    return closed_before.select(*cols).unionByName(kept_stored).unionByName(fresh.select(*cols))
 
 
 def scd1_table(rows: DataFrame, key: str, columns: Sequence[str], sk: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislekit.functions.text import strip_ws
+
 from aislekit.functions import parse_date
 from aislekit.operators.ordering import asc, global_rank, number_within_groups
 
@@ -23,7 +25,7 @@ DISCOUNT_TYPE = "decimal(4,2)"
 
 
 def trimmed(c: str):
-    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+    return strip_ws(c)
 
 
 def typed_extract(extract: DataFrame) -> DataFrame:

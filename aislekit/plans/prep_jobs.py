@@ -8,6 +8,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from aislekit.functions.text import strip_ws
 from pyspark.sql.types import DoubleType, FloatType
 
 from aislekit.plans.shop import clean_orders
@@ -74,7 +76,7 @@ def store_revenue(sales_feed: DataFrame) -> DataFrame:
     """Distinct delivered rows, missing or unreadable amounts as 0, summed per store."""
     distinct_rows = sales_feed.dropDuplicates()
     amount = F.coalesce(
-        F.regexp_replace("total_sales", r"^\s+|\s+$", "").try_cast("decimal(30,8)"), F.lit(Decimal(0))
+        strip_ws("total_sales").try_cast("decimal(30,8)"), F.lit(Decimal(0))
     )
     return distinct_rows.groupBy("store_location").agg(F.sum(amount).cast("double").alias("total_revenue"))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislekit.functions.text import strip_ws
+
 from aislekit.plans.contracts import SOURCE_COLUMNS
 
 MANIFEST_COLUMNS = ("source_file", "table_name", "row_count")
@@ -63,7 +65,7 @@ def manifest_check(manifest: DataFrame) -> DataFrame:
     missing = [c for c in MANIFEST_COLUMNS if c not in manifest.columns]
     if missing:
         raise ValueError(f"manifest lacks columns {missing}")
-    text = F.regexp_replace(F.col("row_count"), r"^\s+|\s+$", "")
+    text = strip_ws("row_count")
     parsed = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
     order = F.col("announced_at") if "announced_at" in manifest.columns else F.lit(0)
     m = manifest.select("source_file", "table_name", parsed.alias("_count"), order.alias("_at"))

@@ -33,3 +33,9 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record a finished step)."""
     fs, p = _fs_path(spark, path)
     fs.create(p, True).close()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Total length of the files below ``path``."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
