@@ -16,11 +16,13 @@ from aislekit.plans.contracts import SOURCE_COLUMNS
 
 MANIFEST_COLUMNS = ("source_file", "table_name", "row_count")
 
-# CSV options that keep text exactly: no trimming, NULL and empty kept apart,
-# quotes escaped by doubling, values with line breaks allowed.
+# CSV options that keep text exactly: no trimming, NULL written as \N so it
+# stays apart from the empty string (written ""), quotes escaped by doubling,
+# values with line breaks allowed.
 TEXT_CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -40,7 +42,7 @@ def feed_rows(feed: DataFrame, entity: str, load_type: str) -> DataFrame:
 
 
 def write_text_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**TEXT_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**TEXT_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
