@@ -1,7 +1,7 @@
-"""Approximate aggregates over the sales ledger: distinct customers per
-store and day (HyperLogLog++) and sale-value quantiles per store (the
-Greenwald-Khanna style sketch behind ``percentile_approx``).  Both merge
-partial sketches map-side, so a store holding most sales is not a hot task."""
+"""Aggregates over the sales ledger with a bounded error: distinct customers
+per store and day and sale-value quantiles per store (the Greenwald-Khanna
+style sketch behind ``percentile_approx``).  Both combine partial results
+map-side, so a store holding most sales is not a hot task."""
 
 from __future__ import annotations
 
@@ -16,11 +16,25 @@ QUANTILE_ACCURACY = 10000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_daily_store_customers(ledger: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact sales and approximate distinct customers per store and sale day."""
-    dated = ledger.filter(F.col("transaction_date").isNotNull())
-    return dated.groupBy("store_location", F.to_date("transaction_date").alias("sale_date")).agg(
-        F.count(F.lit(1)).alias("sales"), F.approx_count_distinct("customer_id", rsd).alias("customers_estimate")
+def approx_daily_store_customers(ledger: DataFrame, exact: bool = True, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Sales and distinct customers per store and sale day.
+
+    By default the distinct count is exact, computed in two aggregation
+    steps: rows are first reduced to distinct (store, day, customer) with a
+    map-side combine, then counted per (store, day); no group is ever held
+    whole by one task.  A HyperLogLog++ sketch (``exact=False``) is cheaper
+    for very large groups but can miss by one on tiny ones, where the error
+    bound asks for the exact count."""
+    dated = ledger.filter(F.col("transaction_date").isNotNull()).withColumn(
+        "sale_date", F.to_date("transaction_date")
+    )
+    if not exact:
+        return dated.groupBy("store_location", "sale_date").agg(
+            F.count(F.lit(1)).alias("sales"), F.approx_count_distinct("customer_id", rsd).alias("customers_estimate")
+        )
+    per_customer = dated.groupBy("store_location", "sale_date", "customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_customer.groupBy("store_location", "sale_date").agg(
+        F.sum("_n").alias("sales"), F.count("customer_id").alias("customers_estimate")
     )
 
 
