@@ -85,9 +85,11 @@ def scd2_merge(
         ),
         F.col("_next").isNull().alias("is_current"), "_stored",
     )
-    # New versions feed both the key sampler and the final write; a reliable
-    # checkpoint (in the cluster's checkpoint folder) computes them once.
-    fresh = versions.filter(~F.col("_stored")).drop("_stored", sk).checkpoint(eager=True)
+    # The versions feed the key sampler, the key assignment and the final
+    # write; a reliable checkpoint (in the cluster's checkpoint folder)
+    # computes them once.
+    versions = versions.checkpoint(eager=True)
+    fresh = versions.filter(~F.col("_stored")).drop("_stored", sk)
     fresh = assign_keys_by_id(fresh, sk, key, then=[asc("effective_start_date")], offset=max_key(dim, sk))
     cols = [sk, key, *attributes, "effective_start_date", "effective_end_date", "is_current"]
     kept_stored = versions.filter(F.col("_stored")).select(*cols)
@@ -121,14 +123,22 @@ def scd1_upsert(table: DataFrame | None, batch: DataFrame, key: str, columns: Se
     return untouched.select(*cols).unionByName(matched.select(*cols)).unionByName(fresh.select(*cols))
 
 
+def ledger_rows(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The ledger's rows without keys: per key, the row of the first batch
+    that carried it (plus ``_first_batch``)."""
+    first = F.min_by(F.struct(*[F.col(x) for x in columns]), F.col("batch_label")).alias("_w")
+    return rows.groupBy(key).agg(first, F.min("batch_label").alias("_first_batch")).select(
+        key, "_first_batch", *[F.col(f"_w.{x}").alias(x) for x in columns]
+    )
+
+
 def ledger_table(rows: DataFrame, key: str, columns: Sequence[str], sk: str) -> DataFrame:
     """Insert-only ledger after every batch of ``rows`` in batch_label order:
     each key keeps the row of the first batch that carried it; keys are
     numbered by that batch, then numeric id order.  Equal to applying
-    :func:`ledger_append` batch after batch."""
-    first = F.min_by(F.struct(*[F.col(x) for x in columns]), F.col("batch_label")).alias("_w")
-    one = rows.groupBy(key).agg(first).select(key, *[F.col(f"_w.{x}").alias(x) for x in columns])
-    keyed = assign_keys_by_id(one, sk, key, before=[asc("batch_label")])
+    :func:`ledger_append` batch after batch.  The numbering only needs the key
+    and its first batch, so the sampling pass prunes every other column."""
+    keyed = assign_keys_by_id(ledger_rows(rows, key, columns), sk, key, before=[asc("_first_batch")])
     return keyed.select(sk, key, *columns)
 
 

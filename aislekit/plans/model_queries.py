@@ -10,11 +10,11 @@ from aislekit.sources.files import fresh_run_dir
 
 
 def approx_daily_store_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_daily_store_customers(wq._ledger(spark, tables_dir))
+    return sketches.approx_daily_store_customers(wq._ledger_rows(spark, tables_dir))
 
 
 def approx_sale_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_sale_value_quantiles(wq._ledger(spark, tables_dir))
+    return sketches.approx_sale_value_quantiles(wq._ledger_rows(spark, tables_dir))
 
 
 def churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:

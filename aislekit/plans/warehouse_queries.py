@@ -38,6 +38,10 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.sales_ledger(_sales(spark, tables_dir))
 
 
+def _ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return silver.sales_ledger_rows(_sales(spark, tables_dir))
+
+
 def clean_customer_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.clean_customer_feed(read_table(spark, tables_dir, "customer_feed"))
 
@@ -88,20 +92,21 @@ def dim_product_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_promotion_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.dim_promotion(_ledger(spark, tables_dir))
+    return star.dim_promotion(_ledger_rows(spark, tables_dir))
 
 
 def dim_date_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.dim_date(_ledger(spark, tables_dir))
+    return star.dim_date(_ledger_rows(spark, tables_dir))
 
 
 def star_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The four dimensions and the fact, built from the feeds."""
     ledger = _ledger(spark, tables_dir)
+    rows = _ledger_rows(spark, tables_dir)
     customers = star.dim_customer(_history(spark, tables_dir))
     products = star.dim_product(silver.product_table(_products(spark, tables_dir)))
-    promotions = star.dim_promotion(ledger)
-    dates = star.dim_date(ledger)
+    promotions = star.dim_promotion(rows)
+    dates = star.dim_date(rows)
     fact = star.fact_sales(ledger, customers, products, promotions)
     return {"dim_customer": customers, "dim_product": products, "dim_promotion": promotions, "dim_date": dates,
             "fact_sales": fact}
