@@ -37,7 +37,7 @@ def scd2_initialize(rows: DataFrame, key: str, attributes: Sequence[str], sk: st
 
 def scd2_merge(
     dim: DataFrame, batch: DataFrame, key: str, attributes: Sequence[str], sk: str, fingerprint_col: str,
-    batch_date: dt.date,
+    batch_date: dt.date, key_offset=None,
 ) -> DataFrame:
     """Apply one batch of type-2 changes and return the whole next dimension.
 
@@ -50,6 +50,8 @@ def scd2_merge(
     current.  A current row that gets successors is closed the day before
     the first new start.  New versions get keys after the stored maximum, in
     numeric id order, then start.  Keys absent from the batch are untouched.
+    ``dim`` may hold only the current versions (closed ones never change);
+    then ``key_offset`` must give the stored maximum key.
 
     Plan: the batch is first reduced per (key, start) with a map-side
     combined aggregation, so a key repeated many times costs one row per
@@ -90,7 +92,8 @@ def scd2_merge(
     # computes them once.
     versions = versions.checkpoint(eager=True)
     fresh = versions.filter(~F.col("_stored")).drop("_stored", sk)
-    fresh = assign_keys_by_id(fresh, sk, key, then=[asc("effective_start_date")], offset=max_key(dim, sk))
+    offset = max_key(dim, sk) if key_offset is None else key_offset
+    fresh = assign_keys_by_id(fresh, sk, key, then=[asc("effective_start_date")], offset=offset)
     cols = [sk, key, *attributes, "effective_start_date", "effective_end_date", "is_current"]
     kept_stored = versions.filter(F.col("_stored")).select(*cols)
     return closed_before.select(*cols).unionByName(kept_stored).unionByName(fresh.select(*cols))

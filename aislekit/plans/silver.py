@@ -12,7 +12,7 @@ from aislekit.operators import scd
 from aislekit.plans import contracts as c
 from aislekit.plans import feeds
 from aislekit.session import ensure_checkpoint_dir
-from aislekit.sources.storage import committed
+from aislekit.sources.storage import committed, exists
 
 CUSTOMER_SK = "customer_sk"
 PRODUCT_SK = "product_sk"
@@ -32,13 +32,14 @@ def customer_history_init(clean_customers: DataFrame) -> DataFrame:
     return scd.scd2_initialize(hist, c.CUSTOMER_KEY, c.CUSTOMER_ATTRIBUTES, CUSTOMER_SK, feeds.FINGERPRINT)
 
 
-def customer_history_merge(dim: DataFrame, clean_customers: DataFrame, batch_label: str) -> DataFrame:
+def customer_history_merge(dim: DataFrame, clean_customers: DataFrame, batch_label: str, key_offset=None) -> DataFrame:
     """Apply one incremental batch of the cleaned customer feed to the dimension."""
     batch = clean_customers.filter(
         (F.col("batch_label") == batch_label) & (F.col("load_type") == "incremental")
     )
     return scd.scd2_merge(
-        dim, batch, c.CUSTOMER_KEY, c.CUSTOMER_ATTRIBUTES, CUSTOMER_SK, feeds.FINGERPRINT, _label_date(batch_label)
+        dim, batch, c.CUSTOMER_KEY, c.CUSTOMER_ATTRIBUTES, CUSTOMER_SK, feeds.FINGERPRINT, _label_date(batch_label),
+        key_offset,
     )
 
 
@@ -51,28 +52,56 @@ def incremental_labels(clean: DataFrame) -> list[str]:
 
 def customer_history_replay(spark: SparkSession, clean_customers: DataFrame, snapshot_dir: str) -> DataFrame:
     """Initialise the history, then apply every incremental batch in label
-    order, each to the previous result.
-
-    The cleaned feed is written once under ``snapshot_dir`` partitioned by
-    batch label, so every merge reads only its own batch (partition pruning)
-    instead of re-cleaning the feed.  After each step the snapshot is written
-    and read back, which cuts the plan's lineage; a rerun resumes after the
-    last finished snapshot and skips finished steps."""
+    order, each to the previous result; returns the whole history.
+
+    Storage under ``snapshot_dir``:
+
+    * ``clean_customers``: the cleaned feed, partitioned by batch label, so
+      each merge reads only its own batch (partition pruning) instead of
+      re-cleaning the feed;
+    * ``closed/batch=<label>``: versions closed by that step; closed versions
+      never change, so they are written once and only appended;
+    * ``current_<label>``: the current versions after that step, the only
+      part rewritten per batch.
+
+    The snapshot after a batch is ``closed`` up to its label plus its
+    ``current`` folder.  Each step is skipped when its current folder is
+    finished, so a rerun resumes after the last finished batch.
+    """
     ensure_checkpoint_dir(spark)
     staged = f"{snapshot_dir}/clean_customers"
     if not committed(spark, staged):
         clean_customers.write.mode("overwrite").partitionBy("batch_label").parquet(staged)
     clean = spark.read.parquet(staged)
-    init_path = f"{snapshot_dir}/init"
-    if not committed(spark, init_path):
-        customer_history_init(clean).write.mode("overwrite").parquet(init_path)
-    current = spark.read.parquet(init_path)
+    current_path = f"{snapshot_dir}/current_init"
+    if not committed(spark, current_path):
+        customer_history_init(clean).write.mode("overwrite").parquet(current_path)
+    closed_root = f"{snapshot_dir}/closed"
     for label in incremental_labels(clean):
-        path = f"{snapshot_dir}/after_{label}"
+        path = f"{snapshot_dir}/current_{label}"
         if not committed(spark, path):
-            customer_history_merge(current, clean, label).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+            current = spark.read.parquet(current_path)
+            offset = _max_key(spark, current, closed_root)
+            merged = customer_history_merge(current, clean, label, F.lit(offset)).checkpoint(eager=True)
+            closed = merged.filter(~F.col("is_current"))
+            (closed.withColumn("batch", F.lit(label)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(closed_root))
+            merged.filter(F.col("is_current")).write.mode("overwrite").parquet(path)
+        current_path = path
+    current = spark.read.parquet(current_path)
+    if not exists(spark, closed_root):
+        return current
+    closed = spark.read.parquet(closed_root).drop("batch")
+    return closed.unionByName(current)
+
+
+def _max_key(spark: SparkSession, current: DataFrame, closed_root: str) -> int:
+    """Largest surrogate key stored so far (one aggregate row to the driver)."""
+    parts = [current.select(CUSTOMER_SK)]
+    if exists(spark, closed_root):
+        parts.append(spark.read.parquet(closed_root).select(CUSTOMER_SK))
+    keys = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return int(keys.agg(F.coalesce(F.max(CUSTOMER_SK), F.lit(0))).first()[0])
 
 
 def product_table(clean_products: DataFrame) -> DataFrame:

@@ -170,6 +170,8 @@ def silver_job(manifest: DataFrame, bronze: dict[str, DataFrame], root: str) ->
         raise GateFailed(f"{failed} batches failed their count audit", audit)
     customers = feed_cleaning.clean_customer_feed(bronze["customer"], keep_fingerprint=True)
     history = silver.customer_history_replay(spark, customers, f"{root}/silver/customer_history")
+    history.write.mode("overwrite").parquet(_latest_history(spark, root))
+    history = spark.read.parquet(_latest_history(spark, root))
     products_path, ledger_path = f"{root}/silver/products", f"{root}/silver/sales_ledger"
     if not committed(spark, products_path):
         silver.product_table(feed_cleaning.clean_product_feed(bronze["product"])).write.mode("overwrite").parquet(
@@ -254,8 +256,6 @@ def warehouse_job(manifest: DataFrame, feeds: dict[str, DataFrame], root: str) -
 
 
 def _latest_history(spark: SparkSession, root: str) -> str:
-    from aislekit.sources.storage import list_dirs
-
-    base = f"{root}/silver/customer_history"
-    steps = [d for d in list_dirs(spark, base) if d.startswith("after_")]
-    return f"{base}/{max(steps)}" if steps else f"{base}/init"
+    """The published customer history written by :func:`silver_job`."""
+    del spark
+    return f"{root}/silver/customer_history_table"
