@@ -91,6 +91,10 @@ def bronze_append(landed: DataFrame, entity: str, root: str) -> DataFrame:
     spark = landed.sparkSession
     table = f"{root}/bronze/{entity}"
     log = f"{root}/bronze/{entity}_batches"
+    if "load_type" not in landed.columns:
+        # Rows read back from delivered files: the load type is the folder
+        # below the entity in landing/<entity>/<load_type>/...
+        landed = landed.withColumn("load_type", F.split(F.col("source_file"), "/").getItem(2))
     stamped = landed.select(
         *c.SOURCE_COLUMNS[entity], batch_id(entity).alias("batch_id"), "load_type", "batch_label", "source_file",
         F.current_timestamp().alias("ingested_at"),
