@@ -20,7 +20,8 @@ class LoadRefused(RuntimeError):
     """Constraint violations were found; nothing curated was written."""
 
 
-def standard_reports(customers: DataFrame, orders_clean: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+def standard_reports(customers: DataFrame, orders_clean: DataFrame, lines: DataFrame,
+                     products_clean: DataFrame | None = None) -> dict[str, DataFrame]:
     """The sixteen standard reports, by name."""
     r = shop_reports
     return {
@@ -39,7 +40,7 @@ def standard_reports(customers: DataFrame, orders_clean: DataFrame, lines: DataF
         "category_shift": r.category_shift(lines),
         "revenue_concentration": r.revenue_concentration(lines),
         "cohort_retention": r.cohort_retention(customers, orders_clean),
-        "bought_together": r.bought_together(lines),
+        "bought_together": r.bought_together(lines, products=products_clean),
     }
 
 
@@ -68,7 +69,7 @@ def order_analytics_job(
         write_parquet(df, f"{out_dir}/curated/{name}")
     lines = shop.line_revenue_exact(items, orders, products).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, report in standard_reports(customers, orders_clean, lines).items():
+        for name, report in standard_reports(customers, orders_clean, lines, products_clean).items():
             write_csv(report, f"{out_dir}/reports/{name}")
     finally:
         lines.unpersist()

@@ -120,7 +120,8 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shop_reports.bought_together(_lines(spark, tables_dir))
+    products = shop.clean_products(read_table(spark, tables_dir, "shop_products"))
+    return shop_reports.bought_together(_lines(spark, tables_dir), products=products)
 
 
 def period_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -255,20 +255,22 @@ def cohort_retention(customers: DataFrame, orders_clean: DataFrame, months: int
     )
 
 
-def bought_together(lines: DataFrame, k: int = 50) -> DataFrame:
+def bought_together(lines: DataFrame, k: int = 50, products: DataFrame | None = None) -> DataFrame:
     """The k product pairs bought together in the most orders.
 
     Lines are first reduced to distinct (order, product) with a positive
     quantity, so an order contributes each pair once and the pairs of one
     order are bounded by the catalogue, not by its line count.  Pair counts
-    are aggregated map-side before the shuffle.
+    are aggregated map-side before the shuffle.  Names come from the cleaned
+    catalogue when given (a small table Spark can broadcast after checking its
+    size), else from the lines.
     """
     basket = lines.filter(F.col("quantity") > 0).select("order_id", "product_id").distinct()
     a = basket.select("order_id", F.col("product_id").alias("product_a_id"))
     b = basket.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_b_id"))
     pairs = a.join(b, (a["order_id"] == b["_o"]) & (a["product_a_id"] < b["product_b_id"]))
     counts = pairs.groupBy("product_a_id", "product_b_id").agg(F.count(F.lit(1)).alias("times_bought_together"))
-    names = lines.select("product_id", "product_name").distinct()
+    names = (products if products is not None else lines).select("product_id", "product_name").distinct()
     na = names.select(F.col("product_id").alias("_ida"), F.col("product_name").alias("product_a"))
     nb = names.select(F.col("product_id").alias("_idb"), F.col("product_name").alias("product_b"))
     named = counts.join(na, counts["product_a_id"] == na["_ida"]).join(nb, counts["product_b_id"] == nb["_idb"])
