@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from aislekit.operators import scd
 from aislekit.plans import contracts as c
 from aislekit.plans import feeds
 from aislekit.session import ensure_checkpoint_dir
-from aislekit.sources.storage import committed, exists
+from aislekit.sources.storage import exists, publish, remove_own
 
 CUSTOMER_SK = "customer_sk"
 PRODUCT_SK = "product_sk"
@@ -54,53 +55,75 @@ def customer_history_replay(spark: SparkSession, clean_customers: DataFrame, sna
     """Initialise the history, then apply every incremental batch in label
     order, each to the previous result; returns the whole history.
 
-    Storage under ``snapshot_dir``:
+    Storage under ``snapshot_dir``, one folder per finished step:
 
-    * ``clean_customers``: the cleaned feed, partitioned by batch label, so
-      each merge reads only its own batch (partition pruning) instead of
-      re-cleaning the feed;
-    * ``closed/batch=<label>``: versions closed by that step; closed versions
-      never change, so they are written once and only appended;
-    * ``current_<label>``: the current versions after that step, the only
-      part rewritten per batch.
+    * ``clean_customers``: the cleaned feed, one partition per batch label,
+      so each merge reads only its own batch (partition pruning) instead of
+      re-cleaning the feed; labels delivered since the last run are added;
+    * ``step_init/current`` and ``step_<label>/current``: the current
+      versions after each step, the only part rewritten per batch;
+    * ``step_<label>/closed``: versions closed by that step.  Closed versions
+      never change, so they are written once.
 
-    The snapshot after a batch is ``closed`` up to its label plus its
-    ``current`` folder.  Each step is skipped when its current folder is
-    finished, so a rerun resumes after the last finished batch.
+    The snapshot after a batch is its ``current`` folder plus every
+    ``closed`` folder up to it.  Each step is written to a private temporary
+    folder and published by one rename, so a step is either absent or whole;
+    a rerun skips finished steps and resumes after the last one.
     """
     ensure_checkpoint_dir(spark)
-    staged = f"{snapshot_dir}/clean_customers"
-    if not committed(spark, staged):
-        clean_customers.write.mode("overwrite").partitionBy("batch_label").parquet(staged)
-    clean = spark.read.parquet(staged)
-    current_path = f"{snapshot_dir}/current_init"
-    if not committed(spark, current_path):
-        customer_history_init(clean).write.mode("overwrite").parquet(current_path)
-    closed_root = f"{snapshot_dir}/closed"
+    clean = _stage_by_label(spark, clean_customers, f"{snapshot_dir}/clean_customers")
+    init = f"{snapshot_dir}/step_init"
+    _once(spark, init, lambda tmp: customer_history_init(clean).write.parquet(f"{tmp}/current"))
+    previous, closed_parts = init, []
     for label in incremental_labels(clean):
-        path = f"{snapshot_dir}/current_{label}"
-        if not committed(spark, path):
-            current = spark.read.parquet(current_path)
-            offset = _max_key(spark, current, closed_root)
+        step = f"{snapshot_dir}/step_{label}"
+        current = spark.read.parquet(f"{previous}/current")
+
+        def build(tmp: str, current=current, label=label, closed_parts=list(closed_parts)) -> None:
+            offset = _max_key(spark, current, closed_parts)
             merged = customer_history_merge(current, clean, label, F.lit(offset)).checkpoint(eager=True)
-            closed = merged.filter(~F.col("is_current"))
-            (closed.withColumn("batch", F.lit(label)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(closed_root))
-            merged.filter(F.col("is_current")).write.mode("overwrite").parquet(path)
-        current_path = path
-    current = spark.read.parquet(current_path)
-    if not exists(spark, closed_root):
-        return current
-    closed = spark.read.parquet(closed_root).drop("batch")
-    return closed.unionByName(current)
-
-
-def _max_key(spark: SparkSession, current: DataFrame, closed_root: str) -> int:
+            merged.filter(~F.col("is_current")).write.parquet(f"{tmp}/closed")
+            merged.filter(F.col("is_current")).write.parquet(f"{tmp}/current")
+
+        _once(spark, step, build)
+        closed_parts.append(f"{step}/closed")
+        previous = step
+    history = spark.read.parquet(f"{previous}/current")
+    for part in closed_parts:
+        history = history.unionByName(spark.read.parquet(part))
+    return history
+
+
+def _stage_by_label(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
+    """Stage the batches of ``clean`` not yet staged under ``root`` (one
+    write for all of them, each label's folder published by rename) and
+    return every staged batch."""
+    labels = sorted(str(r[0]) for r in clean.select("batch_label").distinct().collect())
+    missing = [x for x in labels if not exists(spark, f"{root}/batch_label={x}")]
+    if missing:
+        tmp = f"{root}.tmp-{uuid.uuid4().hex[:12]}"
+        clean.filter(F.col("batch_label").isin(missing)).write.partitionBy("batch_label").parquet(tmp)
+        for label in missing:
+            publish(spark, f"{tmp}/batch_label={label}", f"{root}/batch_label={label}")
+        remove_own(spark, tmp)
+    return spark.read.parquet(root)
+
+
+def _once(spark: SparkSession, final: str, build) -> None:
+    """Run ``build`` into a temporary folder and publish it as ``final``,
+    unless ``final`` already exists."""
+    if exists(spark, final):
+        return
+    tmp = f"{final}.tmp-{uuid.uuid4().hex[:12]}"
+    build(tmp)
+    publish(spark, tmp, final)
+
+
+def _max_key(spark: SparkSession, current: DataFrame, closed_parts: list[str]) -> int:
     """Largest surrogate key stored so far (one aggregate row to the driver)."""
-    parts = [current.select(CUSTOMER_SK)]
-    if exists(spark, closed_root):
-        parts.append(spark.read.parquet(closed_root).select(CUSTOMER_SK))
-    keys = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    keys = current.select(CUSTOMER_SK)
+    for part in closed_parts:
+        keys = keys.unionByName(spark.read.parquet(part).select(CUSTOMER_SK))
     return int(keys.agg(F.coalesce(F.max(CUSTOMER_SK), F.lit(0))).first()[0])
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislekit.plans import feeds, silver, star
-from aislekit.sources.files import fresh_run_dir
-from aislekit.sources.tables import read_table
+from aislekit.sources.files import fresh_run_dir, output_root
+from aislekit.sources.storage import content_key
+from aislekit.sources.tables import read_table, table_path
 
 # Batch applied by the single-merge query.
 FIRST_INCREMENTAL_LABEL = "2024-01-05"
@@ -30,8 +31,18 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.clean_sales_feed(read_table(spark, tables_dir, "sales_feed"))
 
 
+def history_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Snapshot folder of the customer history for the delivered customer
+    feed in ``tables_dir``, keyed by the feed files' identity.  The replay
+    resumes after its last finished batch, so queries over unchanged inputs
+    reuse finished snapshots; a changed feed gets a new folder.  One writer
+    per folder is assumed."""
+    key = content_key(spark, table_path(tables_dir, "customer_feed"))
+    return f"{output_root(spark)}/customer_history/{key}"
+
+
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.customer_history_replay(spark, _customers(spark, tables_dir), fresh_run_dir(spark, "customer_history"))
+    return silver.customer_history_replay(spark, _customers(spark, tables_dir), history_dir(spark, tables_dir))
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:

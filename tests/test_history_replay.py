@@ -80,3 +80,20 @@ def test_replay_equals_sequential_model(spark, data_root, folder):
     cols = ["customer_sk", "customer_id", *ATTRS, "effective_start_date", "effective_end_date", "is_current"]
     got = sorted(tuple(r[x] for x in cols) for r in history.collect())
     assert got == _model(rows)
+
+
+def test_resume_after_a_stop_equals_a_clean_run(spark, data_root):
+    from pyspark.sql import functions as F
+
+    tables = os.path.join(data_root, "sf0.001")
+    clean = feeds.clean_customer_feed(read_table(spark, tables, "customer_feed"), keep_fingerprint=True)
+    clean = spark.createDataFrame(clean.collect(), clean.schema)
+    labels = silver.incremental_labels(clean)
+    stopped = tempfile.mkdtemp(prefix="aislekit-hist-", dir="/tmp")
+    # The first run stops after half of the batches have been applied.
+    partial = clean.filter((F.col("load_type") == "historical") | F.col("batch_label").isin(labels[: len(labels) // 2]))
+    silver.customer_history_replay(spark, partial, stopped + "/h")
+    fresh = tempfile.mkdtemp(prefix="aislekit-hist-", dir="/tmp")
+    resumed = silver.customer_history_replay(spark, clean, stopped + "/h")
+    clean_run = silver.customer_history_replay(spark, clean, fresh + "/h")
+    assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, clean_run.collect()), key=str)
