@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from aislekit.plans import contracts as c
 from aislekit.plans import warehouse_jobs as jobs
 from aislekit.plans import warehouse_queries as wq
-from aislekit.plans import silver
 from aislekit.sources import feeds as delivered
 from aislekit.sources.files import fresh_run_dir
 from aislekit.sources.tables import read_table
@@ -58,9 +57,9 @@ def silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_run_dir(spark, "gold_star_job")
-    history = silver.customer_history_replay(spark, wq._customers(spark, tables_dir), f"{root}/silver/customer_history")
+    history = wq._history(spark, tables_dir)
     return jobs.gold_star_job(
-        spark, history, silver.product_table(wq._products(spark, tables_dir)), wq._ledger(spark, tables_dir), root
+        spark, history, wq._product_table(spark, tables_dir), wq._ledger(spark, tables_dir), root
     )
 
 

@@ -7,12 +7,14 @@ each batch under a fresh folder of the session's output root."""
 
 from __future__ import annotations
 
+import uuid
+
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislekit.plans import feeds, silver, star
 from aislekit.sources.files import fresh_run_dir, output_root
-from aislekit.sources.storage import content_key
+from aislekit.sources.storage import content_key, exists, publish
 from aislekit.sources.tables import read_table, table_path
 
 # Batch applied by the single-merge query.
@@ -45,12 +47,32 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.customer_history_replay(spark, _customers(spark, tables_dir), history_dir(spark, tables_dir))
 
 
+def silver_table(spark: SparkSession, tables_dir: str, feed: str, name: str, build) -> DataFrame:
+    """A silver table built from one delivered feed, stored once per feed
+    identity under the output root and read back; gold queries over
+    unchanged inputs reuse it.  The table is written to a private temporary
+    folder and published by one rename."""
+    key = content_key(spark, table_path(tables_dir, feed))
+    path = f"{output_root(spark)}/silver/{name}/{key}"
+    if not exists(spark, path):
+        tmp = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
+        build().write.parquet(tmp)
+        publish(spark, tmp, path)
+    return spark.read.parquet(path)
+
+
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.sales_ledger(_sales(spark, tables_dir))
+    return silver_table(spark, tables_dir, "sales_feed", "sales_ledger",
+                        lambda: silver.sales_ledger(_sales(spark, tables_dir)))
+
+
+def _product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return silver_table(spark, tables_dir, "product_feed", "products",
+                        lambda: silver.product_table(_products(spark, tables_dir)))
 
 
 def _ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.sales_ledger_rows(_sales(spark, tables_dir))
+    return _ledger(spark, tables_dir).drop("sales_sk")
 
 
 def clean_customer_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +109,7 @@ def scd2_invariant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_scd1_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.product_table(_products(spark, tables_dir))
+    return _product_table(spark, tables_dir)
 
 
 def sales_ledger_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +121,7 @@ def dim_customer_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_product_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.dim_product(silver.product_table(_products(spark, tables_dir)))
+    return star.dim_product(_product_table(spark, tables_dir))
 
 
 def dim_promotion_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,11 +135,10 @@ def dim_date_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The four dimensions and the fact, built from the feeds."""
     ledger = _ledger(spark, tables_dir)
-    rows = _ledger_rows(spark, tables_dir)
     customers = star.dim_customer(_history(spark, tables_dir))
-    products = star.dim_product(silver.product_table(_products(spark, tables_dir)))
-    promotions = star.dim_promotion(rows)
-    dates = star.dim_date(rows)
+    products = star.dim_product(_product_table(spark, tables_dir))
+    promotions = star.dim_promotion(ledger)
+    dates = star.dim_date(ledger)
     fact = star.fact_sales(ledger, customers, products, promotions)
     return {"dim_customer": customers, "dim_product": products, "dim_promotion": promotions, "dim_date": dates,
             "fact_sales": fact}
