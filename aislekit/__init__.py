@@ -16,3 +16,17 @@ pulled through the driver.  Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def code_key() -> str:
+    """A short hash of this package's source, so stored derived tables are
+    rebuilt when the code that derives them changes."""
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).parent
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]

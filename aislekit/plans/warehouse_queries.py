@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislekit import code_key
 from aislekit.plans import feeds, silver, star
 from aislekit.sources.files import fresh_run_dir, output_root
 from aislekit.sources.storage import content_key, exists, publish
@@ -35,12 +36,12 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_dir(spark: SparkSession, tables_dir: str) -> str:
     """Snapshot folder of the customer history for the delivered customer
-    feed in ``tables_dir``, keyed by the feed files' identity.  The replay
+    feed in ``tables_dir``, keyed by the feed files' identity and the code.  The replay
     resumes after its last finished batch, so queries over unchanged inputs
     reuse finished snapshots; a changed feed gets a new folder.  One writer
     per folder is assumed."""
     key = content_key(spark, table_path(tables_dir, "customer_feed"))
-    return f"{output_root(spark)}/customer_history/{key}"
+    return f"{output_root(spark)}/customer_history/{key}-{code_key()}"
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def silver_table(spark: SparkSession, tables_dir: str, feed: str, name: str, bui
     unchanged inputs reuse it.  The table is written to a private temporary
     folder and published by one rename."""
     key = content_key(spark, table_path(tables_dir, feed))
-    path = f"{output_root(spark)}/silver/{name}/{key}"
+    path = f"{output_root(spark)}/silver/{name}/{key}-{code_key()}"
     if not exists(spark, path):
         tmp = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
         build().write.parquet(tmp)
