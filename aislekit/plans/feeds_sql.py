@@ -189,3 +189,22 @@ RAW_FEED_INGEST_SQL = (
     "SELECT " + ", ".join(c.SALES_SOURCE_COLUMNS)
     + ", batch_label, source_file FROM sales_feed WHERE starts_with(source_file, 'landing/sales/incremental/')"
 )
+
+STORE_DAILY_SALES_SQL = f"""
+WITH ledger AS ({_LEDGER})
+SELECT store_location, CAST(transaction_date AS DATE) AS sale_date, count(*) AS transactions,
+       CAST(sum(CAST(total_sales AS DECIMAL(24,6))) AS DOUBLE) AS revenue, count(DISTINCT customer_id) AS customers
+FROM ledger WHERE transaction_date IS NOT NULL GROUP BY 1, 2"""
+
+SALES_FEED_QUALITY_SQL = f"""
+WITH clean AS ({CLEAN_SALES_FEED_SQL}),
+kept AS (SELECT batch_label, count(*) AS kept_rows FROM clean GROUP BY 1),
+d AS (SELECT batch_label, count(*) AS n FROM (SELECT DISTINCT * FROM sales_feed) x GROUP BY 1)
+SELECT f.batch_label, count(*) AS rows,
+       count(*) FILTER (WHERE {_b('transaction_id')} IS NULL) AS blank_ids,
+       count(*) - min(d.n) AS repeated_rows,
+       count(*) FILTER (WHERE {_b('transaction_date')} IS NOT NULL AND {_ts('transaction_date', _SALES_LAYOUTS)} IS NULL) AS unreadable_dates,
+       count(*) FILTER (WHERE {_b('total_sales')} IS NOT NULL AND {_dbl('total_sales')} IS NULL) AS unreadable_amounts,
+       coalesce(min(kept.kept_rows), 0) AS kept_rows
+FROM sales_feed f JOIN d ON d.batch_label = f.batch_label LEFT JOIN kept ON kept.batch_label = f.batch_label
+GROUP BY f.batch_label"""

@@ -179,3 +179,15 @@ def revenue_by_customer_state_asof(spark: SparkSession, tables_dir: str) -> Data
     return star.revenue_by_customer_state_asof(t["fact_sales"], t["dim_customer"])
 
 
+
+
+def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aislekit.plans import feed_reports
+
+    return feed_reports.store_daily_sales(_ledger(spark, tables_dir))
+
+
+def sales_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aislekit.plans import feed_reports
+
+    return feed_reports.sales_feed_quality(read_table(spark, tables_dir, "sales_feed"))

@@ -25,6 +25,8 @@ CASES = [
     (jq.feed_manifest_check, sql.FEED_MANIFEST_CHECK_SQL),
     (jq.landing_audit_job, sql.LANDING_AUDIT_JOB_SQL),
     (jq.raw_feed_ingest, sql.RAW_FEED_INGEST_SQL),
+    (wq.store_daily_sales, sql.STORE_DAILY_SALES_SQL),
+    (wq.sales_feed_quality, sql.SALES_FEED_QUALITY_SQL),
 ]
 
 
