@@ -4,6 +4,8 @@ projections pushed into the Parquet scan."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import re
 
@@ -16,7 +18,11 @@ from aislekit.plans import warehouse_queries as wq
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as printed by ``explain()``."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 QUERIES = [sq.ltv_quartiles, sq.revenue_concentration, sq.order_gaps, sq.bought_together, sq.cohort_retention,
