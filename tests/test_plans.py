@@ -37,10 +37,28 @@ def test_plan_shape(spark, data_root, query):
         assert banned not in plan
     # A window without partitioning may only run over the per-bucket totals
     # (one row per bucket), never over the data itself.
+    for line in _unpartitioned_windows(plan):
+        assert "_bucket" in line or "_tail_" in line, line
+
+
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators printed without a partition spec: after the window
+    expressions, the first bracketed group is missing or is an order spec."""
+    found = []
     for line in plan.splitlines():
-        m = re.search(r"Window \[(.*)\], \[\], \[", line)
-        if m:
-            assert "_bucket" in m.group(1) or "_tail_" in m.group(1), line
+        if "Window [" not in line:
+            continue
+        groups = re.findall(r"\], \[([^\[\]]*)\]", line)
+        if not groups or " ASC" in groups[0] or " DESC" in groups[0]:
+            found.append(line)
+    return found
+
+
+def test_check_spots_a_global_window(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert _unpartitioned_windows(_plan(df))
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_root):
