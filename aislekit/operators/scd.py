@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aislekit.functions import fingerprint
 from aislekit.operators.keys import assign_keys_by_id, max_key
 from aislekit.operators.ordering import asc
+from aislekit.session import ensure_checkpoint_dir
 
 # Start of every version created by the first (historical) load.
 HISTORY_START = dt.date(1900, 1, 1)
@@ -90,6 +91,7 @@ def scd2_merge(
     # The versions feed the key sampler, the key assignment and the final
     # write; a reliable checkpoint (in the cluster's checkpoint folder)
     # computes them once.
+    ensure_checkpoint_dir(dim.sparkSession)
     versions = versions.checkpoint(eager=True)
     fresh = versions.filter(~F.col("_stored")).drop("_stored", sk)
     offset = max_key(dim, sk) if key_offset is None else key_offset
