@@ -41,7 +41,7 @@ def churn_pipeline() -> Pipeline:
         StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=[*NUMERIC_FEATURES, *encoded], outputCol="features", handleInvalid="keep"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, stepSize=0.1, seed=7),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, stepSize=0.1, seed=7),
     ])
 
 
