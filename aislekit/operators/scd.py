@@ -88,9 +88,8 @@ def scd2_merge(
         ),
         F.col("_next").isNull().alias("is_current"), "_stored",
     )
-    # The versions feed the key sampler, the key assignment and the final
-    # write; a reliable checkpoint (in the cluster's checkpoint folder)
-    # computes them once.
+    # The versions feed the key sampler and the final write; a reliable
+    # checkpoint (in the cluster's checkpoint folder) computes them once.
     ensure_checkpoint_dir(dim.sparkSession)
     versions = versions.checkpoint(eager=True)
     fresh = versions.filter(~F.col("_stored")).drop("_stored", sk)

@@ -60,13 +60,13 @@ def customer_history_replay(spark: SparkSession, clean_customers: DataFrame, sna
     * ``clean_customers``: the cleaned feed, one partition per batch label,
       so each merge reads only its own batch (partition pruning) instead of
       re-cleaning the feed; labels delivered since the last run are added;
-    * ``step_init/current`` and ``step_<label>/current``: the current
+    * ``step_init/current`` and ``step_<label>/is_current=true``: the current
       versions after each step, the only part rewritten per batch;
-    * ``step_<label>/closed``: versions closed by that step.  Closed versions
-      never change, so they are written once.
+    * ``step_<label>/is_current=false``: versions closed by that step.
+      Closed versions never change, so they are written once.
 
-    The snapshot after a batch is its ``current`` folder plus every
-    ``closed`` folder up to it.  Each step is written to a private temporary
+    The snapshot after a batch is its current versions plus every closed
+    part up to it.  Each step is written to a private temporary
     folder and published by one rename, so a step is either absent or whole;
     a rerun skips finished steps and resumes after the last one.
     """
@@ -77,23 +77,41 @@ def customer_history_replay(spark: SparkSession, clean_customers: DataFrame, sna
     previous, closed_parts = init, []
     for label in incremental_labels(clean):
         step = f"{snapshot_dir}/step_{label}"
-        current = spark.read.parquet(f"{previous}/current")
+        current = _read_current(spark, previous)
 
         def build(tmp: str, current=current, label=label, closed_parts=list(closed_parts)) -> None:
             offset = _max_key(spark, current, closed_parts)
-            merged = customer_history_merge(current, clean, label, F.lit(offset)).checkpoint(eager=True)
-            merged.filter(~F.col("is_current")).write.parquet(f"{tmp}/closed")
-            merged.filter(F.col("is_current")).write.parquet(f"{tmp}/current")
+            merged = customer_history_merge(current, clean, label, F.lit(offset))
+            # One write: current versions land in is_current=true, closed ones in is_current=false.
+            merged.write.partitionBy("is_current").parquet(tmp)
 
         _once(spark, step, build)
-        closed_parts.append(f"{step}/closed")
+        if exists(spark, f"{step}/is_current=false"):
+            closed_parts.append(f"{step}/is_current=false")
         previous = step
-    history = spark.read.parquet(f"{previous}/current")
+    history = _read_current(spark, previous)
     for part in closed_parts:
-        history = history.unionByName(spark.read.parquet(part))
+        history = history.unionByName(_read_part(spark, part))
     return history
 
 
+def _read_part(spark: SparkSession, path: str) -> DataFrame:
+    """One ``is_current=...`` folder of a step, with ``is_current`` as a boolean
+    (partition values are read back as text)."""
+    df = spark.read.option("basePath", path.rsplit("/", 1)[0]).parquet(path)
+    return df.withColumn("is_current", F.col("is_current").cast("boolean"))
+
+
+def _read_current(spark: SparkSession, step: str) -> DataFrame:
+    """The current versions stored by a step (init or merge)."""
+    if step.endswith("step_init"):
+        return spark.read.parquet(f"{step}/current")
+    path = f"{step}/is_current=true"
+    if not exists(spark, path):
+        return spark.read.parquet(f"{step.rsplit('/', 1)[0]}/step_init/current").limit(0)
+    return _read_part(spark, path)
+
+
 def _stage_by_label(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
     """Stage the batches of ``clean`` not yet staged under ``root`` (one
     write for all of them, each label's folder published by rename) and
