@@ -208,3 +208,27 @@ SELECT f.batch_label, count(*) AS rows,
        coalesce(min(kept.kept_rows), 0) AS kept_rows
 FROM sales_feed f JOIN d ON d.batch_label = f.batch_label LEFT JOIN kept ON kept.batch_label = f.batch_label
 GROUP BY f.batch_label"""
+
+# The sales fact has exactly one row per ledger sale and these KPIs use no
+# dimension key, so they are stated over the ledger.
+KPI_NET_MARGIN_BY_STORE_SQL = f"""
+WITH ledger AS ({_LEDGER})
+SELECT store_location, CAST(sum(CAST(total_sales AS DECIMAL(24,6))) AS DOUBLE) AS gross_revenue,
+       CAST(sum(CAST(discount_applied AS DECIMAL(24,6))) AS DOUBLE) AS discount_amount, count(*) AS transaction_count,
+       CAST(sum(CAST(total_sales AS DECIMAL(24,6))) - sum(CAST(discount_applied AS DECIMAL(24,6))) AS DOUBLE) AS net_margin
+FROM ledger GROUP BY store_location"""
+
+KPI_AOV_BY_PROMOTION_SQL = f"""
+WITH ledger AS ({_LEDGER})
+SELECT promotion_type, CAST(sum(CAST(total_sales AS DECIMAL(24,6))) AS DOUBLE) / count(*) AS aov
+FROM ledger GROUP BY promotion_type"""
+
+KPI_STORE_TRAFFIC_SQL = f"""
+WITH ledger AS ({_LEDGER}),
+s AS (SELECT store_location, day_of_week, transaction_hour, count(*) AS n,
+             sum(CAST(round(CAST(total_sales AS DECIMAL(24,6)) * 1000000) AS HUGEINT)) AS total
+      FROM ledger GROUP BY 1, 2, 3)
+SELECT store_location, day_of_week, transaction_hour, n AS transaction_count,
+       CAST(CASE WHEN total >= 0 THEN floor((2 * total + 10000 * n) / (20000 * n))
+                 ELSE -floor((-2 * total + 10000 * n) / (20000 * n)) END AS DOUBLE) / 100 AS average_transaction_value
+FROM s"""

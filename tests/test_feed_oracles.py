@@ -26,6 +26,9 @@ CASES = [
     (jq.landing_audit_job, sql.LANDING_AUDIT_JOB_SQL),
     (jq.raw_feed_ingest, sql.RAW_FEED_INGEST_SQL),
     (wq.store_daily_sales, sql.STORE_DAILY_SALES_SQL),
+    (wq.kpi_net_margin_by_store, sql.KPI_NET_MARGIN_BY_STORE_SQL),
+    (wq.kpi_aov_by_promotion, sql.KPI_AOV_BY_PROMOTION_SQL),
+    (wq.kpi_store_traffic, sql.KPI_STORE_TRAFFIC_SQL),
     (wq.sales_feed_quality, sql.SALES_FEED_QUALITY_SQL),
 ]
 
