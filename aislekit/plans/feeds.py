@@ -38,10 +38,6 @@ def _pick(df: DataFrame, keys: list[str], order: Column, columns: list[str]) ->
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{x}").alias(x) for x in columns])
 
 
-def _fill_text(columns: list[str]) -> dict[str, Column]:
-    return {x: F.coalesce(F.col(x), F.lit(c.UNKNOWN_TEXT)) for x in columns}
-
-
 def clean_customer_rows(feed: DataFrame) -> DataFrame:
     """Typed and filled customer rows with their fingerprint, before de-duplication."""
     text_cols = [*c.CUSTOMER_SOURCE_COLUMNS, *c.CUSTOMER_SCD_COLUMNS]

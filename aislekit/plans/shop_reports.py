@@ -140,7 +140,7 @@ def order_gaps(orders_clean: DataFrame, risk_days: int = 30) -> DataFrame:
     known = orders_clean.filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_date")
     with_prev = previous_within_groups(
         known, ["customer_id"], [asc("order_date"), asc("order_id")], ["order_date"]
-    ).withColumnRenamed("previous_order_date", "previous_order_date")
+    )
     seconds = F.timestamp_diff("SECOND", F.col("previous_order_date"), F.col("order_date"))
     with_gap = with_prev.withColumn("_gap_seconds", seconds)
     means = with_gap.groupBy("customer_id").agg(
@@ -416,8 +416,3 @@ def customer_order_counts(customers: DataFrame, orders_clean: DataFrame) -> Data
     )
     return known.unionByName(unmatched)
 
-
-def orders_clean_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from aislekit.sources.tables import read_table
-
-    return clean_orders(read_table(spark, tables_dir, "shop_orders"))

@@ -161,11 +161,6 @@ def sales_ledger(clean_sales: DataFrame) -> DataFrame:
     return scd.ledger_table(clean_sales, c.SALES_KEY, LEDGER_COLUMNS, SALES_SK)
 
 
-def sales_ledger_rows(clean_sales: DataFrame) -> DataFrame:
-    """The ledger's rows without surrogate keys, for consumers that do not need them."""
-    return scd.ledger_rows(clean_sales, c.SALES_KEY, LEDGER_COLUMNS).drop("_first_batch")
-
-
 def sales_ledger_additions(ledger: DataFrame | None, clean_sales: DataFrame, batch_label: str) -> DataFrame:
     """Rows one sales batch adds to the stored ledger."""
     batch = clean_sales.filter(F.col("batch_label") == batch_label)

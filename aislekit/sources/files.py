@@ -40,8 +40,3 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV read back with every column as text."""
-    return spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)

@@ -22,19 +22,6 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
-
-
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to record a finished step)."""
-    fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
-
-
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total length of the files below ``path``."""
     fs, p = _fs_path(spark, path)

@@ -31,7 +31,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     into the Parquet scan by Catalyst."""
     path = table_path(tables_dir, name)
     return spread(spark.read.parquet(path), path)
-
-
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, n) for n in names]
