@@ -123,3 +123,36 @@ def test_order_analytics_job_exports_reports_for_clean_tables(spark):
 def test_period_report_rejects_bad_dates(start, end):
     with pytest.raises(ValueError):
         shop_reports.parse_period(start, end)
+
+
+def test_copy_and_verify_feed(spark, data_root):
+    from aislekit.plans import job_queries
+
+    tables = os.path.join(data_root, "sf0.001")
+    rows = job_queries.copy_and_verify_feed(spark, tables).collect()
+    delivered_files = {}
+    for entity, feed in _feeds(spark, tables).items():
+        for r in feed.groupBy("source_file").count().collect():
+            delivered_files[r[0]] = r[1]
+    for r in rows:
+        if r["delivered"]:
+            assert r["verified"] and r["source_rows"] == r["copied_rows"] == delivered_files[r["source_file"]]
+        else:
+            assert not r["verified"] and r["announced"] and r["source_file"] not in delivered_files
+    assert {r["source_file"] for r in rows} >= set(delivered_files)
+
+
+def test_silver_audit_counts(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    feeds = _feeds(spark, tables)
+    audit = {(r["entity"], r["batch_label"]): r for r in
+             jobs.batch_audit(read_table(spark, tables, "feed_manifest"), feeds).collect()}
+    raw = feeds["sales"].filter("load_type = 'incremental'").groupBy("batch_label").count().collect()
+    for label, n in raw:
+        assert audit[("sales", label)]["actual"] == n
+    row = audit[("sales", "2023-12-31")]
+    from aislekit.plans.feeds import clean_sales_feed
+
+    assert row["actual"] == clean_sales_feed(feeds["sales"]).filter("batch_label = '2023-12-31'").count()
+    for r in audit.values():
+        assert r["status"] == ("PASS" if r["difference"] == 0 else "FAIL")
