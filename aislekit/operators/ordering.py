@@ -5,8 +5,10 @@ running total) makes Spark move every row into one task.  The functions here
 compute the same results in parallel:
 
 1. a bounded random sample of the sort keys (a distributed top-k by a random
-   number, so the driver receives at most ``sample_size`` rows) is sorted and
-   cut into bucket boundaries, fixed as literals;
+   number, thinned first by a Bernoulli sample when the input has many
+   partitions, so neither the driver nor any task receives more than a
+   bounded number of rows) is sorted and cut into bucket boundaries, fixed
+   as literals;
 2. every row gets its bucket from a binary search over those boundaries, so
    buckets are contiguous ranges of the total order;
 3. the window runs inside each bucket (``partitionBy(bucket)``);
@@ -121,23 +123,40 @@ def _search(keys, dtypes, bounds, lo: int, hi: int) -> str:
     )
 
 
+# With at most this many input partitions the sample is taken directly: the
+# final merge then sees at most this many times the sample size.
+DIRECT_SAMPLE_MAX_PARTITIONS = 64
+# Bernoulli fractions tried, in order, for inputs with more partitions.
+SAMPLE_FRACTIONS = (1e-4, 1e-2, 1.0)
+
+
 def bucket_boundaries(
     df: DataFrame, keys: Sequence[SortKey | str], buckets: int, sample_size: int | None = None, seed: int = 17
 ) -> list[tuple[str | None, ...]]:
     """Sorted boundary tuples (as text) that cut ``df`` into about ``buckets``
-    contiguous ranges of the given order.  Only a bounded sample reaches the driver."""
+    contiguous ranges of the given order.
+
+    The sample is a distributed top-k by a random number, so the driver
+    receives at most ``sample_size`` rows.  Every input partition sends its
+    own top-k to the final merge, so inputs with many partitions are first
+    thinned by a Bernoulli sample: the smallest fraction that still yields
+    half the wanted sample is used (larger fractions are tried only when a
+    smaller one gives too few rows, i.e. when the input is small)."""
     keys = _as_keys(keys)
     size = sample_size or buckets * DEFAULT_SAMPLE_PER_BUCKET
     names = [k.name for k in keys]
-    sample = (
-        df.select(*[F.col(n).cast("string").alias(n) for n in names], *[F.col(n).alias(f"__o{i}") for i, n in enumerate(names)])
-        .withColumn("__r", F.rand(seed))
-        .orderBy("__r")
-        .limit(size)
-        .orderBy(*[SortKey(f"__o{i}", k.ascending, k.nulls_come_first).sort_column() for i, k in enumerate(keys)])
-        .select(*names)
-        .collect()
-    )
+    projected = df.select(*[F.col(n).cast("string").alias(n) for n in names],
+                          *[F.col(n).alias(f"__o{i}") for i, n in enumerate(names)])
+    order = [SortKey(f"__o{i}", k.ascending, k.nulls_come_first).sort_column() for i, k in enumerate(keys)]
+    fractions = (1.0,) if df.rdd.getNumPartitions() <= DIRECT_SAMPLE_MAX_PARTITIONS else SAMPLE_FRACTIONS
+    sample: list = []
+    for fraction in fractions:
+        thinned = projected if fraction >= 1.0 else projected.sample(False, fraction, seed)
+        sample = (
+            thinned.withColumn("__r", F.rand(seed)).orderBy("__r").limit(size).orderBy(*order).select(*names).collect()
+        )
+        if len(sample) * 2 >= size:
+            break
     if not sample:
         return []
     bounds: list[tuple[str | None, ...]] = []

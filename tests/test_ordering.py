@@ -98,3 +98,13 @@ def test_empty_input(spark):
     empty = spark.createDataFrame([], "id long, v double")
     assert cumulative(empty, [asc("v"), asc("id")]).count() == 0
     assert global_rank(empty, "v").count() == 0
+
+
+def test_many_partitions_use_a_thinned_sample(spark):
+    from aislekit.operators import ordering
+
+    df = spark.range(50000).withColumn("v", (F.col("id") * 7919) % 97).repartition(ordering.DIRECT_SAMPLE_MAX_PARTITIONS + 6)
+    ours = cumulative(df, [asc("v"), asc("id")], row_number="rn")
+    plain = df.select("id", F.row_number().over(Window.orderBy("v", "id")).alias("rn"))
+    assert _as_dict(ours, "id", "rn") == _as_dict(plain, "id", "rn")
+    assert len(ordering.bucket_boundaries(df, [asc("v"), asc("id")], 8)) >= 4
