@@ -9,7 +9,8 @@ compute the same results in parallel:
    partitions, so neither the driver nor any task receives more than a
    bounded number of rows) is sorted and cut into bucket boundaries, fixed
    as literals;
-2. every row gets its bucket from a binary search over those boundaries, so
+2. every row gets its bucket from a binary search over those boundaries
+   (an array literal searched by one constant-size ``aggregate`` lambda), so
    buckets are contiguous ranges of the total order;
 3. the window runs inside each bucket (``partitionBy(bucket)``);
 4. per-bucket totals (one row per bucket, so their size is bounded by the
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_order_bucket"
-MAX_BUCKETS = 512
+MAX_BUCKETS = 4096
 DEFAULT_SAMPLE_PER_BUCKET = 40
 
 
@@ -85,42 +86,67 @@ def _sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _key_before(key: SortKey, value: str, value_is_null: bool) -> str:
+def _key_before(key: SortKey, value: str) -> str:
+    """SQL: the row's key sorts strictly before ``value`` (an expression that may be NULL)."""
     c = _sql_name(key.name)
-    if value_is_null:
-        # Nothing sorts strictly before a leading NULL; everything non-NULL
-        # sorts before a trailing NULL.
-        return "false" if key.nulls_come_first else f"({c} IS NOT NULL)"
-    cmp = f"coalesce({c} {'<' if key.ascending else '>'} {value}, false)"
+    both = f"{c} IS NOT NULL AND {value} IS NOT NULL AND {c} {'<' if key.ascending else '>'} {value}"
     if key.nulls_come_first:
-        return f"({c} IS NULL OR {cmp})"
-    return f"({c} IS NOT NULL AND {cmp})"
+        return f"(({c} IS NULL AND {value} IS NOT NULL) OR ({both}))"
+    return f"(({c} IS NOT NULL AND {value} IS NULL) OR ({both}))"
 
 
-def _row_before(keys: list[SortKey], dtypes: dict[str, str], bound: Sequence[str | None]) -> str:
-    """SQL condition: the row sorts strictly before the boundary tuple."""
+def _row_before(keys: list[SortKey], values: list[str]) -> str:
+    """SQL: the row sorts strictly before the tuple of ``values`` in the order."""
     expr: str | None = None
-    for key, raw in reversed(list(zip(keys, bound))):
-        value = _sql_literal(raw, dtypes[key.name])
-        before = _key_before(key, value, raw is None)
-        if expr is None:
-            expr = before
-        else:
-            expr = f"({before} OR ({_sql_name(key.name)} <=> {value} AND {expr}))"
+    for key, value in reversed(list(zip(keys, values))):
+        before = _key_before(key, value)
+        expr = before if expr is None else f"({before} OR ({_sql_name(key.name)} <=> {value} AND {expr}))"
     assert expr is not None
     return expr
 
 
-def _search(keys, dtypes, bounds, lo: int, hi: int) -> str:
-    """Binary search over the sorted boundaries, as one SQL expression (built
-    as text so the whole search costs a single call into the JVM)."""
+# Up to this many boundaries the search is a nested CASE expression that
+# whole-stage code generation compiles; beyond it the generated method would
+# grow too large, so a constant-size lambda search is used instead.
+COMPILED_SEARCH_MAX_BOUNDS = 64
+
+
+def _nested_search(keys: list[SortKey], dtypes: dict[str, str], bounds, lo: int, hi: int) -> str:
     if lo == hi:
         return str(lo)
     mid = (lo + hi) // 2
+    values = [_sql_literal(v, dtypes[k.name]) for k, v in zip(keys, bounds[mid])]
     return (
-        f"CASE WHEN {_row_before(keys, dtypes, bounds[mid])} THEN {_search(keys, dtypes, bounds, lo, mid)} "
-        f"ELSE {_search(keys, dtypes, bounds, mid + 1, hi)} END"
+        f"CASE WHEN {_row_before(keys, values)} THEN {_nested_search(keys, dtypes, bounds, lo, mid)} "
+        f"ELSE {_nested_search(keys, dtypes, bounds, mid + 1, hi)} END"
+    )
+
+
+def _with_bucket_search(df: DataFrame, keys: list[SortKey], dtypes: dict[str, str], bounds) -> DataFrame:
+    """Add the bucket index (number of boundaries at or before the row) by a
+    binary search over the sorted boundaries: a compiled nested CASE for few
+    boundaries, else one ``aggregate`` lambda over log2(buckets) steps on an
+    array literal, whose size does not grow with the number of buckets."""
+    if len(bounds) <= COMPILED_SEARCH_MAX_BOUNDS:
+        return df.withColumn(BUCKET, F.expr(_nested_search(keys, dtypes, bounds, 0, len(bounds))).cast("int"))
+    fields = [f"f{i}" for i in range(len(keys))]
+    items = [
+        "named_struct(" + ", ".join(f"'{f}', {_sql_literal(v, dtypes[k.name])}" for f, k, v in zip(fields, keys, b)) + ")"
+        for b in bounds
+    ]
+    mid = "((acc.lo + acc.hi) DIV 2)"
+    probe = f"element_at(_b_arr, CAST({mid} + 1 AS INT))"
+    before = _row_before(keys, [f"{probe}.{f}" for f in fields])
+    steps = max(1, len(bounds)).bit_length()
+    search = (
+        f"aggregate(sequence(1, {steps}), named_struct('lo', CAST(0 AS BIGINT), 'hi', CAST({len(bounds)} AS BIGINT)), "
+        f"(acc, i) -> CASE WHEN acc.lo >= acc.hi THEN acc "
+        f"WHEN {before} THEN named_struct('lo', acc.lo, 'hi', {mid}) "
+        f"ELSE named_struct('lo', {mid} + 1, 'hi', acc.hi) END, "
+        f"acc -> acc.lo)"
     )
+    out = df.withColumn("_b_arr", F.expr("array(" + ", ".join(items) + ")"))
+    return out.withColumn(BUCKET, F.expr(search).cast("int")).drop("_b_arr")
 
 
 # With at most this many input partitions the sample is taken directly: the
@@ -177,8 +203,9 @@ def with_order_bucket(
     if bounds is None:
         bounds = bucket_boundaries(df, keys, buckets)
     dtypes = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    expr = F.expr(_search(keys, dtypes, bounds, 0, len(bounds))) if bounds else F.lit(0)
-    return df.withColumn(BUCKET, expr.cast("int"))
+    if not bounds:
+        return df.withColumn(BUCKET, F.lit(0))
+    return _with_bucket_search(df, keys, dtypes, bounds)
 
 
 def cumulative(

@@ -108,3 +108,11 @@ def test_many_partitions_use_a_thinned_sample(spark):
     plain = df.select("id", F.row_number().over(Window.orderBy("v", "id")).alias("rn"))
     assert _as_dict(ours, "id", "rn") == _as_dict(plain, "id", "rn")
     assert len(ordering.bucket_boundaries(df, [asc("v"), asc("id")], 8)) >= 4
+
+
+@pytest.mark.parametrize("count", [3, 64, 65, 300])
+def test_bucket_search_paths_agree_with_plain_window(frame, count):
+    ours = cumulative(frame, [desc("grp"), asc("v"), asc("id")], row_number="rn", buckets=count)
+    w = Window.orderBy(F.col("grp").desc_nulls_last(), F.col("v").asc_nulls_first(), "id")
+    plain = frame.select("id", F.row_number().over(w).alias("rn"))
+    assert _as_dict(ours, "id", "rn") == _as_dict(plain, "id", "rn")
