@@ -50,7 +50,7 @@ class Vocabulary:
                 self.symbols[number] = tuple(body)
         self.lengths = {number: len(symbols) for number, symbols in self.symbols.items()}
         self.single = {s[0]: number for number, s in self.symbols.items() if len(s) == 1}
-        self._stays: dict[tuple[int, int], bool] = {}
+        self._stays: dict[int, bool] = {}
 
     def merged(self, symbols: tuple[int, ...]) -> list[int]:
         """Encode a few symbols by applying the merges in order of rank."""
@@ -65,7 +65,7 @@ class Vocabulary:
 
     def stays(self, left: int, right: int) -> bool:
         """Whether two neighbouring tokens stay as they are."""
-        key = (left, right)
+        key = left << 32 | right
         known = self._stays.get(key)
         if known is None:
             known = self._stays[key] = self.merged(self.symbols[left] + self.symbols[right]) == [left, right]
@@ -78,7 +78,8 @@ class PrefixAutomaton:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.children: list[dict[int, int]] = [{}]
+        leaf: dict[int, int] = {}  # shared by all nodes without children
+        self.children: list[dict[int, int]] = [leaf]
         self.token: list[int] = [-1]
         for number, symbols in vocabulary.symbols.items():
             if len(symbols) > 1 and vocabulary.merged(symbols) != [number]:
@@ -87,8 +88,10 @@ class PrefixAutomaton:
             for s in symbols:
                 nxt = self.children[node].get(s)
                 if nxt is None:
+                    if not self.children[node]:
+                        self.children[node] = {}
                     nxt = self.children[node][s] = len(self.children)
-                    self.children.append({})
+                    self.children.append(leaf)
                     self.token.append(-1)
                 node = nxt
             self.token[node] = number
@@ -96,10 +99,10 @@ class PrefixAutomaton:
 
     def forget(self) -> None:
         """Drop all states but the start."""
-        start = ((0, -1, 0),)
-        self.states: list[tuple] = [start]
-        self.numbers: dict[tuple, int] = {start: 0}
-        self.steps: dict[int, tuple[int, int, int]] = {}
+        start = (_packed(0, -1, 0),)
+        self.states: list[tuple[int, ...]] = [start]
+        self.numbers: dict[tuple[int, ...], int] = {start: 0}
+        self.steps: dict[int, int] = {}
 
     def step(self, state: int, symbol: int) -> tuple[int, int, int]:
         """(next state, last token, tokens gained).  The state after a word's
@@ -107,12 +110,12 @@ class PrefixAutomaton:
         key = state << 9 | symbol
         known = self.steps.get(key)
         if known is None:
-            known = self.steps[key] = self._derive(state, symbol)
-        return known
+            known = self.steps[key] = _packed(*self._derive(state, symbol))
+        return _unpacked(known)
 
     def _derive(self, state: int, symbol: int) -> tuple[int, int, int]:
         growing, last, gained = [], -1, 0
-        for node, before, count in self.states[state]:
+        for node, before, count in map(_unpacked, self.states[state]):
             nxt = self.children[node].get(symbol)
             if nxt is None:
                 continue
@@ -123,7 +126,7 @@ class PrefixAutomaton:
                 growing.append((nxt, before, count))
         if symbol >= END:
             return 0, last, gained
-        key = tuple((node, before, count - gained) for node, before, count in growing) + ((0, last, 0),)
+        key = (*(_packed(node, before, count - gained) for node, before, count in growing), _packed(0, last, 0))
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.states)
@@ -131,6 +134,15 @@ class PrefixAutomaton:
         return number, last, gained
 
 
+def _packed(number: int, token: int, count: int) -> int:
+    """One integer instead of three: there are hundreds of thousands of them."""
+    return number << 32 | (token + 1) << 10 | count + 512
+
+
+def _unpacked(packed: int) -> tuple[int, int, int]:
+    return packed >> 32, (packed >> 10 & 0x3FFFFF) - 1, (packed & 0x3FF) - 512
+
+
 @lru_cache(maxsize=4)
 def automaton(path: str) -> PrefixAutomaton:
     """The automaton of a tokenizer file, made once in each process."""

@@ -22,10 +22,10 @@ from aislekit.llm.bpe import PrefixAutomaton, Vocabulary, automaton
 from aislekit.llm.pretokens import cuts, pieces
 from aislekit.llm.text_arrays import Texts, spans
 
-ENCODE_SPAN = 4 << 20
+ENCODE_SPAN = 1 << 20
 #: States and encoded words kept between groups of texts; beyond that they are made anew.
 MOST_STATES = 300_000
-MOST_WORDS = 1_500_000
+MOST_WORDS = 1_000_000
 #: Tokens decoded at a time.
 DECODE_TOKENS = 1 << 20
 
@@ -49,7 +49,11 @@ def encode_words(words: list[bytes], reader: PrefixAutomaton) -> list[list[int]]
         del states[shared + 1 :], last[shared:]
         state = states[-1]
         for symbol in word[shared:]:
-            state, token, _ = known.get(state << 9 | symbol) or step(state, symbol)
+            packed = known.get(state << 9 | symbol)
+            if packed is None:
+                state, token, _ = step(state, symbol)
+            else:
+                state, token = packed >> 32, (packed >> 10 & 0x3FFFFF) - 1
             states.append(state)
             last.append(token)
         tokens, at = [], len(word)
