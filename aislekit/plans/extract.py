@@ -19,7 +19,9 @@ from aislekit.operators.ordering import asc, global_rank, number_within_groups
 # Layout of the extract's order and ship dates (single-digit month and day allowed).
 EXTRACT_DATE = "M/d/yyyy"
 
-# Exact types of the extract's numbers.
+# Exact types of the extract's numbers: wide for reports, so that no amount is
+# lost, and that of the published tables.
+AMOUNT_TYPE = "decimal(28,8)"
 SALES_TYPE = "decimal(10,4)"
 DISCOUNT_TYPE = "decimal(4,2)"
 
@@ -28,19 +30,19 @@ def trimmed(c: str):
     return strip_ws(c)
 
 
-def typed_extract(extract: DataFrame) -> DataFrame:
+def typed_extract(extract: DataFrame, amounts: str = AMOUNT_TYPE) -> DataFrame:
     """The extract with dates parsed and numbers as exact decimals (unreadable
-    or too large values become NULL)."""
+    values, and those that ``amounts`` can't hold, become NULL)."""
     return extract.select(
         "row_id", "order_ref",
         parse_date("order_date", EXTRACT_DATE).alias("order_date"),
         parse_date("ship_date", EXTRACT_DATE).alias("ship_date"),
         "ship_mode", "customer_ref", "customer_name", "segment", "product_ref", "category", "sub_category",
         "product_name",
-        trimmed("sales").try_cast(SALES_TYPE).alias("sales"),
+        trimmed("sales").try_cast(amounts).alias("sales"),
         trimmed("quantity").try_cast("int").alias("quantity"),
         trimmed("discount").try_cast(DISCOUNT_TYPE).alias("discount"),
-        trimmed("profit").try_cast(SALES_TYPE).alias("profit"),
+        trimmed("profit").try_cast(amounts).alias("profit"),
     )
 
 
@@ -157,7 +159,7 @@ def sales_by_month_number(extract: DataFrame) -> DataFrame:
 
 def normalized_lines(extract: DataFrame) -> DataFrame:
     """Typed order lines keyed by row id."""
-    return typed_extract(extract).select(
+    return typed_extract(extract, SALES_TYPE).select(
         "row_id", "order_ref", "order_date", "ship_date", "ship_mode", "customer_ref", "product_ref", "sales",
         "quantity", "discount", "profit",
     )
@@ -193,7 +195,7 @@ def normalize_order_extract(extract: DataFrame, out_dir: str | None = None) -> D
 def sales_prep(extract: DataFrame) -> DataFrame:
     """Fill missing numbers with 0, count rows equal apart from row_id once
     (keeping the smallest row_id) and add total_amount = sales x quantity."""
-    t = typed_extract(extract).select(
+    t = typed_extract(extract, SALES_TYPE).select(
         "row_id", "order_ref", F.col("order_date").alias("_d"), "ship_date", "ship_mode", "customer_ref",
         "customer_name", "segment", "product_ref", "category", "sub_category", "product_name",
         "sales", "quantity", "discount", "profit",

@@ -5,7 +5,7 @@ queries return, over the raw tables registered as views under their names."""
 _TYPED = r"""
 typed AS (
   SELECT row_id, order_ref, try_strptime(order_date, '%m/%d/%Y')::DATE AS order_date, customer_ref, customer_name,
-         product_ref, TRY_CAST(trim(sales) AS DECIMAL(10,4)) AS sales
+         product_ref, TRY_CAST(trim(sales) AS DECIMAL(28,8)) AS sales
   FROM order_extract
 ),
 totals AS (
@@ -89,7 +89,7 @@ WITH o AS (
   SELECT order_id, CASE WHEN customer_id IS NULL OR regexp_matches(customer_id, '^\s*$') THEN NULL ELSE customer_id END AS customer_id
   FROM shop_orders)
 SELECT i.item_id, o.customer_id, i.product_id, i.unit_price,
-       CAST(round(CAST(i.unit_price AS DECIMAL(14,2)) * 1.18, 2) AS DOUBLE) AS price_with_tax
+       CAST(round(CAST(i.unit_price AS DECIMAL(16,6)) * 1.18, 2) AS DOUBLE) AS price_with_tax
 FROM shop_order_items i JOIN o ON i.order_id = o.order_id WHERE o.customer_id IS NOT NULL"""
 
 STORE_REVENUE_JOB_SQL = """

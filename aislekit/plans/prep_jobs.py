@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislekit.functions.money import money
 from aislekit.functions.text import strip_ws
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -44,7 +45,7 @@ def product_etl(items: DataFrame, orders: DataFrame, rate: Decimal = DEFAULT_TAX
     matched = items.join(clean_orders(orders).select("order_id", "customer_id"), "order_id")
     kept = matched.filter(F.col("customer_id").isNotNull())
     factor = F.lit(Decimal(1) + Decimal(rate))
-    price = F.col("unit_price").try_cast("decimal(14,2)")
+    price = money("unit_price", 6, 16)
     return kept.select(
         "item_id", "customer_id", "product_id", "unit_price",
         F.round(price * factor, 2).cast("double").alias("price_with_tax"),

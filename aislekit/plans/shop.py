@@ -17,14 +17,14 @@ from aislekit.functions import blank_to_null, money, title_case
 from aislekit.sources.tables import read_table
 
 # The two accepted order-date layouts: standard first, then day-first.
-STANDARD_ORDER_DATE = "yyyy-MM-dd HH:mm:ss"
-DAY_FIRST_ORDER_DATE = "dd-MM-yyyy HH:mm:ss"
+STANDARD_ORDER_DATE = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\z"
+DAY_FIRST_ORDER_DATE = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}:\d{2}:\d{2})\z"
 
 # Reference instant for clock-dependent rules (future dates, recent months).
 DEFAULT_AS_OF = datetime(2025, 1, 1, 0, 0, 0)
 
 # A well-formed e-mail: local part, '@', a domain with at least one dot.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 ISSUE_COLUMNS = ["table", "record_id", "issue", "severity"]
 
@@ -34,13 +34,20 @@ def ntz(value: datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
+def wall_clock(column: str, pattern: str, iso: str = "$1") -> Column:
+    """Text of the given form as a time without zone, the same in every session
+    zone; other text and impossible dates give NULL."""
+    text = F.col(column)
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso).try_cast("timestamp_ntz"))
+
+
 def _orders_flagged(orders: DataFrame) -> DataFrame:
-    standard = F.try_to_timestamp(F.col("order_date"), F.lit(STANDARD_ORDER_DATE))
-    day_first = F.try_to_timestamp(F.col("order_date"), F.lit(DAY_FIRST_ORDER_DATE))
+    standard = wall_clock("order_date", STANDARD_ORDER_DATE)
+    day_first = wall_clock("order_date", DAY_FIRST_ORDER_DATE, "$3-$2-$1 $4")
     return orders.select(
         "order_id",
         blank_to_null("customer_id").alias("customer_id"),
-        F.coalesce(standard, day_first).cast("timestamp_ntz").alias("order_date"),
+        F.coalesce(standard, day_first).alias("order_date"),
         "status",
         "region_code",
         (standard.isNull() & day_first.isNotNull()).alias("_date_corrected"),
@@ -75,7 +82,7 @@ def line_revenue_exact(items: DataFrame, orders: DataFrame, products: DataFrame)
     factor = (F.lit(Decimal(1)) - F.col("discount_percent").cast("decimal(9,4)") * F.lit(Decimal("0.01"))).cast(
         "decimal(10,6)"
     )
-    revenue = F.col("quantity").cast("decimal(10,0)") * money("unit_price", 2, 14) * factor
+    revenue = F.col("quantity").cast("decimal(10,0)") * money("unit_price", 6, 16) * factor
     return (
         items.select("item_id", "order_id", "product_id", "quantity", "unit_price", "discount_percent")
         .join(o, "order_id")

@@ -28,7 +28,7 @@ clean_products AS (
 lines AS (
   SELECT i.item_id, i.order_id, o.customer_id, o.order_date, o.status, o.region_code, i.product_id,
          p.product_name, p.category, i.quantity, i.unit_price, i.discount_percent,
-         CAST(i.quantity AS DECIMAL(10,0)) * CAST(i.unit_price AS DECIMAL(14,2))
+         CAST(i.quantity AS DECIMAL(10,0)) * CAST(i.unit_price AS DECIMAL(16,6))
            * CAST(1 - CAST(i.discount_percent AS DECIMAL(9,4)) * 0.01 AS DECIMAL(10,6)) AS rev
   FROM shop_order_items i JOIN clean_orders o ON i.order_id = o.order_id JOIN clean_products p ON i.product_id = p.product_id
 )

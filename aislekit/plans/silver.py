@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from aislekit.operators import scd
 from aislekit.plans import contracts as c
 from aislekit.plans import feeds
 from aislekit.session import ensure_checkpoint_dir
-from aislekit.sources.storage import exists, publish, remove_own
+from aislekit.sources.storage import committed, exists, publish, remove_own
 
 CUSTOMER_SK = "customer_sk"
 PRODUCT_SK = "product_sk"
@@ -60,11 +61,14 @@ def customer_history_replay(spark: SparkSession, clean_customers: DataFrame, sna
     * ``clean_customers``: the cleaned feed, one partition per batch label,
       so each merge reads only its own batch (partition pruning) instead of
       re-cleaning the feed; labels delivered since the last run are added;
-    * ``step_init/current`` and ``step_<label>/is_current=true``: the current
-      versions after each step, the only part rewritten per batch;
-    * ``step_<label>/is_current=false``: versions closed by that step.
+    * ``step_init/current`` and ``step_<label>_<history>/is_current=true``: the
+      current versions after each step, the only part rewritten per batch;
+    * ``step_<label>_<history>/is_current=false``: versions closed by that step.
       Closed versions never change, so they are written once.
 
+    ``<history>`` stands for the labels up to this one.  A batch that arrives
+    late changes it for all later steps, so these are replayed on top of it.
+
     The snapshot after a batch is its current versions plus every closed
     part up to it.  Each step is written to a private temporary
     folder and published by one rename, so a step is either absent or whole;
@@ -75,8 +79,10 @@ def customer_history_replay(spark: SparkSession, clean_customers: DataFrame, sna
     init = f"{snapshot_dir}/step_init"
     _once(spark, init, lambda tmp: customer_history_init(clean).write.parquet(f"{tmp}/current"))
     previous, closed_parts = init, []
-    for label in incremental_labels(clean):
-        step = f"{snapshot_dir}/step_{label}"
+    labels = incremental_labels(clean)
+    for k, label in enumerate(labels):
+        applied = hashlib.sha256("|".join(labels[: k + 1]).encode()).hexdigest()[:12]
+        step = f"{snapshot_dir}/step_{label}_{applied}"
         current = _read_current(spark, previous)
 
         def build(tmp: str, current=current, label=label, closed_parts=list(closed_parts)) -> None:
@@ -165,3 +171,48 @@ def sales_ledger_additions(ledger: DataFrame | None, clean_sales: DataFrame, bat
     """Rows one sales batch adds to the stored ledger."""
     batch = clean_sales.filter(F.col("batch_label") == batch_label)
     return scd.ledger_append(ledger, batch, c.SALES_KEY, LEDGER_COLUMNS, SALES_SK)
+
+
+def grow_ledger(clean_sales: DataFrame, path: str) -> None:
+    """Apply every batch that the stored ledger doesn't have yet.
+
+    Batches later than all stored ones are appended one by one, each in its own
+    numbering after the highest stored key.  The first load, and a batch that
+    arrives after a later one, give the whole ledger anew, since they decide
+    which row of a repeated transaction came first.  The labels of applied
+    batches are kept beside the ledger and written last; a run that stops
+    before that appends only what is missing."""
+    spark = clean_sales.sparkSession
+    labels = sorted(str(r[0]) for r in clean_sales.select("batch_label").distinct().collect())
+    known = _applied(spark, path)
+    fresh = [label for label in labels if label not in known]
+    if not fresh:
+        return
+    if known and min(fresh) > max(known):
+        for label in fresh:
+            sales_ledger_additions(spark.read.parquet(path), clean_sales, label).write.mode("append").parquet(path)
+    else:
+        sales_ledger(clean_sales).write.mode("overwrite").parquet(path)
+    _log_applied(spark, path, labels)
+
+
+def grow_products(clean_products: DataFrame, path: str) -> None:
+    """Bring the stored product table up to date with all batches delivered so
+    far; nothing is written when each of them was applied before."""
+    spark = clean_products.sparkSession
+    labels = sorted(str(r[0]) for r in clean_products.select("batch_label").distinct().collect())
+    if set(labels) - _applied(spark, path):
+        product_table(clean_products).write.mode("overwrite").parquet(path)
+        _log_applied(spark, path, labels)
+
+
+def _applied(spark: SparkSession, path: str) -> set[str]:
+    """Labels of the batches in a stored table; none if its last write didn't finish."""
+    log = f"{path}_batches"
+    if not (committed(spark, path) and committed(spark, log)):
+        return set()
+    return {r[0] for r in spark.read.parquet(log).collect()}
+
+
+def _log_applied(spark: SparkSession, path: str, labels: list[str]) -> None:
+    spark.createDataFrame([(x,) for x in labels], "batch_label string").write.mode("overwrite").parquet(f"{path}_batches")

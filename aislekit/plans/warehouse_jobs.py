@@ -25,7 +25,7 @@ from aislekit.plans import contracts as c
 from aislekit.plans import feeds as feed_cleaning
 from aislekit.plans import silver, star
 from aislekit.sources import feeds as delivered
-from aislekit.sources.storage import committed, exists
+from aislekit.sources.storage import exists
 
 
 class GateFailed(RuntimeError):
@@ -177,12 +177,8 @@ def silver_job(manifest: DataFrame, bronze: dict[str, DataFrame], root: str) ->
     history.write.mode("overwrite").parquet(_latest_history(spark, root))
     history = spark.read.parquet(_latest_history(spark, root))
     products_path, ledger_path = f"{root}/silver/products", f"{root}/silver/sales_ledger"
-    if not committed(spark, products_path):
-        silver.product_table(feed_cleaning.clean_product_feed(bronze["product"])).write.mode("overwrite").parquet(
-            products_path
-        )
-    if not committed(spark, ledger_path):
-        silver.sales_ledger(feed_cleaning.clean_sales_feed(bronze["sales"])).write.mode("overwrite").parquet(ledger_path)
+    silver.grow_products(feed_cleaning.clean_product_feed(bronze["product"]), products_path)
+    silver.grow_ledger(feed_cleaning.clean_sales_feed(bronze["sales"]), ledger_path)
     broken = star.scd2_invariants(history).count()
     repeated = spark.read.parquet(ledger_path).groupBy(c.SALES_KEY).count().filter("count > 1").count()
     if broken or repeated:

@@ -20,6 +20,8 @@ snapshot plus the new ledger rows; its size is bounded by stores x hours.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,8 @@ from aislekit.plans import contracts as c
 from aislekit.plans.feeds import clean_sales_feed
 from aislekit.sources.storage import exists
 
+# One row for each delivery whose files are complete.
+ARRIVAL = "path string"
 LEDGER_COLUMNS = [c.SALES_KEY, *c.SALES_OTHER_COLUMNS, "batch_label"]
 # Fixed type of the stored hourly revenue, so every epoch's files agree.
 REVENUE_TYPE = "decimal(38,6)"
@@ -36,12 +40,16 @@ HOURLY_COLUMNS = ["store_location", "window_start", "window_end", "transactions"
 
 
 def stage_deliveries(feed: DataFrame, source_dir: str) -> list[str]:
-    """Write a delivered feed table into ``source_dir`` one delivery batch
-    at a time, in ascending batch order, so a file stream sees the batches
-    arrive in delivery order.  Returns the labels written."""
+    """Write a delivered feed table into ``source_dir``: each delivery batch into
+    a folder of its own, and then its path into ``arrived``, in ascending batch
+    order.  A stream over ``arrived`` sees whole deliveries, however many files
+    they have.  Returns the labels written."""
+    spark = feed.sparkSession
     labels = sorted(str(r[0]) for r in feed.select("batch_label").distinct().collect())
     for label in labels:
-        feed.filter(F.col("batch_label") == label).write.mode("append").parquet(source_dir)
+        path = f"{source_dir}/deliveries/{label}-{uuid.uuid4().hex[:12]}"
+        feed.filter(F.col("batch_label") == label).write.parquet(path)
+        spark.createDataFrame([(path,)], ARRIVAL).coalesce(1).write.mode("append").parquet(f"{source_dir}/arrived")
     return labels
 
 
@@ -53,8 +61,8 @@ def _stored(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
 
 def _hourly(rows: DataFrame) -> DataFrame:
     dated = rows.filter(F.col("transaction_date").isNotNull())
-    w = F.window("transaction_date", "1 hour")
-    return dated.groupBy("store_location", w.alias("w")).agg(
+    start = F.date_trunc("hour", "transaction_date")
+    return dated.groupBy("store_location", F.struct(start.alias("start"), (start + F.expr("INTERVAL 1 HOUR")).alias("end")).alias("w")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum(F.col("total_sales").try_cast("decimal(24,6)")).alias("_rev")
     ).select("store_location", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
              "transactions", "_rev")
@@ -92,14 +100,20 @@ def process_micro_batch(batch: DataFrame, epoch: int, work_dir: str) -> None:
 
 
 def start_sales_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, work_dir: str, files_per_trigger: int = 4
+    spark: SparkSession, source_dir: str, schema: StructType, work_dir: str
 ) -> StreamingQuery:
-    """Process every file available in ``source_dir`` (in arrival order) and
-    stop; progress is checkpointed under ``work_dir/_checkpoint`` so a later
+    """Process every delivery that arrived in ``source_dir``, one at a time in
+    order of arrival, and stop; progress is checkpointed under ``work_dir/_checkpoint`` so a later
     start continues where the last one ended."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    def process(arrived: DataFrame, epoch: int) -> None:
+        paths = [r["path"] for r in arrived.collect()]
+        if paths:
+            process_micro_batch(arrived.sparkSession.read.schema(schema).parquet(*paths), epoch, work_dir)
+
+    # The path of a delivery is a file of its own, so a micro-batch is one delivery.
+    stream = spark.readStream.schema(ARRIVAL).option("maxFilesPerTrigger", 1).parquet(f"{source_dir}/arrived")
     return (
-        stream.writeStream.foreachBatch(lambda df, epoch: process_micro_batch(df, epoch, work_dir))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{work_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from aislekit.plans import feeds, silver
@@ -12,6 +13,16 @@ from aislekit.sources.tables import read_table
 from aislekit.streaming import sales_stream
 
 
+@pytest.mark.parametrize("files", [1, 4, 9])
+def test_deliveries_of_any_number_of_files_are_taken_whole(spark, data_root, files):
+    feed = read_table(spark, os.path.join(data_root, "sf0.001"), "sales_feed").filter("batch_label <= '2024-02-05'").repartition(files)
+    work = tempfile.mkdtemp(prefix="aislekit-stream-", dir="/tmp")
+    sales_stream.run_to_end(spark, feed, work)
+    streamed = sales_stream.read_ledger(spark, work)
+    batch = silver.sales_ledger(feeds.clean_sales_feed(feed)).select(*streamed.columns)
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
 def test_restart_neither_loses_nor_duplicates(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     feed = read_table(spark, tables, "sales_feed")

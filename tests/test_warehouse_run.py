@@ -88,3 +88,40 @@ def test_full_run_and_rerun(spark):
     assert history.count() == 2 and history.filter("is_current").first()["customer_state"] == "Bexford"
     jobs.warehouse_job(manifest, feeds, root)
     assert _snapshot(spark, root) == first
+
+
+def test_later_late_and_repeated_deliveries_equal_a_clean_run(spark):
+    late, last = "2024-02-05", "2024-03-05"
+    manifest, first = _frames(spark)
+    # Made-up deliveries: new rows, a changed customer and product, and a transaction sent before.
+    def delivery(label):
+        file = lambda entity: _file(entity, "incremental", label)
+        day = label[:8] + "01"
+        customer = [*_customers()[0][1:12], f"Town{label[5:7]}"]
+        rows = {
+            "customer": [("3", *customer, "Coraline", "2", day, "incremental", label, file("customer")), (label[5:7], *customer, "Coraline", "1", None, "incremental", label, file("customer"))],
+            "product": [("1", f"Lamp{label[5:7]}", *_products()[0][2:16], day, "incremental", label, file("product")), (label[5:7], *_products()[0][1:16], day, "incremental", label, file("product"))],
+            "sales": [(i, f"{day} 09:00:00", *_sales()[0][2:19], "incremental", label, file("sales")) for i in (f"1{label[5:7]}", "900")],
+        }
+        return {e: spark.createDataFrame(r, first[e].schema) for e, r in rows.items()}
+
+    def together(*parts):
+        out = {e: parts[0][e] for e in parts[0]}
+        for part in parts[1:]:
+            out = {e: df.unionByName(part[e]) for e, df in out.items()}
+        return out
+
+    def run(feeds, root):
+        counts = [(r[0], r[0].split("/")[-1][:-8], str(r[1])) for df in feeds.values() for r in df.groupBy("source_file").count().collect()]
+        declared = spark.createDataFrame(counts, "source_file string, table_name string, row_count string").withColumn("announced_at", F.current_timestamp())
+        jobs.warehouse_job(declared, feeds, root)
+        return _snapshot(spark, root)
+
+    grown, clean = (tempfile.mkdtemp(prefix="aislekit-wh-", dir="/tmp") for _ in range(2))
+    run(first, grown)
+    run(together(first, delivery(last)), grown)
+    everything = together(first, delivery(last), delivery(late))
+    result = run(everything, grown)
+    assert run(everything, grown) == result
+    assert len(result["ledger"]) == 11
+    assert result == run(everything, clean)
