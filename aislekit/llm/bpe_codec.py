@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from aislekit.llm.bpe import PrefixAutomaton, Vocabulary, automaton
 from aislekit.llm.pretokens import cuts, pieces
 from aislekit.llm.text_arrays import Texts, spans
+from aislekit.llm.workers import tidy
 
 ENCODE_SPAN = 1 << 20
 #: States and encoded words kept between groups of texts; beyond that they are made anew.
@@ -186,7 +187,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_column: str = "text", ids
             ids = encode_column(batch.column(text_column), tokenizer)
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, ids_column])
 
-    return kept.mapInArrow(encode, schema)
+    return kept.mapInArrow(tidy(encode), schema)
 
 
 def decode_texts(encoded: DataFrame, tokenizer: str, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
@@ -204,4 +205,4 @@ def decode_texts(encoded: DataFrame, tokenizer: str, ids_column: str = "ids", te
             text = decode_column(ids, tokenizer).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), text], names=[*others, text_column])
 
-    return kept.mapInArrow(decode, schema)
+    return kept.mapInArrow(tidy(decode), schema)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from aislekit.llm.groups import whole_groups
 from aislekit.llm.stored import stored
+from aislekit.llm.workers import tidy
 
 PIVOTS = 16
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384
@@ -81,7 +82,7 @@ def highest_products(vectors: DataFrame, queries: DataFrame, count: int = 20, id
                 data = [values[a:b].astype(np.int64).tobytes() for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(data, pa.binary())], names=["id", "v"])
 
-        return valid.mapInArrow(pack, "id long, v binary").distinct().withColumn("is_query", F.lit(is_query))
+        return valid.mapInArrow(tidy(pack), "id long, v binary").distinct().withColumn("is_query", F.lit(is_query))
 
     rows = stored(packed(vectors, False).union(packed(queries, True)), "vectors")
     sizes = {r["is_query"]: r for r in rows.groupBy("is_query").agg(F.count("*").alias("n"), F.max(F.length("v")).alias("bytes")).collect()}
@@ -96,7 +97,7 @@ def highest_products(vectors: DataFrame, queries: DataFrame, count: int = 20, id
             table = distances(matrix(batch.column("v"), width), pivots)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([r.tobytes() for r in table], pa.binary())], names=[*batch.schema.names, "pivots"])
 
-    tabled = rows.mapInArrow(add_table, "id long, v binary, is_query boolean, pivots binary")
+    tabled = rows.mapInArrow(tidy(add_table), "id long, v binary, is_query boolean, pivots binary")
     block = F.when(F.col("is_query"), F.pmod(F.xxhash64("id"), F.lit(query_blocks)) * candidate_blocks).otherwise(F.pmod(F.xxhash64("id"), F.lit(candidate_blocks)))
     others = F.when(F.col("is_query"), F.sequence(F.lit(0), F.lit(candidate_blocks - 1))).otherwise(F.transform(F.sequence(F.lit(0), F.lit(query_blocks - 1)), lambda b: b * candidate_blocks))
     tasks = tabled.select("*", F.explode(others).alias("other")).withColumn("task", (block + F.col("other")).cast("long")).drop("other")
@@ -116,6 +117,6 @@ def highest_products(vectors: DataFrame, queries: DataFrame, count: int = 20, id
                     asked = np.repeat(ids[asks], [len(f[0]) for f in found])
                     yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found]))], names=["query_id", "id", "score"])
 
-    found = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(search, "query_id long, id long, score long").distinct()
+    found = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(tidy(search), "query_id long, id long, score long").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -17,6 +17,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from aislekit.llm.workers import tidy
+
 #: Elements whose content is never shown, and elements without content.
 UNSEEN = frozenset("head script style template noscript iframe object svg math canvas audio video datalist select textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -227,4 +229,4 @@ def page_texts(pages: DataFrame, id_column: str = "page_id", html_column: str =
             texts = pa.array([visible_text(v.as_py() or "") for v in batch.column("html")], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("id"), texts], names=[id_column, "text"])
 
-    return picked.mapInArrow(render, f"`{id_column}` {picked.schema['id'].dataType.simpleString()}, text string")
+    return picked.mapInArrow(tidy(render), f"`{id_column}` {picked.schema['id'].dataType.simpleString()}, text string")

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from aislekit.llm.groups import components, first_reachable, whole_groups
 from aislekit.llm.stored import stored
 from aislekit.llm.text_arrays import Texts, mix, powers, spans
+from aislekit.llm.workers import tidy
 
 WORDS = 5
 MINIMA, BAND_ROWS, BITS = 128, 4, 4
@@ -181,7 +182,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     without an id is linked with nothing, has no component and is kept.  Other
     columns are ignored."""
     picked = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
-    rows = stored(picked.mapInArrow(_signatures, "id long, n_shingles long, digest binary, bits binary, bands array<long>"), "signatures")
+    rows = stored(picked.mapInArrow(tidy(_signatures), "id long, n_shingles long, digest binary, bits binary, bands array<long>"), "signatures")
     classes = stored(rows.where("id is not null and digest is not null").groupBy("digest")
                      .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"), F.first("bands").alias("bands")), "classes")
 
@@ -189,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     shared = entries.groupBy("band").count().where("count > 1").select("band", F.ceil(F.col("count") / BUCKET_BLOCK).alias("blocks"))
     bits = classes.select("id", "bits")
     tasks = _in_blocks(entries.join(shared, "band"), "band", "blocks").join(bits, "id")
-    candidates = tasks.repartition("task").sortWithinPartitions("task", "id").mapInArrow(_candidates(percent / 100), "a long, b long")
+    candidates = tasks.repartition("task").sortWithinPartitions("task", "id").mapInArrow(tidy(_candidates(percent / 100)), "a long, b long")
     groups = components(candidates)
 
     members = groups.union(groups.select("component", "component")).distinct().toDF("id", "group")
@@ -202,8 +203,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
             sets = [s.view(np.int64) for t in spans(batch.column("text")) for s in shingle_sets(t)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("group"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "group", "shingles"])
 
-    sets = texts.mapInArrow(shingles, "id long, group long, shingles array<long>").join(blocks, "group")
-    links = _in_blocks(sets, "group", "blocks").repartition("task").sortWithinPartitions("task", "id").mapInArrow(_confirmed(percent), "a long, b long")
+    sets = texts.mapInArrow(tidy(shingles), "id long, group long, shingles array<long>").join(blocks, "group")
+    links = _in_blocks(sets, "group", "blocks").repartition("task").sortWithinPartitions("task", "id").mapInArrow(tidy(_confirmed(percent)), "a long, b long")
     found = components(links)
 
     component = classes.select("digest", "id").join(found, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("component"))

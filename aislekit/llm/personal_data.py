@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from aislekit.llm.stored import stored
 from aislekit.llm.text_arrays import Texts, mix, powers, spans
+from aislekit.llm.workers import tidy
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
@@ -129,7 +130,7 @@ def disclosing_terms(scanned: DataFrame, texts: DataFrame, disclosed: float = DI
     pairs = (beside.groupBy("entity", "term", "context").agg(F.count("*").alias("texts")).groupBy("entity", "term")
              .agg(F.count("*").alias("contexts"), F.sum("texts").alias("together")).where(F.col("contexts") >= LEAST_CONTEXTS))
     known = beside.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    counts = texts.select("text").mapInArrow(_term_counts, "term long, texts long").join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("texts").alias("term_texts"))
+    counts = texts.select("text").mapInArrow(tidy(_term_counts), "term long, texts long").join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("texts").alias("term_texts"))
     total = scanned.agg(F.count("*")).first()[0]
     prior = F.log(F.col("entity_texts") / F.lit(float(max(total, 1))))
     share = 1 - F.log(F.least(F.col("together") / F.col("term_texts"), F.lit(1.0))) / prior
@@ -145,7 +146,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     have none; equal rows have equal results; other columns are ignored."""
     picked = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).withColumn("row", F.xxhash64("id", "text"))
     near = "array<struct<entity:long,context:long,term:long,start:long,end:long>>"
-    scanned = stored(picked.mapInArrow(_scan, f"id {picked.schema['id'].dataType.simpleString()}, row long, spans array<{_SPAN}>, beside {near}"), "entities")
+    scanned = stored(picked.mapInArrow(tidy(_scan), f"id {picked.schema['id'].dataType.simpleString()}, row long, spans array<{_SPAN}>, beside {near}"), "entities")
     pairs = disclosing_terms(scanned, picked)
     beside = scanned.where("size(beside) > 0").select("row", F.explode("beside").alias("b")).select("row", "b.*")
     added = (beside.join(pairs, ["entity", "term"], "left_semi").groupBy("row")
@@ -166,7 +167,7 @@ def without_personal_data(docs: DataFrame, id_column: str = "doc_id", text_colum
             texts = [replaced(t.as_py(), s.as_py()) if s.is_valid else t.as_py() for t, s in zip(batch.column(text_column), batch.column("_spans"))]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text_column else batch.column(c) for c in columns], names=columns)
 
-    return joined.mapInArrow(replace, docs.schema)
+    return joined.mapInArrow(tidy(replace), docs.schema)
 
 
 def replaced(text: str, found: list[dict]) -> str:

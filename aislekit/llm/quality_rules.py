@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from aislekit.llm.stored import stored
 from aislekit.llm.text_arrays import Texts, segment_sums, spans
+from aislekit.llm.workers import tidy
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -146,7 +147,7 @@ def quality_verdicts(docs: DataFrame, most_distance: float = 500.0, least_words:
     Repeated rows are judged each; other columns are ignored."""
     picked = docs.select(docs[id_column].alias("id"), docs[lang_column].cast("string").alias("lang"), docs[source_column].cast("string").alias("source"), docs[text_column].alias("text"))
     schema = f"id {picked.schema['id'].dataType.simpleString()}, lang string, source string, " + ", ".join(f"{m} long" for m in MEASURES)
-    measured = stored(picked.mapInArrow(_measured, schema).withColumn("x", F.array(*features())), "measures")
+    measured = stored(picked.mapInArrow(tidy(_measured), schema).withColumn("x", F.array(*features())), "measures")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     estimates = stored(robust_estimates(measured.where(~failed).select("lang", "source", "x")), "estimates")
     joined = measured.alias("r").join(estimates.alias("e"), F.expr("r.lang <=> e.lang and r.source <=> e.source"), "left")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from aislekit.llm.bpe import END, PrefixAutomaton, automaton
 from aislekit.llm.pretokens import cuts, pieces
 from aislekit.llm.text_arrays import Texts, spans
+from aislekit.llm.workers import tidy
 
 CHUNK = 256
 #: Compiled states kept between batches; beyond that they are compiled anew.
@@ -172,4 +173,4 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int, id_column: str = "
                                              names=[id_column, "n_bytes", "n_tokens", "over_limit"])
 
     id_type = picked.schema["id"].dataType.simpleString()
-    return picked.mapInArrow(count, f"`{id_column}` {id_type}, n_bytes long, n_tokens long, over_limit boolean")
+    return picked.mapInArrow(tidy(count), f"`{id_column}` {id_type}, n_bytes long, n_tokens long, over_limit boolean")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.llm.text_arrays import Texts, segment_sums, spans
+from aislekit.llm.workers import tidy
 
 #: Labelled documents to which a model is fitted.
 LABELLED_DOCS = 20_000
@@ -95,7 +96,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_DOCS,
             columns = list(zip(*found)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.int64()), batch.column("label")], names=["hashes", "sentence", "sentences", "label"])
 
-    rows = texts.mapInArrow(words, "hashes binary, sentence binary, sentences long, label int").toArrow().to_pylist()
+    rows = texts.mapInArrow(tidy(words), "hashes binary, sentence binary, sentences long, label int").toArrow().to_pylist()
     label = np.array([r["label"] > 0 for r in rows], dtype=bool)
     rate = float(np.clip(label.mean() if len(rows) else 0.0, 1e-3, 1 - 1e-3))
     if label.all() or not label.any():
@@ -165,7 +166,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, least_score: float =
                 offending += located
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.concatenate(scores) if scores else [], pa.float64()), pa.array(offending, sentences)], names=[id_column, "score", "offending"])
 
-    return picked.mapInArrow(score, f"`{id_column}` {picked.schema['id'].dataType.simpleString()}, score double, offending array<struct<start:long,end:long,score:double>>")
+    return picked.mapInArrow(tidy(score), f"`{id_column}` {picked.schema['id'].dataType.simpleString()}, score double, offending array<struct<start:long,end:long,score:double>>")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.llm.stored import stored
+from aislekit.llm.workers import tidy
 from aislekit.sources.files import fresh_run_dir
 
 SIGNATURE = b"\x1f\x8b\x08"
@@ -99,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
                     count, size = count + 1, size + len(member)
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder.rstrip('/')}/{name}"]), pa.array([size]), pa.array([count])], names=["path", "bytes", "records"])
 
-    return stored(records.mapInArrow(write, "path string, bytes long, records long"), "archive-files")
+    return stored(records.mapInArrow(tidy(write), "path string, bytes long, records long"), "archive-files")
 
 
 class Members:
@@ -185,4 +186,4 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, payloads: bo
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.mapInArrow(read, RECORD_SCHEMA)
+    return ranges.mapInArrow(tidy(read), RECORD_SCHEMA)
