@@ -24,7 +24,7 @@ from aislekit.llm.text_arrays import Texts, segment_sums, spans
 from aislekit.llm.workers import tidy
 
 #: Labelled documents to which a model is fitted.
-LABELLED_DOCS = 20_000
+LABELLED_DOCS = 4_000
 #: Words that a model knows, and documents in which each must occur.
 MOST_WORDS, LEAST_DOCS = 2_000, 5
 #: Beginnings of words, in bytes, that count like words: insults are inflected.
