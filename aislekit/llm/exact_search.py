@@ -25,6 +25,8 @@ from aislekit.llm.workers import tidy
 
 PIVOTS = 16
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384
+#: Spark tasks that compare blocks; with more pairs of blocks, each task compares several.
+MOST_TASKS = 50_000
 #: Candidates evaluated first; each further step takes twice as many.
 FIRST_CANDIDATES = 512
 
@@ -117,6 +119,6 @@ def highest_products(vectors: DataFrame, queries: DataFrame, count: int = 20, id
                     asked = np.repeat(ids[asks], [len(f[0]) for f in found])
                     yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found]))], names=["query_id", "id", "score"])
 
-    found = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(tidy(search), "query_id long, id long, score long").distinct()
+    found = tasks.repartition(min(query_blocks * candidate_blocks, MOST_TASKS), "task").sortWithinPartitions("task").mapInArrow(tidy(search), "query_id long, id long, score long").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(id_column), "score")

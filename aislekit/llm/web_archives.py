@@ -34,6 +34,8 @@ SIGNATURE = b"\x1f\x8b\x08"
 #: Bytes of a file that one range covers, and bytes read at a time.
 RANGE_BYTES = 16 << 20
 BLOCK_BYTES = 1 << 20
+#: Tasks that read archives; with more ranges, each task reads several.
+MOST_TASKS = 50_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -167,7 +169,9 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, payloads: bo
     ``payloads`` false, no payload is returned.  Bytes that are no record are
     skipped; an empty file has no pages."""
     begins = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))
-    ranges = files.select("path", begins.alias("begin")).repartition("path", "begin")
+    ranges = files.select("path", begins.alias("begin"))
+    # The rows are tiny but stand for much work, so their number, not their size, sets the tasks.
+    ranges = ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS))
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
 
