@@ -17,6 +17,9 @@ compute the same results in parallel:
    bucket count) give each bucket the count and sums of all earlier buckets
    through a broadcast join.
 
+The input is stored once before these steps, so its own plan runs once however
+many of them read it.
+
 Results are exact whatever the sample looks like; the sample only affects how
 evenly rows spread over buckets.  Because boundaries may split a run of rows
 that share the leading key, a hot key (one value holding a large share of
@@ -32,6 +35,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislekit.sources.files import stored_copy
+
 BUCKET = "_order_bucket"
 MAX_BUCKETS = 4096
 DEFAULT_SAMPLE_PER_BUCKET = 40
@@ -167,7 +172,10 @@ def bucket_boundaries(
     own top-k to the final merge, so inputs with many partitions are first
     thinned by a Bernoulli sample: the smallest fraction that still yields
     half the wanted sample is used (larger fractions are tried only when a
-    smaller one gives too few rows, i.e. when the input is small)."""
+    smaller one gives too few rows, i.e. when the input is small).
+
+    ``df`` should be a stored table: it is read once for every fraction tried,
+    and counting its partitions would run the shuffles of an unstored plan."""
     keys = _as_keys(keys)
     size = sample_size or buckets * DEFAULT_SAMPLE_PER_BUCKET
     names = [k.name for k in keys]
@@ -224,7 +232,7 @@ def cumulative(
     count and ``_total_<col>`` grand totals.
     """
     keys = _as_keys(keys)
-    bucketed = with_order_bucket(df, keys, buckets)
+    bucketed = with_order_bucket(stored_copy(df, "ordering"), keys, buckets)
     frame = Window.partitionBy(BUCKET).orderBy(*[k.sort_column() for k in keys]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -270,6 +278,7 @@ def global_rank(df: DataFrame, value: str, descending: bool = True, rank_col: st
     Rows are first collapsed to distinct values with their counts, so a value
     shared by many rows costs one row in the ordering step.
     """
+    df = stored_copy(df, "ranking")
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_value_rows"))
     key = desc(value) if descending else asc(value)
     ranked = cumulative(counts, [key], sums=["_value_rows"], row_number="_distinct_pos")
@@ -286,6 +295,7 @@ def running_total_with_ties(
     """Running sum of ``measure`` in ``value`` order with a RANGE frame: rows
     with equal ``value`` share one cumulative total.  Also adds
     ``_grand_total`` (sum over all rows)."""
+    df = stored_copy(df, "running-total")
     grouped = df.groupBy(value).agg(F.sum(measure).alias("_value_sum"))
     key = desc(value) if descending else asc(value)
     cum = cumulative(grouped, [key], sums=["_value_sum"], row_number="_distinct_pos")
@@ -341,7 +351,7 @@ def previous_within_groups(
     broadcast is bounded).  A previous row from another group gives NULL.
     """
     keys = [asc(g) for g in groups] + _as_keys(order)
-    bucketed = with_order_bucket(df, keys).withColumn("_present", F.lit(True))
+    bucketed = with_order_bucket(stored_copy(df, "ordering"), keys).withColumn("_present", F.lit(True))
     carried = ["_present", *groups, *values]
     ordered = Window.partitionBy(BUCKET).orderBy(*[k.sort_column() for k in keys])
     local = bucketed.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.functions import blank_to_null, parse_double, parse_timestamp_any
+from aislekit.functions import blank_to_null, money, parse_double, parse_timestamp_any, to_double_rounded
 from aislekit.plans import contracts as c
 from aislekit.plans.feeds import clean_sales_feed
 
@@ -27,6 +27,24 @@ def store_daily_sales(ledger: DataFrame) -> DataFrame:
     )
 
 
+def ignored_sales_corrections(clean_sales: DataFrame) -> DataFrame:
+    """Transactions sent again with other values after the insert-only ledger
+    had taken them: what the ledger holds, what the last delivery says, and how
+    far the ledger's total is off."""
+    delivered = F.struct(F.col("load_type") != "historical", "batch_label")
+    row = F.struct("batch_label", F.struct(*c.SALES_OTHER_COLUMNS).alias("sale"))
+    both = clean_sales.groupBy(c.SALES_KEY).agg(
+        F.min_by(row, delivered).alias("ledger"), F.max_by(row, delivered).alias("latest")
+    ).where(~F.col("ledger.sale").eqNullSafe(F.col("latest.sale")))
+    off = money("latest.sale.total_sales", 6, 24) - money("ledger.sale.total_sales", 6, 24)
+    return both.select(
+        c.SALES_KEY, F.col("ledger.batch_label").alias("ledger_batch"), F.col("latest.batch_label").alias("latest_batch"),
+        F.col("ledger.sale.quantity").alias("ledger_quantity"), F.col("latest.sale.quantity").alias("latest_quantity"),
+        F.col("ledger.sale.total_sales").alias("ledger_total"), F.col("latest.sale.total_sales").alias("latest_total"),
+        to_double_rounded(off).alias("difference"),
+    )
+
+
 def sales_feed_quality(feed: DataFrame) -> DataFrame:
     """Per delivery batch of the sales feed: rows delivered, rows without a
     transaction id, exact repeated rows, non-blank dates and amounts that

@@ -190,6 +190,25 @@ RAW_FEED_INGEST_SQL = (
     + ", batch_label, source_file FROM sales_feed WHERE starts_with(source_file, 'landing/sales/incremental/')"
 )
 
+IGNORED_SALES_CORRECTIONS_SQL = f"""
+WITH clean AS ({CLEAN_SALES_FEED_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY load_type <> 'historical', batch_label) AS n,
+         row_number() OVER (PARTITION BY transaction_id ORDER BY load_type = 'historical', batch_label DESC) AS from_last
+  FROM clean
+),
+changed AS (
+  SELECT transaction_id FROM (
+    SELECT DISTINCT * EXCLUDE (load_type, batch_label, n, from_last) FROM ranked WHERE n = 1 OR from_last = 1
+  ) GROUP BY transaction_id HAVING count(*) > 1
+)
+SELECT a.transaction_id, a.batch_label AS ledger_batch, b.batch_label AS latest_batch,
+       a.quantity AS ledger_quantity, b.quantity AS latest_quantity, a.total_sales AS ledger_total,
+       b.total_sales AS latest_total,
+       CAST(round(CAST(b.total_sales AS DECIMAL(24,6)) - CAST(a.total_sales AS DECIMAL(24,6)), 2) AS DOUBLE) AS difference
+FROM ranked a JOIN ranked b ON a.transaction_id = b.transaction_id AND a.n = 1 AND b.from_last = 1
+WHERE a.transaction_id IN (SELECT transaction_id FROM changed)"""
+
 STORE_DAILY_SALES_SQL = f"""
 WITH ledger AS ({_LEDGER})
 SELECT store_location, CAST(transaction_date AS DATE) AS sale_date, count(*) AS transactions,

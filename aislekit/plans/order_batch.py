@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislekit.sources.files import stored_copy
+
 
 @dataclass
 class BatchResult:
@@ -62,7 +64,8 @@ def batch_violations(orders: DataFrame, items: DataFrame, stock: DataFrame, new_
 def apply_order_batch(orders: DataFrame, items: DataFrame, stock: DataFrame, new_orders: DataFrame,
                       new_items: DataFrame) -> BatchResult:
     """Validate the batch, then either reject it whole or return the next tables."""
-    violations = batch_violations(orders, items, stock, new_orders, new_items).cache()
+    violations = batch_violations(orders, items, stock, new_orders, new_items)
+    violations = stored_copy(violations, "order_batch_violations")
     rejected = not violations.isEmpty()
     ordered = new_items.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("ordered_units"))
     report = stock.join(ordered, "product_id", "left").select(
@@ -80,3 +83,32 @@ def apply_order_batch(orders: DataFrame, items: DataFrame, stock: DataFrame, new
         "APPLIED", violations, orders.unionByName(new_orders.select(*orders.columns)),
         items.unionByName(new_items.select(*items.columns)), next_stock, report,
     )
+
+
+def apply_order_batches(orders: DataFrame, items: DataFrame, stock: DataFrame, new_orders: DataFrame,
+                        new_items: DataFrame, out_dir: str) -> DataFrame:
+    """Apply the waiting batches in the order of their ``batch_label``, each whole or not at all.
+
+    A later batch sees the orders and the stock that earlier accepted ones
+    left, so a rejected batch can be corrected and sent again under the same
+    ids.  Writes the resulting ``orders``, ``order_items`` and ``stock`` below
+    ``out_dir``, beside one stock report for each batch, and returns the
+    reports: (batch_label, product_id, stock_before, ordered_units,
+    stock_after, batch_status).  Only the labels reach the driver."""
+    spark = orders.sparkSession
+    labels = sorted(r[0] for r in new_orders.select("batch_label").union(new_items.select("batch_label"))
+                    .where("batch_label IS NOT NULL").distinct().collect())
+    reports = spark.createDataFrame([], "batch_label string, product_id string, stock_before long, ordered_units long, "
+                                        "stock_after long, batch_status string")
+    for number, label in enumerate(labels):
+        in_batch = F.col("batch_label") == label
+        result = apply_order_batch(orders, items, stock, new_orders.filter(in_batch), new_items.filter(in_batch))
+        path = f"{out_dir}/stock_reports/batch_{number:05d}"
+        result.stock_report.select(F.lit(label).alias("batch_label"), "*").write.parquet(path)
+        report = spark.read.parquet(path)
+        reports = reports.unionByName(report)
+        orders, items = result.orders, result.items
+        stock = report.select("product_id", F.col("stock_after").alias("stock"))
+    for name, table in (("orders", orders), ("order_items", items), ("stock", stock)):
+        table.write.parquet(f"{out_dir}/{name}")
+    return reports

@@ -127,23 +127,47 @@ def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     ).select("item_id", "order_id", "product_id")
 
 
-def _issue(df: DataFrame, table: str, record: str, issue: str, severity: str) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table"), F.col(record).alias("record_id"), F.lit(issue).alias("issue"),
-        F.lit(severity).alias("severity"),
-    )
+def _known_keys(df: DataFrame, key: str, found: str) -> DataFrame:
+    """The distinct keys of a table with a marker column, for a left join."""
+    return df.select(key).distinct().withColumn(found, F.lit(True))
+
+
+def _broken_rules(df: DataFrame, table: str, record: str, rules: list[tuple[Column, dict[str, str]]]) -> DataFrame:
+    """One row for each rule a record breaks, with the labels of the rule; the
+    table is read once for all rules."""
+    labels = list(rules[0][1])
+    broken = F.array_compact(F.array(*[
+        F.when(breaks, F.struct(*[F.lit(text).alias(label) for label, text in names.items()])) for breaks, names in rules
+    ]))
+    found = df.select(F.lit(table).alias("table"), F.col(record).alias("record_id"), F.explode(broken).alias("_rule"))
+    return found.select("table", "record_id", *[F.col(f"_rule.{label}").alias(label) for label in labels])
+
+
+def _issue(name: str, severity: str) -> dict[str, str]:
+    return {"issue": name, "severity": severity}
+
+
+def _discount_out_of_range() -> Column:
+    return (F.col("discount_percent") < 0) | (F.col("discount_percent") > 100)
+
+
+def _item_rules() -> list[tuple[Column, dict[str, str]]]:
+    return [
+        (_discount_out_of_range(), _issue("discount_out_of_range", "error")),
+        (F.col("quantity") == 0, _issue("zero_quantity", "warning")),
+    ]
+
+
+def _order_rules(as_of: datetime) -> list[tuple[Column, dict[str, str]]]:
+    return [(F.col("order_date") > ntz(as_of), _issue("future_order_date", "error"))]
 
 
 def business_rule_issues(items: DataFrame, orders: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Discounts outside 0..100 (error), zero quantities (warning) and order
     dates after ``as_of`` (error)."""
-    d = F.col("discount_percent")
-    bad_discount = _issue(items.filter(d.isNotNull() & ((d < 0) | (d > 100))), "order_items", "item_id",
-                          "discount_out_of_range", "error")
-    zero_qty = _issue(items.filter(F.col("quantity") == 0), "order_items", "item_id", "zero_quantity", "warning")
-    future = _issue(clean_orders(orders).filter(F.col("order_date") > ntz(as_of)), "orders", "order_id",
-                    "future_order_date", "error")
-    return bad_discount.unionByName(zero_qty).unionByName(future)
+    return _broken_rules(items, "order_items", "item_id", _item_rules()).unionByName(
+        _broken_rules(clean_orders(orders), "orders", "order_id", _order_rules(as_of))
+    )
 
 
 def quality_issue_log(
@@ -152,18 +176,21 @@ def quality_issue_log(
 ) -> DataFrame:
     """Every shop data-quality issue as (table, record_id, issue, severity)."""
     del products  # product names are fixed, not logged
-    flagged = _orders_flagged(orders)
-    parts = [
-        _issue(flagged.filter(F.col("customer_id").isNull()), "orders", "order_id", "missing_customer_id", "warning"),
-        _issue(flagged.filter("_date_corrected"), "orders", "order_id", "nonstandard_date_format_corrected", "warning"),
-        _issue(flagged.filter("_date_unreadable"), "orders", "order_id", "unparseable_order_date", "error"),
-        _issue(invalid_emails(customers), "customers", "customer_id", "invalid_email", "warning"),
-        _issue(orphan_items(items, orders), "order_items", "item_id", "orphan_order_id", "error"),
-        business_rule_issues(items, orders, as_of),
-    ]
-    log = parts[0]
-    for p in parts[1:]:
-        log = log.unionByName(p)
+    of_orders = _broken_rules(_orders_flagged(orders), "orders", "order_id", [
+        (F.col("customer_id").isNull(), _issue("missing_customer_id", "warning")),
+        (F.col("_date_corrected"), _issue("nonstandard_date_format_corrected", "warning")),
+        (F.col("_date_unreadable"), _issue("unparseable_order_date", "error")),
+        *_order_rules(as_of),
+    ])
+    of_customers = _broken_rules(invalid_emails(customers), "customers", "customer_id", [
+        (F.lit(True), _issue("invalid_email", "warning")),
+    ])
+    matched = items.join(_known_keys(orders, "order_id", "_order_found"), "order_id", "left")
+    of_items = _broken_rules(matched, "order_items", "item_id", [
+        (F.col("_order_found").isNull(), _issue("orphan_order_id", "error")),
+        *_item_rules(),
+    ])
+    log = of_orders.unionByName(of_customers).unionByName(of_items)
     return log.dropDuplicates(["table", "record_id", "issue"])
 
 
@@ -181,32 +208,34 @@ def constraint_violations(
 ) -> DataFrame:
     """Bulk check of the curated schema before loading: keys, not-null,
     ranges and references.  One row per (table, record_id, rule_name)."""
-    o = clean_orders(orders)
-    p = clean_products(products)
+    def rule(name: str) -> dict[str, str]:
+        return {"rule_name": name}
 
-    def dup(df: DataFrame, table: str, key: str) -> DataFrame:
-        keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key)
-        return keys.select(F.lit(table).alias("table"), F.col(key).alias("record_id"),
-                           F.lit("duplicate_key").alias("rule_name"))
-
-    def rule(df: DataFrame, table: str, key: str, name: str) -> DataFrame:
-        return df.select(F.lit(table).alias("table"), F.col(key).alias("record_id"), F.lit(name).alias("rule_name"))
+    def repeated(df: DataFrame, table: str, key: str) -> DataFrame:
+        keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        return _broken_rules(keys, table, key, [(F.col("_rows") > 1, rule("duplicate_key"))])
 
     cost = F.col("cost_price")
-    disc = F.col("discount_percent")
+    placed = clean_orders(orders).join(_known_keys(customers, "customer_id", "_customer_found"), "customer_id", "left")
+    matched = items.join(_known_keys(orders, "order_id", "_order_found"), "order_id", "left").join(
+        _known_keys(products, "product_id", "_product_found"), "product_id", "left"
+    )
     parts = [
-        dup(customers, "customers", "customer_id"),
-        dup(p, "products", "product_id"),
-        dup(o, "orders", "order_id"),
-        dup(items, "order_items", "item_id"),
-        rule(p.filter(cost.isNull() | (cost < 0)), "products", "product_id", "negative_cost"),
-        rule(o.filter(F.col("order_date").isNull()), "orders", "order_id", "null_order_date"),
-        rule(o.filter(F.col("customer_id").isNotNull()).join(customers.select("customer_id"), "customer_id", "left_anti"),
-             "orders", "order_id", "unknown_customer"),
-        rule(items.join(o.select("order_id"), "order_id", "left_anti"), "order_items", "item_id", "orphan_order"),
-        rule(items.join(p.select("product_id"), "product_id", "left_anti"), "order_items", "item_id", "unknown_product"),
-        rule(items.filter(disc.isNotNull() & ((disc < 0) | (disc > 100))), "order_items", "item_id", "discount_range"),
-        rule(items.filter(F.col("quantity").isNull()), "order_items", "item_id", "null_quantity"),
+        repeated(customers, "customers", "customer_id"),
+        repeated(products, "products", "product_id"),
+        repeated(orders, "orders", "order_id"),
+        repeated(items, "order_items", "item_id"),
+        _broken_rules(products, "products", "product_id", [(cost.isNull() | (cost < 0), rule("negative_cost"))]),
+        _broken_rules(placed, "orders", "order_id", [
+            (F.col("order_date").isNull(), rule("null_order_date")),
+            (F.col("customer_id").isNotNull() & F.col("_customer_found").isNull(), rule("unknown_customer")),
+        ]),
+        _broken_rules(matched, "order_items", "item_id", [
+            (F.col("_order_found").isNull(), rule("orphan_order")),
+            (F.col("_product_found").isNull(), rule("unknown_product")),
+            (_discount_out_of_range(), rule("discount_range")),
+            (F.col("quantity").isNull(), rule("null_quantity")),
+        ]),
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -4,8 +4,10 @@ tables it needs from ``tables_dir`` and returns the result DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aislekit.plans import shop, shop_catalog, shop_reports
+from aislekit.plans import order_batch, shop, shop_catalog, shop_reports
+from aislekit.sources.files import fresh_run_dir, stored_copy
 from aislekit.sources.tables import read_table
 
 
@@ -46,7 +48,8 @@ def business_rule_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shop.quality_issue_log(*_four(spark, tables_dir))
+    """The issue log, written below the output root and read back."""
+    return stored_copy(shop.quality_issue_log(*_four(spark, tables_dir)), "quality_issue_log")
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,6 +64,10 @@ def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop_reports.revenue_by_category(_lines(spark, tables_dir))
 
 
+def order_amount_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop_reports.order_amount_by_category(_lines(spark, tables_dir))
+
+
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop_reports.top_customers(_lines(spark, tables_dir))
 
@@ -172,12 +179,21 @@ def price_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop_catalog.price_tier_counts(read_table(spark, tables_dir, "shop_products"))
 
 
+def apply_order_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the waiting batches to the shop's orders and stock; returns each batch's effect on every product."""
+    orders, items, stock, new_orders, new_items = [
+        read_table(spark, tables_dir, n)
+        for n in ("shop_orders", "shop_order_items", "shop_stock", "shop_new_orders", "shop_new_order_items")
+    ]
+    return order_batch.apply_order_batches(
+        orders, items, stock.select("product_id", F.col("stock_qty").cast("long").alias("stock")), new_orders, new_items,
+        fresh_run_dir(spark, "apply_order_batch"),
+    )
 
 
 def order_analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the job into a fresh folder; when the load is refused the issue log is still returned."""
     from aislekit.plans import order_analytics_job as job
-    from aislekit.sources.files import fresh_run_dir
 
     out = fresh_run_dir(spark, "order_analytics_job")
     try:

@@ -42,6 +42,18 @@ def revenue_by_category(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_amount_by_category(lines: DataFrame) -> DataFrame:
+    """Amount of the orders that touch each category.  An order counts in full
+    once for each of its lines there, so this is the size of the orders a
+    category takes part in, not its revenue."""
+    per_order = lines.groupBy("order_id", "category").agg(
+        F.count(F.lit(1)).cast("decimal(10,0)").alias("_lines"), F.sum(REVENUE).alias("_revenue")
+    )
+    amount = F.coalesce(F.sum("_revenue").over(Window.partitionBy("order_id")), F.lit(0)).cast("decimal(27,12)")
+    touched = per_order.select("category", (F.col("_lines") * amount).alias("_amount"))
+    return touched.groupBy("category").agg(to_double_rounded(F.sum("_amount")).alias("order_amount"))
+
+
 def customer_revenue(lines: DataFrame, name: str = "_total") -> DataFrame:
     """Exact summed revenue per known customer."""
     return _known(lines).groupBy("customer_id").agg(F.sum(REVENUE).alias(name))

@@ -47,6 +47,11 @@ CLEAN_SHOP_ORDERS_SQL = _with("SELECT order_id, customer_id, order_date, status,
 
 CLEAN_SHOP_PRODUCTS_SQL = _with("SELECT * FROM clean_products")
 
+ORDER_AMOUNT_BY_CATEGORY_SQL = _with("""
+SELECT l.category, CAST(round(SUM(o.amount), 2) AS DOUBLE) AS order_amount
+FROM lines l JOIN (SELECT order_id, coalesce(SUM(rev), 0) AS amount FROM lines GROUP BY order_id) o ON l.order_id = o.order_id
+GROUP BY l.category""")
+
 INVALID_CUSTOMER_EMAILS_SQL = r"""
 SELECT customer_id, email FROM shop_customers
 WHERE email IS NULL OR NOT regexp_matches(email, '^[^@\s]+@[^@\s]+\.[^@\s]+$')"""

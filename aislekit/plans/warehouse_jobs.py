@@ -25,6 +25,7 @@ from aislekit.plans import contracts as c
 from aislekit.plans import feeds as feed_cleaning
 from aislekit.plans import silver, star
 from aislekit.sources import feeds as delivered
+from aislekit.sources.files import expose_to_sql
 from aislekit.sources.storage import exists
 
 
@@ -207,8 +208,8 @@ def gold_star_job(spark: SparkSession, history: DataFrame, products: DataFrame,
     paths["fact_sales"] = f"{root}/gold/fact_sales"
     fact.write.mode("overwrite").parquet(paths["fact_sales"])
     stored["fact_sales"] = spark.read.parquet(paths["fact_sales"])
-    for name, df in stored.items():
-        df.createOrReplaceTempView(name)
+    for name, path in paths.items():
+        expose_to_sql(spark, name, path)
     counts = None
     for name, df in stored.items():
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

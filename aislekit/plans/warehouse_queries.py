@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import uuid
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aislekit import code_key
-from aislekit.plans import feeds, silver, star
-from aislekit.sources.files import fresh_run_dir, output_root
+from aislekit.plans import feed_reports, feeds, silver, star
+from aislekit.sources.files import expose_to_sql, fresh_run_dir, output_root
 from aislekit.sources.storage import content_key, exists, publish
 from aislekit.sources.tables import read_table, table_path
 
@@ -72,6 +71,15 @@ def _product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                         lambda: silver.product_table(_products(spark, tables_dir)))
 
 
+def _gold_table(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Write a new copy of a gold table, point its SQL name to it and read it
+    back.  Readers of the copy before it are not disturbed."""
+    path = fresh_run_dir(spark, f"gold/{name}")
+    table.write.parquet(path)
+    expose_to_sql(spark, name, path)
+    return spark.read.parquet(path)
+
+
 def _ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ledger(spark, tables_dir).drop("sales_sk")
 
@@ -89,7 +97,9 @@ def clean_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_scd2_init(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.customer_history_init(_customers(spark, tables_dir))
+    """The first customer dimension, stored once for each delivered feed."""
+    return silver_table(spark, tables_dir, "customer_feed", "first_customers",
+                        lambda: silver.customer_history_init(_customers(spark, tables_dir)))
 
 
 def customer_scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,19 +128,19 @@ def sales_ledger_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_customer_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.dim_customer(_history(spark, tables_dir))
+    return _gold_table(spark, "dim_customer", star.dim_customer(_history(spark, tables_dir)))
 
 
 def dim_product_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.dim_product(_product_table(spark, tables_dir))
+    return _gold_table(spark, "dim_product", star.dim_product(_product_table(spark, tables_dir)))
 
 
 def dim_promotion_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.dim_promotion(_ledger_rows(spark, tables_dir))
+    return _gold_table(spark, "dim_promotion", star.dim_promotion(_ledger_rows(spark, tables_dir)))
 
 
 def dim_date_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.dim_date(_ledger_rows(spark, tables_dir))
+    return _gold_table(spark, "dim_date", star.dim_date(_ledger_rows(spark, tables_dir)))
 
 
 def star_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -146,7 +156,7 @@ def star_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def fact_sales_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_tables(spark, tables_dir)["fact_sales"]
+    return _gold_table(spark, "fact_sales", star_tables(spark, tables_dir)["fact_sales"])
 
 
 def fact_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,23 +165,23 @@ def fact_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_net_margin_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.kpi_net_margin_by_store(fact_sales_build(spark, tables_dir))
+    return star.kpi_net_margin_by_store(star_tables(spark, tables_dir)["fact_sales"])
 
 
 def kpi_aov_by_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.kpi_aov_by_promotion(fact_sales_build(spark, tables_dir))
+    return star.kpi_aov_by_promotion(star_tables(spark, tables_dir)["fact_sales"])
 
 
 def kpi_churn_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.kpi_churn_heatmap(dim_customer_build(spark, tables_dir))
+    return star.kpi_churn_heatmap(star.dim_customer(_history(spark, tables_dir)))
 
 
 def kpi_product_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.kpi_product_quality(dim_product_build(spark, tables_dir))
+    return star.kpi_product_quality(star.dim_product(_product_table(spark, tables_dir)))
 
 
 def kpi_store_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.kpi_store_traffic(fact_sales_build(spark, tables_dir))
+    return star.kpi_store_traffic(star_tables(spark, tables_dir)["fact_sales"])
 
 
 def revenue_by_customer_state_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,15 +189,13 @@ def revenue_by_customer_state_asof(spark: SparkSession, tables_dir: str) -> Data
     return star.revenue_by_customer_state_asof(t["fact_sales"], t["dim_customer"])
 
 
-
-
 def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from aislekit.plans import feed_reports
-
     return feed_reports.store_daily_sales(_ledger(spark, tables_dir))
 
 
 def sales_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from aislekit.plans import feed_reports
-
     return feed_reports.sales_feed_quality(read_table(spark, tables_dir, "sales_feed"))
+
+
+def ignored_sales_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_reports.ignored_sales_corrections(_sales(spark, tables_dir))

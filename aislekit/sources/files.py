@@ -29,6 +29,22 @@ def fresh_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the output root and return it as read back, so
+    that several later steps don't each run its plan again."""
+    path = fresh_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def expose_to_sql(spark: SparkSession, name: str, path: str) -> None:
+    """Make the Parquet table at ``path`` readable as ``name`` in the session's
+    catalog.  With a persistent catalog the name outlives the session; exposing
+    it again points it to the newer path."""
+    location = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with headed CSV (quotes escaped by doubling)."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)

@@ -25,6 +25,7 @@ CASES = [
     (jq.feed_manifest_check, sql.FEED_MANIFEST_CHECK_SQL),
     (jq.landing_audit_job, sql.LANDING_AUDIT_JOB_SQL),
     (jq.raw_feed_ingest, sql.RAW_FEED_INGEST_SQL),
+    (wq.ignored_sales_corrections, sql.IGNORED_SALES_CORRECTIONS_SQL),
     (wq.store_daily_sales, sql.STORE_DAILY_SALES_SQL),
     (wq.kpi_net_margin_by_store, sql.KPI_NET_MARGIN_BY_STORE_SQL),
     (wq.kpi_aov_by_promotion, sql.KPI_AOV_BY_PROMOTION_SQL),

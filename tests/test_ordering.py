@@ -116,3 +116,15 @@ def test_bucket_search_paths_agree_with_plain_window(frame, count):
     w = Window.orderBy(F.col("grp").desc_nulls_last(), F.col("v").asc_nulls_first(), "id")
     plain = frame.select("id", F.row_number().over(w).alias("rn"))
     assert _as_dict(ours, "id", "rn") == _as_dict(plain, "id", "rn")
+
+
+def test_input_is_computed_once(spark, frame):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        computed.add(1)
+        return value
+
+    counted = frame.withColumn("id", F.udf(count, "long")(F.col("id").cast("long")))
+    assert cumulative(counted, [asc("v"), asc("id")]).count() == frame.count()
+    assert computed.value == frame.count()

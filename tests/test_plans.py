@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from aislekit.plans import shop
 from aislekit.plans import extract_queries as eq
 from aislekit.plans import shop_queries as sq
 from aislekit.plans import warehouse_queries as wq
@@ -67,3 +68,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,DELIVERED)]" in plan
     assert re.search(r"ReadSchema: struct<order_id:string,status:string>", plan)
+
+
+def test_order_and_customer_rules_read_each_table_once(spark, data_root):
+    """The issue log scans orders for its rules and for the known order ids, items and customers once."""
+    names = ("shop_customers", "shop_products", "shop_orders", "shop_order_items")
+    tables = [spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in names]
+    plan = shop.quality_issue_log(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 4

@@ -21,6 +21,7 @@ CASES = [
     (q.quality_summary, sql.QUALITY_SUMMARY_SQL),
     (q.shop_constraint_violations, sql.SHOP_CONSTRAINT_VIOLATIONS_SQL),
     (q.revenue_by_category, sql.REVENUE_BY_CATEGORY_SQL),
+    (q.order_amount_by_category, sql.ORDER_AMOUNT_BY_CATEGORY_SQL),
     (q.top_customers, sql.TOP_CUSTOMERS_SQL),
     (q.recent_monthly_orders, sql.RECENT_MONTHLY_ORDERS_SQL),
     (q.customers_without_delivery, sql.CUSTOMERS_WITHOUT_DELIVERY_SQL),
