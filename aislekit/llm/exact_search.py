@@ -27,6 +27,8 @@ PIVOTS = 16
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384
 #: Spark tasks that compare blocks; with more pairs of blocks, each task compares several.
 MOST_TASKS = 50_000
+#: Queries that are compared together, and candidates whose bounds are computed at a time, so that they stay in the processor's cache.
+QUERY_GROUP, TILE = 64, 512
 #: Candidates evaluated first; each further step takes twice as many.
 FIRST_CANDIDATES = 512
 
@@ -44,26 +46,51 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack([np.sqrt(np.square((vectors - p).astype(np.float64)).sum(axis=1)) for p in pivots], axis=1)
 
 
-def best_in_block(query: np.ndarray, own: int, query_distances: np.ndarray, ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, table: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``count`` best candidates; equal scores go to the smaller id."""
-    least = np.abs(table - query_distances).max(axis=1)
-    # A little more than the bound, for rounding.
-    bound = (float(np.square(query.astype(np.float64)).sum()) + norms - np.square(least)) / 2 * (1 + 1e-9) + 1e-3 + 1e-9 * norms
-    bound[ids == own] = -np.inf
-    found_ids, found = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    rest, step = np.arange(len(ids)), FIRST_CANDIDATES
-    while len(rest):
-        take = np.argpartition(-bound[rest], step - 1)[:step] if step < len(rest) else np.arange(len(rest))
-        chosen = rest[take]
-        chosen = chosen[ids[chosen] != own]
-        found_ids, found = np.concatenate([found_ids, ids[chosen]]), np.concatenate([found, (vectors[chosen] @ query).astype(np.int64)])
-        order = np.lexsort((found_ids, -found))[:count]
-        found_ids, found = found_ids[order], found[order]
-        rest = np.delete(rest, take)
-        if len(found) == count:
-            rest = rest[bound[rest] >= found[-1]]
-        step *= 2
-    return found_ids, found
+def best_in_block(queries: np.ndarray, own: np.ndarray, query_distances: np.ndarray, ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, table: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query id, candidate id and score of the ``count`` best candidates of each
+    query; equal scores go to the smaller id.  The queries share one order of
+    candidates, by the highest bound that any of them has."""
+    bound = np.empty((len(queries), len(ids)))
+    lengths = np.square(queries.astype(np.float64)).sum(axis=1)[:, None]
+    for k in range(0, len(ids), TILE):
+        tile = slice(k, k + TILE)
+        least = np.zeros((len(queries), len(norms[tile])))
+        gap = np.empty_like(least)
+        for from_query, from_candidate in zip(query_distances.T, table[tile].T):
+            np.subtract(from_query[:, None], from_candidate, out=gap)
+            np.maximum(least, np.abs(gap, out=gap), out=least)
+        both = lengths + norms[tile]
+        # A little more than the bound, for rounding.
+        bound[:, tile] = (both * (1 + 1e-9) - np.square(least, out=least)) / 2 + 1e-3
+    order = np.argsort(-bound.max(axis=0))
+    lowest = -np.inf if vectors.dtype.kind == "f" else np.iinfo(np.int64).min
+    row, found_ids, found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
+    reached = np.full(len(queries), lowest, dtype=vectors.dtype)
+    begins = [0]
+    while begins[-1] + FIRST_CANDIDATES * 2 ** (len(begins) - 1) < len(order):
+        begins.append(begins[-1] + FIRST_CANDIDATES * 2 ** (len(begins) - 1))
+    steps = [order[a:b] for a, b in zip(begins, [*begins[1:], len(order)])] if len(order) else []
+    # For each query, the highest bound of a step's candidates and of all later ones.
+    ahead = np.maximum.accumulate(np.array([bound[:, chosen].max(axis=1) for chosen in steps[::-1]]), axis=0)[::-1] if steps else []
+    for chosen, highest in zip(steps, ahead):
+        open_rows = np.flatnonzero(highest >= reached)
+        if not len(open_rows):
+            break
+        scores = queries[open_rows] @ vectors[chosen].T
+        others = ids[chosen] != own[open_rows, None]
+        scores[~others] = lowest
+        limit = reached[open_rows]
+        if not len(row) and len(chosen) > count:
+            limit = np.partition(scores, -count, axis=1)[:, -count]
+        near, at = np.nonzero((scores >= limit[:, None]) & others)
+        row, found_ids, found = np.concatenate([row, open_rows[near]]), np.concatenate([found_ids, ids[chosen[at]]]), np.concatenate([found, scores[near, at]])
+        best = np.lexsort((found_ids, -found, row))
+        row, found_ids, found = row[best], found_ids[best], found[best]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        last = place == count - 1
+        reached[row[last]] = found[last]
+        row, found_ids, found = row[place < count], found_ids[place < count], found[place < count]
+    return own[row], found_ids, found.astype(np.int64)
 
 
 def highest_products(vectors: DataFrame, queries: DataFrame, count: int = 20, id_column: str = "vec_id", vector_column: str = "vector") -> DataFrame:
@@ -111,13 +138,16 @@ def highest_products(vectors: DataFrame, queries: DataFrame, count: int = 20, id
                 asks = np.array(own.column("is_query").to_pylist(), dtype=bool)
                 ids, data = own.column("id").to_numpy(), matrix(own.column("v"), width)
                 near = np.frombuffer(b"".join(own.column("pivots").to_pylist()), dtype=np.float64).reshape(len(ids), -1)
-                candidates, norms = data[~asks], np.square(data[~asks].astype(np.float64)).sum(axis=1)
                 if float(np.abs(data).max(initial=0)) ** 2 * width < 2**53:
-                    data, candidates = data.astype(np.float64), candidates.astype(np.float64)  # exact, and much faster
-                found = [best_in_block(data[q], ids[q], near[q], ids[~asks], candidates, norms, near[~asks], count) for q in np.flatnonzero(asks)]
-                if found:
-                    asked = np.repeat(ids[asks], [len(f[0]) for f in found])
-                    yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found]))], names=["query_id", "id", "score"])
+                    data = data.astype(np.float64)  # exact, and much faster
+                candidates, rows, table_columns = data[~asks], np.flatnonzero(asks), np.asfortranarray(near[~asks])
+                norms = np.square(candidates.astype(np.float64)).sum(axis=1)
+                # Queries that are near the same pivot have similar bounds.
+                rows = rows[np.argsort(near[rows].argmin(axis=1), kind="stable")]
+                for k in range(0, len(rows), QUERY_GROUP):
+                    group = rows[k : k + QUERY_GROUP]
+                    found = best_in_block(data[group], ids[group], near[group], ids[~asks], candidates, norms, table_columns, count)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "id", "score"])
 
     found = tasks.repartition(min(query_blocks * candidate_blocks, MOST_TASKS), "task").sortWithinPartitions("task").mapInArrow(tidy(search), "query_id long, id long, score long").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
