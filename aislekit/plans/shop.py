@@ -77,8 +77,12 @@ def line_revenue_exact(items: DataFrame, orders: DataFrame, products: DataFrame)
     Returns, cancelled orders, guest orders and out-of-range discounts stay.
     ``orders`` and ``products`` are the raw shop tables; they are cleaned here.
     """
-    o = clean_orders(orders)
-    p = clean_products(products).select("product_id", "product_name", "category")
+    return line_revenue_of_clean(items, clean_orders(orders), clean_products(products))
+
+
+def line_revenue_of_clean(items: DataFrame, o: DataFrame, products: DataFrame) -> DataFrame:
+    """As :func:`line_revenue_exact`, from orders and products that are clean already."""
+    p = products.select("product_id", "product_name", "category")
     factor = (F.lit(Decimal(1)) - F.col("discount_percent").cast("decimal(9,4)") * F.lit(Decimal("0.01"))).cast(
         "decimal(10,6)"
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.plans import order_batch, shop, shop_catalog, shop_reports
+from aislekit.plans import order_batch, shop, shop_catalog, shop_quarantine, shop_reports
 from aislekit.sources.files import fresh_run_dir, stored_copy
 from aislekit.sources.tables import read_table
 
@@ -201,3 +201,8 @@ def order_analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     except job.LoadRefused as refused:
         print(f"order analytics load refused: {refused}")
         return spark.read.option("header", True).csv(f"{out}/issues")
+
+
+def shop_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load what is sound, set the rest aside; returns the records set aside with their reasons."""
+    return shop_quarantine.shop_quarantine_job(*_four(spark, tables_dir), fresh_run_dir(spark, "shop_quarantine_job"))

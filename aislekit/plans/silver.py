@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +80,7 @@ def customer_history_replay(spark: SparkSession, clean_customers: DataFrame, sna
     init = f"{snapshot_dir}/step_init"
     _once(spark, init, lambda tmp: customer_history_init(clean).write.parquet(f"{tmp}/current"))
     previous, closed_parts = init, []
-    labels = incremental_labels(clean)
-    for k, label in enumerate(labels):
-        applied = hashlib.sha256("|".join(labels[: k + 1]).encode()).hexdigest()[:12]
-        step = f"{snapshot_dir}/step_{label}_{applied}"
+    for label, step in _steps(incremental_labels(clean), snapshot_dir).items():
         current = _read_current(spark, previous)
 
         def build(tmp: str, current=current, label=label, closed_parts=list(closed_parts)) -> None:
@@ -101,6 +99,50 @@ def customer_history_replay(spark: SparkSession, clean_customers: DataFrame, sna
     return history
 
 
+def _steps(labels: list[str], snapshot_dir: str) -> dict[str, str]:
+    """The folder of each batch's step, by label in ascending order."""
+    applied = [hashlib.sha256("|".join(labels[: k + 1]).encode()).hexdigest()[:12] for k in range(len(labels))]
+    return {label: f"{snapshot_dir}/step_{label}_{key}" for label, key in zip(labels, applied)}
+
+
+def customer_history_changes(spark: SparkSession, feed: DataFrame, clean_customers: DataFrame, snapshot_dir: str) -> DataFrame:
+    """What each incremental batch did to the customer history: customers that
+    are new or changed, versions opened and closed, and incoming rows dropped,
+    each under the first rule that drops it.
+
+    Surrogate keys ascend from batch to batch, so the highest key after each
+    step tells which batch opened a version, and all batches are counted in one
+    pass over the finished history.  ``feed`` is the feed as delivered: its
+    batches without any usable row are listed too."""
+    history = customer_history_replay(spark, clean_customers, snapshot_dir)
+    clean = spark.read.parquet(f"{snapshot_dir}/clean_customers").withColumn("batch_label", F.col("batch_label").cast("string"))
+    steps = _steps(incremental_labels(clean), snapshot_dir)
+    # The version with the highest key is a current one after every step.
+    tops = [_read_current(spark, step).agg(F.coalesce(F.max(CUSTOMER_SK), F.lit(0)).alias("top")).select(F.lit(k).alias("step"), "top")
+            for k, step in enumerate([f"{snapshot_dir}/step_init", *steps.values()])]
+    highest = [r["top"] for r in reduce(DataFrame.unionByName, tops).orderBy("step").collect()]
+    keys = F.array(*[F.lit(int(x)).cast("long") for x in highest])
+    versions = history.select(c.CUSTOMER_KEY, "effective_start_date", F.size(F.filter(keys, lambda top: top < F.col(CUSTOMER_SK))).alias("step"))
+
+    labels = F.array(*[F.lit(x) for x in steps]) if steps else F.array().cast("array<string>")
+    first = versions.groupBy(c.CUSTOMER_KEY).agg(F.min("step").alias("first_step"))
+    opened = (versions.groupBy(c.CUSTOMER_KEY, "step").agg(F.count(F.lit(1)).alias("versions")).join(first, c.CUSTOMER_KEY).where("step > 0")
+              .groupBy("step").agg(F.count_if(F.col("step") == F.col("first_step")).alias("new_customers"), F.count_if(F.col("step") > F.col("first_step")).alias("changed_customers"),
+                                   F.sum("versions").alias("new_versions")))
+    start = F.coalesce("effective_start_date", F.col("batch_label").cast("date"))
+    incoming = (clean.where("load_type = 'incremental'").groupBy(c.CUSTOMER_KEY, "batch_label", start.alias("start")).agg(F.count(F.lit(1)).alias("rows"))
+                .withColumn("step", F.array_position(labels, F.col("batch_label")).cast("int")))
+    stored = versions.select(c.CUSTOMER_KEY, F.col("step").alias("stored_step"), "effective_start_date")
+    before = F.max(F.when(F.col("stored_step") < F.col("step"), F.col("effective_start_date")))
+    dropped = (incoming.join(stored, c.CUSTOMER_KEY, "left").groupBy(c.CUSTOMER_KEY, "step", "start").agg(F.first("rows").alias("rows"), before.alias("current_start"))
+               .groupBy("step").agg(F.sum("rows").alias("incoming_rows"), F.sum(F.col("rows") - 1).alias("superseded_rows"), F.count_if(F.col("start") <= F.col("current_start")).alias("backdated_rows")))
+    announced = feed.where("load_type = 'incremental'").select("batch_label").distinct().withColumn("step", F.array_position(labels, F.col("batch_label")).cast("int"))
+    counts = ["incoming_rows", "new_customers", "changed_customers", "new_versions", "superseded_rows", "backdated_rows"]
+    every = announced.join(dropped, "step", "left").join(opened, "step", "left").fillna(0, counts)
+    return every.select("batch_label", *counts[:4], (F.col("new_versions") - F.col("new_customers")).alias("closed_versions"), *counts[4:],
+                        (F.col("incoming_rows") - F.col("new_versions") - F.col("superseded_rows") - F.col("backdated_rows")).alias("unchanged_rows"))
+
+
 def _read_part(spark: SparkSession, path: str) -> DataFrame:
     """One ``is_current=...`` folder of a step, with ``is_current`` as a boolean
     (partition values are read back as text)."""

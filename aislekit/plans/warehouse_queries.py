@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislekit import code_key
 from aislekit.plans import feed_reports, feeds, silver, star
+from aislekit.plans.contracts import FEED_TABLES
 from aislekit.sources.files import expose_to_sql, fresh_run_dir, output_root
 from aislekit.sources.storage import content_key, exists, publish
 from aislekit.sources.tables import read_table, table_path
@@ -199,3 +200,14 @@ def sales_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ignored_sales_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_reports.ignored_sales_corrections(_sales(spark, tables_dir))
+
+
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_reports.feed_quality({entity: read_table(spark, tables_dir, table) for entity, table in FEED_TABLES.items()})
+
+
+def customer_history_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each incremental batch did to the customer history."""
+    return silver.customer_history_changes(
+        spark, read_table(spark, tables_dir, "customer_feed"), _customers(spark, tables_dir), history_dir(spark, tables_dir)
+    )
