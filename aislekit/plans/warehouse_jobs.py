@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from aislekit.plans import contracts as c
 from aislekit.plans import feeds as feed_cleaning
 from aislekit.plans import silver, star
+from aislekit.sources import csv_files
 from aislekit.sources import feeds as delivered
 from aislekit.sources.files import expose_to_sql
 from aislekit.sources.storage import exists
@@ -60,6 +61,19 @@ def read_raw(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return out
 
 
+def csv_ingest_job(spark: SparkSession, delivery: str, root: str) -> dict[str, DataFrame]:
+    """Write the raw text layer from the CSV files below ``delivery``, by entity
+    and load type, whatever the order of their columns.  Returns the raw table
+    of each entity; one without files of a load type is an error."""
+    out = {}
+    for entity in c.ENTITIES:
+        for load_type in c.LOAD_TYPES:
+            rows = csv_files.ingest_files(spark, delivery, entity, c.SOURCE_COLUMNS[entity], load_type)
+            delivered.write_text_csv(rows, f"{root}/raw/{entity}/{load_type}")
+        out[entity] = read_raw(spark, root, entity)
+    return out
+
+
 def landing_audit_job(manifest: DataFrame, feeds: dict[str, DataFrame], root: str) -> DataFrame:
     """Reconcile delivered files with the manifest, write the audit table,
     write rows of passing files to landing, then fail if any file failed."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -74,11 +74,12 @@ def list_files(spark: SparkSession, root: str, suffix: str = ".csv") -> list[str
 def ingest_files(spark: SparkSession, root: str, entity: str, columns: Sequence[str], load_type: str | None = None) -> DataFrame:
     """Contract columns of every CSV below ``root`` whose path below the root
     names the entity (and the load type, if given) and is not an audit file,
-    with its ``source_file``.  No matching file is an error."""
-    base = root.rstrip("/")
+    with ``source_file``, the path below the root.  Empty text is NULL.  No
+    matching file is an error."""
+    base = _qualified(spark, root)
     chosen = []
     for path in list_files(spark, root):
-        below = path.split(base.split(":", 1)[-1], 1)[-1].lower()
+        below = path.removeprefix(base).lower()
         if entity in below and "audit" not in below and (load_type is None or load_type in below):
             chosen.append(path)
     if not chosen:
@@ -86,26 +87,31 @@ def ingest_files(spark: SparkSession, root: str, entity: str, columns: Sequence[
     # Spark binds the columns of every file in one read by the first file's
     # header positions, so files are grouped by header layout and each group
     # is read on its own, then matched by name.
-    layouts: dict[str, list[str]] = {}
-    for path in chosen:
-        layouts.setdefault(_header(spark, path), []).append(path)
     out = None
-    for paths in layouts.values():
-        part = csv_scan_contract(spark, paths, columns).withColumn("source_file", F.col("_metadata.file_path"))
+    for paths in _layouts(spark, chosen):
+        part = csv_scan_contract(spark, paths, columns).select(
+            *[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns], F.substring(_plain_path(), len(base) + 1, 1 << 30).alias("source_file"))
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def _header(spark: SparkSession, path: str) -> str:
-    """The first line of a file (its header), read from file storage."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return str(reader.readLine() or "")
-    finally:
-        stream.close()
+def _plain_path() -> Column:
+    """The path of a row's file as file listings write it."""
+    return F.regexp_replace("_metadata.file_path", "^([a-z0-9]+:)///", "$1/")
+
+
+def _qualified(spark: SparkSession, root: str) -> str:
+    """``root`` with its file system and a final slash, as listed paths begin."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(files.makeQualified(path).toString()).rstrip("/") + "/"
+
+
+def _layouts(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The files grouped by their first line, which the executors read."""
+    lines = spark.read.text(paths).select("value", _plain_path().alias("path"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"))
+    headers = lines.where("start = 0").groupBy("path").agg(F.min_by("value", "line").alias("header"))
+    return [sorted(r["paths"]) for r in headers.groupBy("header").agg(F.collect_list("path").alias("paths")).orderBy("header").collect()]
 
 
 def file_metadata(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,7 @@ def test_contract_columns_bind_by_name(spark, root):
     df = csv_files.ingest_files(spark, f"{root}/landing", "sales", ["transaction_id", "total_sales", "promotion_id"])
     rows = sorted((r["transaction_id"], r["total_sales"], r["promotion_id"], r["source_file"].split("/")[-1]) for r in df.collect())
     assert rows == [("1", "2.50", None, "a.csv"), ("2", None, None, "a.csv"), ("3", "3.00", None, "b.csv")]
+    assert {r["source_file"] for r in df.collect()} == {"sales/historical/a.csv", "sales/incremental/2024-01-05/b.csv"}
 
 
 def test_load_type_and_missing_entity(spark, root):
