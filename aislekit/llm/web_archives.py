@@ -31,9 +31,10 @@ from aislekit.llm.workers import tidy
 from aislekit.sources.files import fresh_run_dir
 
 SIGNATURE = b"\x1f\x8b\x08"
-#: Bytes of a file that one range covers, and bytes read at a time.
+#: Bytes of a file that one range covers, bytes read at a time, and bytes decoded at a time.
 RANGE_BYTES = 16 << 20
 BLOCK_BYTES = 1 << 20
+DECODED_BYTES = 1 << 14
 #: Tasks that read archives; with more ranges, each task reads several.
 MOST_TASKS = 50_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -110,25 +111,25 @@ class Members:
 
     def __init__(self, file: BinaryIO, begin: int, end: int) -> None:
         self.file, self.end = file, end
-        self.at, self.held = begin, b""
+        self.at, self.held, self.first = begin, b"", 0  # the byte at ``at`` is ``held[first]``
         file.seek(begin)
 
     def _more(self) -> bool:
         block = self.file.read(BLOCK_BYTES)
-        self.held += block
+        self.held, self.first = self.held[self.first :] + block, 0
         return bool(block)
 
     def _skip(self, count: int) -> None:
-        self.at, self.held = self.at + count, self.held[count:]
+        self.at, self.first = self.at + count, self.first + count
 
     def _find(self) -> bool:
         """Go to the next signature that begins inside the range."""
         while self.at < self.end:
-            found = self.held.find(SIGNATURE)
+            found = self.held.find(SIGNATURE, self.first)
             if found >= 0:
-                self._skip(found)
+                self._skip(found - self.first)
                 return self.at < self.end
-            self._skip(max(0, len(self.held) - len(SIGNATURE) + 1))
+            self._skip(max(0, len(self.held) - self.first - len(SIGNATURE) + 1))
             if not self._more():
                 return False
         return False
@@ -137,9 +138,9 @@ class Members:
         """The record that begins here and its compressed length, or None if there is none."""
         member, parts, used, first = zlib.decompressobj(31), [], 0, b""
         while not member.eof:
-            if used == len(self.held) and not self._more():
+            if self.first + used == len(self.held) and not self._more():
                 return None
-            block = self.held[used : used + BLOCK_BYTES]
+            block = self.held[self.first + used : self.first + used + DECODED_BYTES]
             try:
                 parts.append(member.decompress(block))
             except zlib.error:
