@@ -1,15 +1,15 @@
 """Personal data, and the terms that give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers.  Other words can
-reveal the same person: a name that nearly always stands beside one address
-tells as much as the address.  How much a term discloses is estimated from the
-corpus: of the information in meeting an entity at all, -log p(entity), the
-term discloses the share that is gone once the term is known,
-1 - log p(entity | term) / log p(entity).  Terms beyond a threshold are found
-wherever they stand beside their entity, and are replaced like it.
-
-A pair of term and entity counts only if it occurs in several different
-contexts, so copies of one text prove nothing.
+reveal the same person: a name that occurs in hardly any text without one
+address tells as much as the address.  How much a term discloses is estimated
+from the corpus: of the information in meeting an entity at all, -log p(entity),
+the term discloses the share that is gone once the term is known,
+1 - log p(entity | term) / log p(entity).  Both are counted over whole texts, and
+terms beyond a threshold are found in all texts, with or without their entity.
+
+A pair of term and entity counts only if it occurs in several different texts;
+near copies of one text are one, so they prove nothing.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislekit.llm.near_duplicates import near_duplicates
 from aislekit.llm.stored import stored
-from aislekit.llm.text_arrays import Texts, mix, powers, spans
+from aislekit.llm.text_arrays import Texts, spans
 from aislekit.llm.workers import tidy
 
 KINDS = ("email", "ip", "card", "phone")
@@ -35,9 +36,11 @@ PATTERNS = {
 }
 #: A character without which a pattern can't match.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: Words on each side of an entity that count as its context, and contexts that a pair needs.
-NEARBY, LEAST_CONTEXTS = 5, 3
+#: Different texts in which a pair of term and entity must occur.
+LEAST_CONTEXTS = 3
 DISCLOSED = 0.9
+#: Bits of the filter for values that are looked for in all texts.
+MARKS = 1 << 26
 
 _DIGIT = re.compile("[0-9]")
 _WORD = np.array([chr(b).isalpha() for b in range(128)] + [True] * 128)
@@ -76,65 +79,130 @@ def terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return starts, ends, low.hashes(starts, ends), ranges
 
 
-def _contexts(texts: Texts, found: dict[int, list[tuple[str, int, int]]]) -> dict[int, list[dict]]:
-    """For each text with entities, the terms beside them."""
-    starts, ends, hashes, ranges = terms(texts)
+def _entity_bytes(texts: Texts, found: list[list[tuple[str, int, int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end in bytes of each entity."""
+    rows = np.repeat(np.arange(len(found)), [len(own) for own in found])
+    if not len(rows):
+        return rows, rows, rows
     at = np.append(np.flatnonzero((texts.data & 0xC0) != 0x80), len(texts.data))
-    first = np.searchsorted(at, texts.bounds)
-    beside: dict[int, list[dict]] = {}
-    for row, own in found.items():
-        edges = [(int(at[first[row] + a]), int(at[first[row] + b])) for _, a, b in own]
-        beside[row] = []
-        for begin, end in edges:
-            left = int(np.searchsorted(ends[ranges[row] : ranges[row + 1]], begin, side="right")) + ranges[row]
-            right = int(np.searchsorted(starts[ranges[row] : ranges[row + 1]], end)) + ranges[row]
-            near = [k for k in [*range(max(left - NEARBY, ranges[row]), left), *range(right, min(right + NEARBY, ranges[row + 1]))]
-                    if not any(a < ends[k] and starts[k] < b for a, b in edges)]
-            entity = Texts(texts.data[begin:end], np.array([0, end - begin])).lowered()
-            number = int(entity.hashes(np.array([0]), np.array([end - begin])).view(np.int64)[0])
-            context = int(mix(np.array([(hashes[near] * powers(len(near) + 1)[1:]).sum()], dtype=np.uint64)).view(np.int64)[0]) if near else 0
-            beside[row] += [{"entity": number, "context": context, "term": int(hashes[k].view(np.int64)), "start": int(np.searchsorted(at, starts[k]) - first[row]),
-                             "end": int(np.searchsorted(at, ends[k]) - first[row])} for k in near]
-    return beside
+    places = np.array([place for own in found for _, *place in own]) + np.searchsorted(at, texts.bounds)[rows][:, None]
+    return rows, at[places[:, 0]], at[places[:, 1]]
+
+
+def free_terms(texts: Texts, found: list[list[tuple[str, int, int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start, end and hash of each term that isn't part of an entity."""
+    starts, ends, hashes, ranges = terms(texts)
+    rows = np.repeat(np.arange(len(texts)), np.diff(ranges))
+    _, begins, stops = _entity_bytes(texts, found)
+    if len(begins):
+        depth = np.zeros(len(texts.data) + 1, dtype=np.int64)
+        np.add.at(depth, begins, 1)
+        np.add.at(depth, stops, -1)
+        covered = np.concatenate([[0], np.cumsum(np.cumsum(depth) > 0)])
+        free = covered[ends] == covered[starts]
+        return rows[free], starts[free], ends[free], hashes[free]
+    return rows, starts, ends, hashes
+
+
+def _parts(text: pa.Array) -> Iterator[tuple[Texts, list[list[tuple[str, int, int]]]]]:
+    """The texts of a batch in groups, with the entities of each."""
+    for part in spans(text):
+        yield part, [entities(v.as_py() or "") for v in text.slice(part.first_row, len(part))]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    near = pa.list_(pa.struct([(c, pa.int64()) for c in ("entity", "context", "term", "start", "end")]))
     for batch in batches:
-        found, beside = [], []
-        text = batch.column("text")
-        for part in spans(text):
-            own = [entities(v.as_py() or "") for v in text.slice(part.first_row, len(part))]
-            some = {k: e for k, e in enumerate(own) if e}
-            nearby = _contexts(part, some) if some else {}
+        found, known = [], []
+        for part, own in _parts(batch.column("text")):
             found += [[{"kind": k, "start": a, "end": b} for k, a, b in e] for e in own]
-            beside += [nearby.get(k, []) for k in range(len(part))]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), pa.array(found, span), pa.array(beside, near)], names=["id", "row", "spans", "beside"])
+            rows, begins, stops = _entity_bytes(part, own)
+            hashes = part.lowered().hashes(begins, stops).view(np.int64)
+            known += [np.unique(h) for h in np.split(hashes, np.searchsorted(rows, np.arange(1, len(part))))]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), pa.array(found, span), pa.array(known, pa.list_(pa.int64()))], names=["id", "row", "spans", "entities"])
+
+
+def _distinct_terms(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of the distinct terms of each text of a batch."""
+    rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for part, own in _parts(text):
+        row, _, _, hashes = free_terms(part, own)
+        each = [np.unique(h) for h in np.split(hashes, np.searchsorted(row, np.arange(1, len(part))))]
+        rows.append(np.repeat(np.arange(len(part)) + part.first_row, [len(h) for h in each]))
+        found += each
+    return np.concatenate(rows), np.concatenate(found).view(np.int64)
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of a batch each term occurs."""
     for batch in batches:
-        found = []
-        for texts in spans(batch.column("text")):
-            _, _, hashes, ranges = terms(texts)
-            found += [np.unique(hashes[a:b]) for a, b in zip(ranges, ranges[1:])]
-        term, count = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(count.astype(np.int64))], names=["term", "texts"])
+        term, count = np.unique(_distinct_terms(batch.column("text"))[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(count.astype(np.int64))], names=["term", "term_texts"])
+
+
+def _terms_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, found = _distinct_terms(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(rows)), pa.array(found)], names=["row", "term"])
+
+
+def marks(values: DataFrame, column: str) -> np.ndarray:
+    """A filter of fixed size that passes all values of a column of hashes, and few others."""
+    slot = F.col(column).bitwiseAND(F.lit(MARKS - 1)) + 1
+    parts = values.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    filled = np.zeros((MARKS >> 15, 1 << 12), dtype=np.uint8)
+    for part, bits in parts.collect():
+        filled[part - 1] = np.frombuffer(bits, dtype=np.uint8)
+    return filled.ravel()
+
+
+def marked(filled: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = hashes.view(np.int64) & (MARKS - 1)
+    return (filled[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 != 0
 
 
 def disclosing_terms(scanned: DataFrame, texts: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     """Pairs of entity and term of which the term discloses the share ``disclosed`` or more."""
-    beside = scanned.select("row", F.explode("beside").alias("b")).select("row", "b.entity", "b.term", "b.context").distinct()
-    pairs = (beside.groupBy("entity", "term", "context").agg(F.count("*").alias("texts")).groupBy("entity", "term")
-             .agg(F.count("*").alias("contexts"), F.sum("texts").alias("together")).where(F.col("contexts") >= LEAST_CONTEXTS))
-    known = beside.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    counts = texts.select("text").mapInArrow(tidy(_term_counts), "term long, texts long").join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("texts").alias("term_texts"))
-    total = scanned.agg(F.count("*")).first()[0]
-    prior = F.log(F.col("entity_texts") / F.lit(float(max(total, 1))))
-    share = 1 - F.log(F.least(F.col("together") / F.col("term_texts"), F.lit(1.0))) / prior
-    return pairs.join(known, "entity").join(counts, "term").where(prior < 0).where(share >= disclosed).select("entity", "term")
+    total = float(max(scanned.count(), 1))
+    met = scanned.select("row", F.explode("entities").alias("entity"))
+    known = met.groupBy("entity").agg(F.count("*").alias("entity_texts")).where((F.col("entity_texts") >= LEAST_CONTEXTS) & (F.col("entity_texts") < total))
+    # The share is large enough if the term occurs in at most ``reach`` times the texts that it has in common with the entity.
+    recurring = stored(met.distinct().join(known, "entity").withColumn("reach", F.pow(total / F.col("entity_texts"), F.lit(1 - disclosed))), "recurring")
+    filled = marks(recurring, "row")
+
+    def with_entity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(filled, batch.column("row").to_numpy())))
+
+    likely = texts.select("row", "text").mapInArrow(tidy(with_entity), "row long, text string")
+    own = stored(likely.join(recurring.select("row").distinct(), "row", "left_semi"), "entity-texts")
+    contexts = near_duplicates(own, id_column="row").select("row", F.col("component_id").alias("context")).distinct()
+    counts = texts.select("text").mapInArrow(tidy(_term_counts), "term long, term_texts long").groupBy("term").agg(F.sum("term_texts").alias("term_texts"))
+    beside = (own.mapInArrow(tidy(_terms_of_rows), "row long, term long").join(counts.where(F.col("term_texts") >= LEAST_CONTEXTS), "term")
+              .join(recurring.join(contexts, "row"), "row").where(F.col("term_texts") <= F.col("reach") * F.col("entity_texts")))
+    return (beside.groupBy("entity", "term", "context").agg(F.count("*").alias("texts"), F.max("term_texts").alias("term_texts"), F.max("reach").alias("reach"))
+            .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("texts").alias("together"), F.max("term_texts").alias("term_texts"), F.max("reach").alias("reach"))
+            .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("term_texts") <= F.col("reach") * F.col("together"))).select("entity", "term"))
+
+
+def occurrences(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Row, start and end of each place where one of the wanted terms stands."""
+    filled = marks(wanted, "term")
+    if not filled.any():
+        texts = texts.limit(0)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, own in _parts(batch.column("text")):
+                rows, starts, ends, hashes = free_terms(part, own)
+                some = marked(filled, hashes)
+                rows, starts, ends, hashes = rows[some], starts[some], ends[some], hashes[some]
+                letters = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])
+                before = letters[part.bounds[rows]]
+                yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(rows + part.first_row)), pa.array(hashes.view(np.int64)), pa.array(letters[starts] - before),
+                                                  pa.array(letters[ends] - before)], names=["row", "term", "start", "end"])
+
+    return texts.select("row", "text").mapInArrow(tidy(find), "row long, term long, start long, end long").join(wanted, "term", "left_semi").drop("term")
 
 
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -142,15 +210,12 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Returns the id, ``row`` (a hash of id and text) and ``spans`` (kind, start
     and end in code points): e-mail and IP addresses, card and phone numbers by
-    kind and place, then terms that disclose one of them.  Null and empty texts
+    kind and place, then terms that disclose an entity of any text.  Null and empty texts
     have none; equal rows have equal results; other columns are ignored."""
     picked = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).withColumn("row", F.xxhash64("id", "text"))
-    near = "array<struct<entity:long,context:long,term:long,start:long,end:long>>"
-    scanned = stored(picked.mapInArrow(tidy(_scan), f"id {picked.schema['id'].dataType.simpleString()}, row long, spans array<{_SPAN}>, beside {near}"), "entities")
-    pairs = disclosing_terms(scanned, picked)
-    beside = scanned.where("size(beside) > 0").select("row", F.explode("beside").alias("b")).select("row", "b.*")
-    added = (beside.join(pairs, ["entity", "term"], "left_semi").groupBy("row")
-             .agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("added")))
+    scanned = stored(picked.mapInArrow(tidy(_scan), f"id {picked.schema['id'].dataType.simpleString()}, row long, spans array<{_SPAN}>, entities array<long>"), "entities")
+    wanted = stored(disclosing_terms(scanned, picked).select("term").distinct(), "disclosing-terms")
+    added = occurrences(picked, wanted).groupBy("row").agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("added"))
     return scanned.join(added, "row", "left").select(F.col("id").alias(id_column), "row", F.concat("spans", F.coalesce("added", F.array().cast(f"array<{_SPAN}>"))).alias("spans"))
 
 

@@ -163,6 +163,19 @@ def test_personal_data_and_disclosing_terms(spark):
     assert personal_data(docs.limit(0)).count() == 0
 
 
+def test_disclosing_terms_are_found_far_from_their_entity_and_without_it(spark):
+    # Made-up name and address.
+    draw = random.Random(12)
+    rows = [(k, f"Quentin {prose(draw, 30)} q.m@x.example {prose(draw, 9)}") for k in range(6)] + [(50, f"{prose(draw, 20)} é quentin, {prose(draw, 20)}")]
+    template = prose(draw, 200)
+    rows += [(60 + k, f"{template} Onlyhere copy@x.example {k}") for k in range(6)] + [(100 + k, prose(draw, 40)) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: {rows_text[s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term"} for r in personal_data(docs).collect() for rows_text in [dict(rows)[r["doc_id"]]]}
+    assert all("Quentin" in found[k] for k in range(6)) and "quentin" in found[50]
+    assert not any("Onlyhere" in found[60 + k] for k in range(6))
+    assert "quentin" not in {r["doc_id"]: r["text"] for r in without_personal_data(docs).collect()}[50]
+
+
 def test_archives_give_all_pages_back_from_ranges_of_any_size(spark):
     draw = random.Random(9)
     rows = [(k, f"http://example.org/{k} x", draw.choice(["same", "", None, f"<p>{prose(draw, 200)}"])) for k in range(200)]
