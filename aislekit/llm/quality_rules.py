@@ -3,9 +3,13 @@
 Texts are measured (words, symbols, repeated lines and passages).  For each
 language and source, the minimum-covariance-determinant estimate describes its
 regular texts: from a start at the medians, mean and covariance are taken over
-the closest three quarters of the texts, distances are measured anew, and so
-on.  Junk cannot pull such an estimate towards itself.  Texts whose Mahalanobis
-distance is too large are rejected.
+the closest half of the texts, distances are measured anew, and so on.  Junk that
+is in the minority cannot pull such an estimate towards itself.  Texts whose
+Mahalanobis distance is too large are rejected.
+
+Each language has such an estimate too.  It judges the texts of sources that
+are too small for one of their own, and of sources whose regular text is itself
+unusual for the language, as junk is there in the majority.
 
 The steps are aggregations over one small table of measurements, so a source
 may hold any share of all texts.  The estimate of a source is drawn towards
@@ -30,8 +34,14 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 FEATURES = 5
 #: Share of the texts on which each estimate rests, and the number of steps.
-CORE_SHARE, STEPS = 0.75, 3
+CORE_SHARE, STEPS = 0.5, 3
+#: Weight of the language in a source's estimate, and texts that a source needs to be judged by its own.
 PRIOR_TEXTS = 50
+#: Squared distance from its language beyond which a source's center isn't trusted.
+MOST_CENTER_DISTANCE = 50.0
+#: First quartile of the chi-squared distribution with five degrees of freedom.
+REGULAR_QUARTILE = 2.67
+GROUPS = ["lang", "source", "whole"]
 #: Least standard deviation of each feature; many sources have no symbols or repeats at all.
 LEAST_SPREAD = (0.3, 0.3, 0.15, 0.15, 0.15)
 
@@ -105,53 +115,62 @@ def _estimates(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             spread = square - np.outer(center, center) + np.diag(np.square(LEAST_SPREAD))
             centers.append(center)
             inverses.append(np.linalg.inv(spread).ravel())
-        yield pd.DataFrame({"lang": table["lang"], "source": table["source"], "center": centers, "inverse": inverses})
+        yield pd.DataFrame({"lang": table["lang"], "source": table["source"], "whole": table["whole"], "center": centers, "inverse": inverses})
 
 
 def robust_estimates(texts: DataFrame) -> DataFrame:
-    """``center``, ``inverse`` and ``typical`` (the median squared distance) for
-    each lang and source of a table with features ``x``."""
-    groups = ["lang", "source"]
+    """``center``, ``inverse`` and ``scale`` (by which squared distances exceed those of
+    regular data) for each lang and source of a table with features ``x``, and, where
+    ``whole`` is true and the source null, for each lang."""
+    texts = texts.select("lang", "source", F.lit(False).alias("whole"), "x").union(texts.select("lang", F.lit(None).cast("string"), F.lit(True), "x"))
     medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(FEATURES)))
     flat = np.diag(1 / np.square(LEAST_SPREAD)).ravel().tolist()
-    now = texts.groupBy(groups).agg(medians.alias("center")).withColumn("inverse", F.array(*map(F.lit, flat)))
+    now = texts.groupBy(GROUPS).agg(medians.alias("center")).withColumn("inverse", F.array(*map(F.lit, flat)))
     for _ in range(STEPS):
-        measured = stored(_with_estimates(texts, now).select(*groups, "x", distance("center", "inverse").alias("d")), "distances")
-        limits = measured.groupBy(groups).agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
+        measured = stored(_with_estimates(texts, now).select(*GROUPS, "x", distance("center", "inverse").alias("d")), "distances")
+        limits = measured.groupBy(GROUPS).agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
         core = _with_estimates(measured, limits).where("d <= limit")
         sums = [F.sum(F.col("x")[i]) for i in range(FEATURES)]
         squares = [F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(FEATURES) for j in range(FEATURES)]
-        own = stored(core.groupBy(groups).agg(F.count("*").alias("n"), F.array(*sums).alias("sums"), F.array(*squares).alias("squares")), "sums")
-        wide = own.groupBy("lang").agg(F.sum("n").alias("lang_n"), F.array(*(F.sum(F.col("sums")[i]) for i in range(FEATURES))).alias("lang_sums"),
-                                       F.array(*(F.sum(F.col("squares")[i]) for i in range(FEATURES**2))).alias("lang_squares"))
+        own = stored(core.groupBy(GROUPS).agg(F.count("*").alias("n"), F.array(*sums).alias("sums"), F.array(*squares).alias("squares")), "sums")
+        wide = own.where("whole").select("lang", F.col("n").alias("lang_n"), F.col("sums").alias("lang_sums"), F.col("squares").alias("lang_squares"))
         joined = own.alias("o").join(wide.alias("w"), F.expr("o.lang <=> w.lang")).select("o.*", "lang_n", "lang_sums", "lang_squares")
-        now = stored(joined.mapInPandas(_estimates, "lang string, source string, center array<double>, inverse array<double>"), "estimates")
-    measured = _with_estimates(texts, now).select(*groups, distance("center", "inverse").alias("d"))
-    return _with_estimates(now, measured.groupBy(groups).agg(F.percentile_approx("d", 0.5, 1000).alias("typical")))
+        now = stored(joined.mapInPandas(_estimates, "lang string, source string, whole boolean, center array<double>, inverse array<double>"), "estimates")
+    measured = _with_estimates(texts, now).select(*GROUPS, distance("center", "inverse").alias("d"))
+    scales = measured.groupBy(GROUPS).agg(F.count("*").alias("texts"), F.greatest(F.percentile_approx("d", 0.25, 1000) / REGULAR_QUARTILE, F.lit(0.2)).alias("scale"))
+    return _with_estimates(now, scales)
+
+
+def judges(estimates: DataFrame) -> DataFrame:
+    """The estimate by which each lang and source is judged: its own, or that of its language."""
+    language = estimates.where("whole").select("lang", *(F.col(c).alias(f"lang_{c}") for c in ("center", "inverse", "scale")))
+    both = estimates.where("not whole").withColumn("x", F.col("center")).alias("o").join(language.alias("w"), F.expr("o.lang <=> w.lang")).select("o.*", "lang_center", "lang_inverse", "lang_scale")
+    trusted = (F.col("texts") >= PRIOR_TEXTS) & (distance("lang_center", "lang_inverse") / F.col("lang_scale") <= MOST_CENTER_DISTANCE)
+    return both.select("lang", "source", *(F.when(trusted, F.col(c)).otherwise(F.col(f"lang_{c}")).alias(c) for c in ("center", "inverse", "scale")))
 
 
 def _with_estimates(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Join by lang and source, where null equals null."""
-    return rows.alias("r").join(estimates.alias("e"), F.expr("r.lang <=> e.lang and r.source <=> e.source")).select("r.*", *(f"e.{c}" for c in estimates.columns if c not in ("lang", "source")))
+    """Join by group, where null equals null."""
+    same = " and ".join(f"r.{c} <=> e.{c}" for c in GROUPS)
+    return rows.alias("r").join(estimates.alias("e"), F.expr(same)).select("r.*", *(f"e.{c}" for c in estimates.columns if c not in GROUPS))
 
 
-def quality_verdicts(docs: DataFrame, most_distance: float = 500.0, least_words: int = 50, most_repeated_percent: int = 50, id_column: str = "doc_id",
+def quality_verdicts(docs: DataFrame, most_distance: float = 700.0, least_words: int = 50, most_repeated_percent: int = 50, id_column: str = "doc_id",
                      text_column: str = "text", lang_column: str = "lang", source_column: str = "source") -> DataFrame:
     """Measurements and verdict for each text.
 
     ``base_failed`` marks texts with fewer than ``least_words`` words or too
     large a share of repeated ones; ``kept`` is false for them and for outliers,
-    whose squared distance exceeds ``most_distance`` (in units in which the
-    median text of its source has the median of regular data).  Null, empty and
+    whose squared distance exceeds ``most_distance`` (in units in which the first
+    quartile of the texts has that of regular data).  Null, empty and
     blank texts fail.  Null languages and sources are groups of their own.
     Repeated rows are judged each; other columns are ignored."""
     picked = docs.select(docs[id_column].alias("id"), docs[lang_column].cast("string").alias("lang"), docs[source_column].cast("string").alias("source"), docs[text_column].alias("text"))
     schema = f"id {picked.schema['id'].dataType.simpleString()}, lang string, source string, " + ", ".join(f"{m} long" for m in MEASURES)
     measured = stored(picked.mapInArrow(tidy(_measured), schema).withColumn("x", F.array(*features())), "measures")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
-    estimates = stored(robust_estimates(measured.where(~failed).select("lang", "source", "x")), "estimates")
+    estimates = stored(judges(stored(robust_estimates(measured.where(~failed).select("lang", "source", "x")), "estimates")), "judges")
     joined = measured.alias("r").join(estimates.alias("e"), F.expr("r.lang <=> e.lang and r.source <=> e.source"), "left")
-    regular_median = 4.35  # median of the chi-squared distribution with five degrees of freedom
-    d = distance("center", "inverse") / F.greatest(F.col("typical") / regular_median, F.lit(0.2))
+    d = distance("center", "inverse") / F.col("scale")
     return joined.select(F.col("r.id").alias(id_column), *MEASURES, failed.alias("base_failed"), d.alias("outlier_distance")).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("outlier_distance") <= most_distance, F.lit(True)))

@@ -101,6 +101,21 @@ def test_quality_rejects_outliers_and_keeps_prose(spark):
     assert quality_verdicts(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_quality_judges_small_and_junk_heavy_sources(spark):
+    # Made-up junk in several shares of a source.
+    draw = random.Random(5)
+    rows, junk = [], set()
+    for source, texts, bad in (("clean", 500, 0), ("third", 100, 33), ("half", 100, 50), ("most", 100, 80), ("small", 3, 2)):
+        for k in range(texts):
+            words = prose(draw, draw.randint(80, 300))
+            if k < bad:
+                words = " ".join(w + "###" for w in words.split())
+                junk.add(len(rows))
+            rows.append((len(rows), words, "en", source))
+    found = {r["doc_id"]: r["kept"] for r in quality_verdicts(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {k for k, kept in found.items() if not kept} == junk
+
+
 def test_toxicity_finds_held_out_documents_and_their_sentences(spark):
     draw = random.Random(4)
     rows, labels = [], []
