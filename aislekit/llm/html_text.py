@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from aislekit.llm.workers import tidy
 
 #: Elements whose content is never shown, and elements without content.
-UNSEEN = frozenset("head script style template noscript iframe object svg math canvas audio video datalist select textarea title".split())
+UNSEEN = frozenset("head script style template noscript iframe object canvas audio video datalist title".split())
+#: Elements that a page's head may hold; any other tag, or text, ends it.
+HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
+#: Parts of drawings and formulas that are never shown, parts that hold HTML again, and HTML tags that end an open drawing or formula.
+UNDRAWN = frozenset("title desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
+EMBEDS_HTML = frozenset("foreignobject mi mo mn ms mtext".split())
+ENDS_DRAWING = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small "
+                         "span strong strike sub sup table tt u ul var".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that begin a new line, and those with an empty line around them.
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -29,7 +36,8 @@ SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".sp
 #: Open elements that a start tag ends, and the elements beyond which it doesn't look.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "tbody": ({"tbody", "thead", "tfoot", "tr"}, {"table"}), "thead": ({"tbody", "thead", "tfoot", "tr"}, {"table"}),
-        "tfoot": ({"tbody", "thead", "tfoot", "tr"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
+        "tfoot": ({"tbody", "thead", "tfoot", "tr"}, {"table"}), "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+        "select": ({"select"}, set()), "textarea": ({"select"}, set()), "input": ({"select"}, set()), "body": ({"head"}, set())}
 _HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
@@ -39,6 +47,9 @@ class Element:
     tag: str
     hidden: bool = False
     number: int = 0
+    #: "svg", "text" (of a drawing) or "math", or empty for HTML.
+    inside: str = ""
+    attributes: dict = field(default_factory=dict)
     children: list = field(default_factory=list)
 
 
@@ -62,16 +73,24 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if tag in ENDS_DRAWING:
+            while self.open[-1].inside:
+                self.open.pop()
         if tag in ENDS:
             self._close(*ENDS[tag])
-        elif tag in BLOCKS:
-            if self.open[-1].tag == "head":
-                self.open.pop()
+        if self.open[-1].tag == "head" and tag not in HEAD:
+            self.open.pop()
         if tag in BLOCKS:
             self._close({"p"}, {"table", "td", "th", "li", "button"})
         named = dict(attrs)
         hidden = tag in UNSEEN or "hidden" in named or bool(_HIDDEN_STYLE.search(named.get("style") or "")) or (tag == "dialog" and "open" not in named)
-        element = Element(tag, hidden)
+        inside = self.open[-1].inside
+        hidden |= bool(inside) and tag in UNDRAWN
+        if tag in ("svg", "math"):
+            inside = tag
+        elif inside:
+            inside = "" if tag in EMBEDS_HTML else "text" if tag == "text" and inside == "svg" else inside
+        element = Element(tag, hidden, inside=inside, attributes=named if tag in ("select", "option") else {})
         if tag == "ol":
             start = named.get("start") or "1"
             element.number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
@@ -80,7 +99,11 @@ class TreeBuilder(HTMLParser):
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Only drawings, formulas and their parts can be closed in their start tag."""
+        within = self.open[-1].inside
         self.handle_starttag(tag, attrs)
+        if self.open[-1].tag == tag and (self.open[-1].inside or (within and tag in EMBEDS_HTML)):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -94,7 +117,26 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
+        if self.open[-1].inside != "svg":
+            self.open[-1].children.append(data)
+
+
+def shown_options(select: Element) -> Element:
+    """What a closed list shows, its chosen option or else the first that can be chosen; an open list shows all."""
+    groups = [c for c in select.children if isinstance(c, Element)]
+    options = [o for g in groups for o in ([g] if g.tag == "option" else g.children) if isinstance(o, Element) and o.tag == "option" and not o.hidden]
+    size = select.attributes.get("size") or ""
+    if "multiple" in select.attributes or (re.fullmatch("[0-9]{1,9}", size) and int(size) > 1):
+        return Element("div", children=[Element("div", children=_label(o)) for o in options])
+    chosen = [o for o in options if "selected" in o.attributes][-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+    return Element("span", children=_label(chosen[0]) if chosen else [])
+
+
+def _label(option: Element) -> list:
+    label = option.attributes.get("label")
+    return [label] if label else option.children
 
 
 class Layout:
@@ -145,7 +187,7 @@ def laid_out(element: Element) -> list[str]:
         child = next(children, None)
         if child is None:
             stack.pop()
-            if current.tag in BLOCKS or current.tag in ("tr", "td", "th", "caption"):
+            if current.tag in BLOCKS or current.tag in ("tr", "td", "th", "caption") or current.inside == current.tag == "text":
                 out.end_line()
             if stack:
                 _leave(current, out, stack[-1])
@@ -155,6 +197,11 @@ def laid_out(element: Element) -> list[str]:
                 out.text(child, kept)
         elif child.hidden:
             continue
+        elif child.tag == "select":
+            shown = shown_options(child)
+            if shown.tag in BLOCKS:
+                out.end_line()
+            stack.append((shown, iter(shown.children), out, False))
         elif child.tag == "br":
             out.end_line(force=True)
         elif child.tag in ("li", "table", "tr", "td", "th", "ul", "ol", "dd", "blockquote"):
@@ -162,10 +209,12 @@ def laid_out(element: Element) -> list[str]:
                 out.end_line()
             stack.append((child, iter(child.children), Layout(), False))
         else:
-            if child.tag in BLOCKS:
+            if child.tag in BLOCKS or child.inside == child.tag == "text":
                 out.end_line()
                 out.blank |= child.tag in SPACED
-            stack.append((child, iter(child.children), out, kept or child.tag == "pre"))
+            if child.tag == "textarea" and child.children and isinstance(child.children[0], str):
+                child.children[0] = child.children[0].removeprefix("\n")
+            stack.append((child, iter(child.children), out, kept or child.tag in ("pre", "textarea")))
     root.end_line()
     return root.lines
 

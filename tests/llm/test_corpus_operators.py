@@ -144,6 +144,22 @@ def test_pages_are_laid_out(spark):
     assert sorted(map(tuple, page_texts(rows).collect())) == [(1, ""), (2, ""), (3, "hi"), (3, "hi")]
 
 
+def test_pages_show_fields_drawings_and_text_after_an_open_head():
+    for page, text in {
+        "<head><title>T</title><font><p>One</font>": "One",
+        "<head><meta charset=x> plain <a href=x>link</a>": "plain link",
+        "<p>a <svg/> b <math/> c": "a b c",
+        "<p>a<svg><rect/><title/><text>label</text></svg>b": "a\nlabel\nb",
+        "<svg><path><p>after": "after",
+        "<math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></semantics></math>": "x=1",
+        "<textarea>\none\n  two</textarea>": "one\n  two",
+        "Size <select><option>S<option selected>M<option>L</select> now": "Size M now",
+        "<select><option disabled>none<optgroup label=x><option>S<option>M</select>": "S",
+        "<select multiple><option>S<option>M</select>": "S\nM",
+    }.items():
+        assert visible_text(page) == text, page
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, s, 1 + k % 9, 1.0) for s, n in (("a", 3000), ("b", 500), ("c", 900), (None, 300)) for k in range(n)]
     table = spark.createDataFrame([*rows, (None, "a", None, None)], "doc_id long, source string, size long, quality double")
