@@ -21,16 +21,26 @@ from aislekit.llm.source_mixing import mix_sources, prose_weight, word_count
 from aislekit.llm.stored import stored
 
 
+def with_rows(docs: DataFrame) -> DataFrame:
+    """Stored documents with a unique ``_row``; their ids may be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out texts that fail the fixed limits or are outliers of their language and source."""
-    rejected = quality_verdicts(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = with_rows(docs)
+    rejected = quality_verdicts(rows, id_column="_row").where("not kept").select("_row")
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, that with the smallest id."""
+    rows = with_rows(docs)
+    groups = stored(near_duplicates(rows, id_column="_row").select("_row", "component_id"), "groups-of-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"), "_row")
+    first = groups.join(rows.select("_row", order.alias("place")), "_row").groupBy("component_id").agg(F.min("place").alias("place")).select("place._row")
+    copies = groups.select("_row").join(first, "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aislekit.llm.exact_search import highest_products
 from aislekit.llm.html_text import page_texts, visible_text
 from aislekit.llm.near_duplicates import near_duplicates
@@ -218,3 +219,14 @@ def test_archives_give_all_pages_back_from_ranges_of_any_size(spark):
         found = read_archives(files, size).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
         assert sorted(map(tuple, found)) == expected
     assert read_archives(write_archives(pages.limit(0))).count() == 0
+
+
+def test_stages_judge_rows_whose_ids_are_missing_or_repeated(spark):
+    draw = random.Random(15)
+    good, other = prose(draw, 90), prose(draw, 90)
+    rows = [(None, "too short", "en", "web"), (1, "too short", "en", "web"), (1, good, "en", "web"), (1, good, "en", "web"), (None, other, "en", "web"), (None, other, "en", "web"), (0, good, "en", "web")]
+    docs = spark.createDataFrame(rows, DOCS)
+    passed = corpus_pipeline.drop_low_quality(spark, docs, "")
+    assert sorted(map(str, passed.collect())) == sorted(map(str, docs.collect()[2:]))
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, passed, "").collect()]
+    assert len(kept) == 2 and set(kept) == {(0, good), (None, other)}
