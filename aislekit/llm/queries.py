@@ -8,16 +8,21 @@ variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.llm.bpe_codec import decode_texts, encode_texts
+from aislekit.llm.centroid_clusters import cluster_vectors
 from aislekit.llm.exact_search import highest_products
+from aislekit.llm.hard_negatives import hard_negatives
 from aislekit.llm.html_text import page_texts
 from aislekit.llm.near_duplicates import near_duplicates
 from aislekit.llm.personal_data import KINDS, personal_data
+from aislekit.llm.quality_classifier import fit_quality, quality_scores
+from aislekit.llm.quality_classifier import held_out as quality_held_out
 from aislekit.llm.quality_rules import quality_verdicts
 from aislekit.llm.source_mixing import mix_sources, prose_weight, word_count
 from aislekit.llm.stored import stored
@@ -90,10 +95,43 @@ def page_visible_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
+    whole = whole_vectors(spark, tables_dir, 64)
+    return highest_products(whole, whole.where("vec_id % 20 = 0"))
+
+
+def whole_vectors(spark: SparkSession, tables_dir: str, scale: int, *others: Column) -> DataFrame:
+    """The vectors without null or infinite components, times ``scale`` and rounded down."""
     vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
     finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
-    whole = vectors.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
-    return highest_products(whole, whole.where("vec_id % 20 = 0"))
+    return vectors.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))).alias("vector"), *others)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five positives of every fiftieth vector.
+
+    Every seventh vector gets the next label, as a stand-in for wrong labels."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(whole_vectors(spark, tables_dir, 256, label.alias("label")), "vec_id % 50 = 0")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each vector of 64 components, with digests of the final centroids."""
+    clustered, centroids = cluster_vectors(whole_vectors(spark, tables_dir, 64), width=64)
+    clustered = stored(clustered, "clusters")
+    # One row for each of the 16 clusters.
+    sums = dict(clustered.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centroids]
+    rows = [(cluster, total, sum(sums.values()), digests[cluster]) for cluster, total in sums.items()]
+    known = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return clustered.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, by a model that never sees the labels of held-out documents."""
+    docs = documents(spark, tables_dir)
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    scores = quality_scores(docs, fit_quality(docs, labels.where(~quality_held_out(F.col("doc_id")))))
+    return scores.select("doc_id", quality_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
