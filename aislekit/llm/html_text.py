@@ -10,6 +10,8 @@ cells in aligned columns, preformatted text as it is.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -38,7 +40,16 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "tr": ({"tr", "td", "th"}, {"table"}), "tbody": ({"tbody", "thead", "tfoot", "tr"}, {"table"}), "thead": ({"tbody", "thead", "tfoot", "tr"}, {"table"}),
         "tfoot": ({"tbody", "thead", "tfoot", "tr"}, {"table"}), "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
         "select": ({"select"}, set()), "textarea": ({"select"}, set()), "input": ({"select"}, set()), "body": ({"head"}, set())}
-_HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(\w+)", re.I)
+#: Comments and conditional parts of a style sheet, and its rules.
+_UNUSED_STYLE = re.compile(r"/\*.*?\*/|@[^{};]*+(?:;|\{(?:[^{}]*+\{[^{}]*+\})*+[^{}]*+\})", re.S)
+_RULE = re.compile(r"([^{}]*+)\{([^{}]*+)\}")
+_NAME = re.compile(r"[.#][\w-]+")
+#: Columns and rows that a table cell can take.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+#: Stands for the columns that a cell takes besides its first one; it can't be part of a cell's text.
+SPANNED = "\f"
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -46,11 +57,17 @@ _BLANKS = re.compile(r"[ \t\n\r\f]+")
 class Element:
     tag: str
     hidden: bool = False
+    #: Whether its own text is seen; inner elements can differ.
+    visible: bool = True
     number: int = 0
     #: "svg", "text" (of a drawing) or "math", or empty for HTML.
     inside: str = ""
     attributes: dict = field(default_factory=dict)
     children: list = field(default_factory=list)
+    #: Of a row, the text, columns and rows of each cell.
+    cells: list[tuple[str, int, int]] = field(default_factory=list)
+    #: Of a group of rows, the columns that cells of earlier rows reach into, with the number of rows left.
+    reached: dict[int, int] = field(default_factory=dict)
 
 
 class TreeBuilder(HTMLParser):
@@ -60,42 +77,65 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        #: Where the open elements of each tag lie.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.unseen: set[str] = set()
+
+    def _last(self, tags: set[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def _end(self, place: int) -> None:
+        """Close the open element at a place and all inside it."""
+        while len(self.open) > place:
+            element = self.open.pop()
+            self.places[element.tag].pop()
+            if element.tag == "style":
+                self._read_style("".join(c for c in element.children if isinstance(c, str)))
+
+    def _read_style(self, sheet: str) -> None:
+        """Note the classes and ids that a style sheet hides."""
+        for selectors, rule in _RULE.findall(_UNUSED_STYLE.sub("", sheet)):
+            if _NO_DISPLAY.search(rule):
+                self.unseen |= {name for s in selectors.split(",") if _NAME.fullmatch(name := s.strip())}
 
     def _close(self, tags: set[str], until: set[str]) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in until:
-                return
-            if self.open[k].tag in tags:
-                outer = [j for j in range(1, k + 1) if self.open[j].tag in tags and not any(e.tag in until for e in self.open[j:])]
-                del self.open[outer[0] if outer else k :]
-                return
+        """Close the outermost of ``tags`` that lies inside the last open one of ``until``."""
+        limit = self._last(until)
+        inner = [own[k] for t in tags if (k := bisect_right(own := self.places[t], limit)) < len(own)]
+        if inner:
+            self._end(min(inner))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
         if tag in ENDS_DRAWING:
             while self.open[-1].inside:
-                self.open.pop()
+                self._end(len(self.open) - 1)
         if tag in ENDS:
             self._close(*ENDS[tag])
         if self.open[-1].tag == "head" and tag not in HEAD:
-            self.open.pop()
+            self._end(len(self.open) - 1)
         if tag in BLOCKS:
             self._close({"p"}, {"table", "td", "th", "li", "button"})
         named = dict(attrs)
-        hidden = tag in UNSEEN or "hidden" in named or bool(_HIDDEN_STYLE.search(named.get("style") or "")) or (tag == "dialog" and "open" not in named)
+        style = named.get("style") or ""
+        hidden = tag in UNSEEN or "hidden" in named or bool(_NO_DISPLAY.search(style)) or (tag == "dialog" and "open" not in named)
+        hidden |= bool(self.unseen) and not self.unseen.isdisjoint([f"#{named.get('id')}", *(f".{c}" for c in (named.get("class") or "").split())])
+        said = _VISIBILITY.search(style)
+        visible = said[1].lower() not in ("hidden", "collapse") if said and said[1].lower() != "inherit" else self.open[-1].visible
         inside = self.open[-1].inside
         hidden |= bool(inside) and tag in UNDRAWN
         if tag in ("svg", "math"):
             inside = tag
         elif inside:
             inside = "" if tag in EMBEDS_HTML else "text" if tag == "text" and inside == "svg" else inside
-        element = Element(tag, hidden, inside=inside, attributes=named if tag in ("select", "option") else {})
+        element = Element(tag, hidden, visible, inside=inside, attributes=named if tag in ("select", "option", "details", "td", "th") else {})
         if tag == "ol":
             start = named.get("start") or "1"
             element.number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
         self.open[-1].children.append(element)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -103,22 +143,19 @@ class TreeBuilder(HTMLParser):
         within = self.open[-1].inside
         self.handle_starttag(tag, attrs)
         if self.open[-1].tag == tag and (self.open[-1].inside or (within and tag in EMBEDS_HTML)):
-            self.open.pop()
+            self._end(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.open[-1].children.append(Element("br"))
             return
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
-            if self.open[k].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body"):
-                return
+        crosses_cells = tag in ("table", "tr", "tbody", "thead", "tfoot", "body")
+        if self.places[tag] and (crosses_cells or self.places[tag][-1] >= self._last({"table", "td", "th"})):
+            self._end(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
-            self.open.pop()
+            self._end(len(self.open) - 1)
         if self.open[-1].inside != "svg":
             self.open[-1].children.append(data)
 
@@ -193,7 +230,7 @@ def laid_out(element: Element) -> list[str]:
                 _leave(current, out, stack[-1])
             continue
         if isinstance(child, str):
-            if current.tag not in ("table", "tbody", "thead", "tfoot", "tr") or child.strip():
+            if current.visible and (current.tag not in ("table", "tbody", "thead", "tfoot", "tr") or child.strip()):
                 out.text(child, kept)
         elif child.hidden:
             continue
@@ -214,7 +251,8 @@ def laid_out(element: Element) -> list[str]:
                 out.blank |= child.tag in SPACED
             if child.tag == "textarea" and child.children and isinstance(child.children[0], str):
                 child.children[0] = child.children[0].removeprefix("\n")
-            stack.append((child, iter(child.children), out, kept or child.tag in ("pre", "textarea")))
+            shown = child.children if child.tag != "details" or "open" in child.attributes else [c for c in child.children if isinstance(c, Element) and c.tag == "summary"][:1]
+            stack.append((child, iter(shown), out, kept or child.tag in ("pre", "textarea")))
     root.end_line()
     return root.lines
 
@@ -232,9 +270,14 @@ def _leave(element: Element, own: Layout, above: tuple[Element, Iterator, Layout
             mark, parent.number = f"{parent.number}. ", parent.number + 1
         out.add([(mark if k == 0 else " " * len(mark)) + line if line or k == 0 else line for k, line in enumerate(own.lines or [""])])
     elif tag in ("td", "th"):
-        out.lines.append(" ".join(filter(None, own.lines)))
+        text = " ".join(filter(None, own.lines)).replace("\t", " ").replace(SPANNED, " ")
+        if parent.tag != "tr":
+            out.lines.append(text)
+            return
+        parent.cells.append((text, _span(element, "colspan", MOST_COLUMNS), _span(element, "rowspan", MOST_ROWS)))
     elif tag == "tr":
-        out.lines.append("\t".join(line.replace("\t", " ") for line in own.lines) + "\t")
+        out.lines += own.lines
+        out.lines.append("\t".join(_row(element.cells, parent)) + "\t")
     elif tag == "table":
         out.blank = True
         out.add(aligned(own.lines))
@@ -246,15 +289,51 @@ def _leave(element: Element, own: Layout, above: tuple[Element, Iterator, Layout
         out.blank |= not nested and tag != "dd"
 
 
+def _span(cell: Element, name: str, most: int) -> int:
+    """How many columns or rows a cell takes."""
+    value = (cell.attributes.get(name) or "").strip()
+    return min(max(int(value), 1), most) if re.fullmatch("[0-9]{1,9}", value) else 1
+
+
+def _row(cells: list[tuple[str, int, int]], group: Element) -> list[str]:
+    """The text of each column of a row; ``group`` holds the rows around it."""
+    row: list[str] = []
+    reached: dict[int, int] = {}
+    for text, wide, tall in cells:
+        while len(row) in group.reached:
+            row.append("")
+        if tall > 1:
+            reached |= dict.fromkeys(range(len(row), len(row) + wide), tall - 1)
+        row += [text] + [SPANNED] * (wide - 1)
+    group.reached = {column: left - 1 for column, left in group.reached.items() if left > 1} | reached
+    return row
+
+
+def _cells(row: list[str]) -> list[tuple[int, str, int]]:
+    """First column, text and number of columns of each cell."""
+    first = [k for k, text in enumerate(row) if text != SPANNED]
+    return [(k, row[k], end - k) for k, end in zip(first, [*first[1:], len(row)])]
+
+
 def aligned(lines: list[str]) -> list[str]:
-    """Rows (cells that end in tabs) with columns of equal width; other lines as they are."""
-    rows = [line[:-1].split("\t") if line.endswith("\t") else [line] for line in lines]
-    widths: list[int] = []
-    for row in rows:
-        if len(row) > 1:
-            widths += [0] * (len(row) - len(widths))
-            widths = [max(w, len(c)) for w, c in zip(widths, row)] + widths[len(row) :]
-    return [line for row in rows if (line := "  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() if len(row) > 1 else row[0])]
+    """Rows (columns that end in tabs) with columns of equal width; other lines as they are."""
+    rows = [_cells(line[:-1].split("\t")) if line.endswith("\t") else [(0, line, 1)] for line in lines]
+    widths: dict[int, int] = defaultdict(int)
+
+    def room(first: int, count: int) -> int:
+        return sum(widths[k] + 2 for k in range(first, first + count)) - 2
+
+    several = [row for row in rows if len(row) > 1 or row[0][2] > 1]
+    for row in several:
+        for first, text, count in row:
+            if count == 1:
+                widths[first] = max(widths[first], len(text))
+    for row in several:
+        for first, text, count in row:
+            if count > 1:
+                widths[first + count - 1] += max(0, len(text) - room(first, count))
+    laid = ["  ".join(text.ljust(room(first, count)) for first, text, count in row).rstrip() if len(row) > 1 else row[0][1] for row in rows]
+    return [line for line in laid if line]
 
 
 def visible_text(html: str) -> str:

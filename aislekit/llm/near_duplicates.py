@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.llm.groups import components, first_reachable, whole_groups
-from aislekit.llm.stored import stored
+from aislekit.llm.stored import lasting, stored, working_tables
 from aislekit.llm.text_arrays import Texts, mix, powers, spans
 from aislekit.llm.workers import tidy
 
@@ -182,6 +182,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     without an id is linked with nothing, has no component and is kept.  Other
     columns are ignored."""
     picked = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
+    with working_tables(docs.sparkSession):
+        return lasting(_components_of(picked, percent).withColumnRenamed("id", id_column), "near-duplicates")
+
+
+def _components_of(picked: DataFrame, percent: int) -> DataFrame:
     rows = stored(picked.mapInArrow(tidy(_signatures), "id long, n_shingles long, digest binary, bits binary, bands array<long>"), "signatures")
     classes = stored(rows.where("id is not null and digest is not null").groupBy("digest")
                      .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"), F.first("bands").alias("bands")), "classes")
@@ -210,4 +215,4 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     component = classes.select("digest", "id").join(found, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("component"))
     matched = rows.select("id", "n_shingles", "digest").join(component, "digest", "left")
     component_id = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return matched.select(F.col("id").alias(id_column), "n_shingles", component_id.alias("component_id"), F.coalesce(component_id == F.col("id"), F.lit(True)).alias("kept"))
+    return matched.select("id", "n_shingles", component_id.alias("component_id"), F.coalesce(component_id == F.col("id"), F.lit(True)).alias("kept"))

@@ -22,20 +22,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislekit.llm.marks import divided
 from aislekit.llm.near_duplicates import near_duplicates
-from aislekit.llm.stored import stored
+from aislekit.llm.stored import lasting, stored, working_tables
 from aislekit.llm.text_arrays import Texts, spans
 from aislekit.llm.workers import tidy
 
 KINDS = ("email", "ip", "card", "phone")
+#: An address is looked for around each ``@``, and a number from its first digit only, so that long runs of letters or digits are read once.
+BEFORE_AT, AFTER_AT = re.compile(r"[A-Za-z0-9._%+-]+"), re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 #: A character without which a pattern can't match.
-NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+NEEDS = {"ip": ".", "card": "", "phone": "+"}
 #: Different texts in which a pair of term and entity must occur.
 LEAST_CONTEXTS = 3
 DISCLOSED = 0.9
@@ -54,21 +56,32 @@ def luhn(digits: str) -> bool:
 
 
 def valid(kind: str, value: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in value.split("."))
+        parts = [part.lstrip("0") or "0" for part in value.split(".")]
+        return all(len(part) <= 3 and int(part) <= 255 for part in parts)
     digits = re.sub("[^0-9]", "", value)
     return 13 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def emails(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of each e-mail address."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        name = BEFORE_AT.match(text[done:at][::-1])
+        host = AFTER_AT.match(text, at + 1) if name else None
+        if host:
+            yield "email", at - name.end(), host.end()
+        done = host.end() if host else at + 1
+        at = text.find("@", done)
+
+
 def entities(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of each entity, by kind and place; kinds may overlap."""
-    found = []
-    digits = _DIGIT.search(text) is not None
-    for kind in KINDS:
-        if NEEDS[kind] in text and (digits or kind == "email"):
-            found += [(kind, m.start(), m.end()) for m in PATTERNS[kind].finditer(text) if valid(kind, m[0])]
+    found = list(emails(text))
+    if _DIGIT.search(text):
+        for kind, pattern in PATTERNS.items():
+            if NEEDS[kind] in text:
+                found += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if valid(kind, m[0])]
     return found
 
 
@@ -213,26 +226,31 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     kind and place, then terms that disclose an entity of any text.  Null and empty texts
     have none; equal rows have equal results; other columns are ignored."""
     picked = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).withColumn("row", F.xxhash64("id", "text"))
-    scanned = stored(picked.mapInArrow(tidy(_scan), f"id {picked.schema['id'].dataType.simpleString()}, row long, spans array<{_SPAN}>, entities array<long>"), "entities")
-    wanted = stored(disclosing_terms(scanned, picked).select("term").distinct(), "disclosing-terms")
-    added = occurrences(picked, wanted).groupBy("row").agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("added"))
-    return scanned.join(added, "row", "left").select(F.col("id").alias(id_column), "row", F.concat("spans", F.coalesce("added", F.array().cast(f"array<{_SPAN}>"))).alias("spans"))
+    with working_tables(docs.sparkSession):
+        scanned = stored(picked.mapInArrow(tidy(_scan), f"id {picked.schema['id'].dataType.simpleString()}, row long, spans array<{_SPAN}>, entities array<long>"), "entities")
+        wanted = stored(disclosing_terms(scanned, picked).select("term").distinct(), "disclosing-terms")
+        added = occurrences(picked, wanted).groupBy("row").agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("added"))
+        found = scanned.join(added, "row", "left").select(F.col("id").alias(id_column), "row", F.concat("spans", F.coalesce("added", F.array().cast(f"array<{_SPAN}>"))).alias("spans"))
+        return lasting(found, "personal-data")
 
 
 def without_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with each span of personal data replaced by its kind, as in <email>.
 
-    All rows and columns are kept; texts without such data stay as they are."""
-    found = personal_data(docs, id_column, text_column).where("size(spans) > 0").select(F.col("row").alias("_row"), F.col("spans").alias("_spans")).dropDuplicates(["_row"])
-    joined = docs.join(found, F.xxhash64(docs[id_column], docs[text_column]) == F.col("_row"), "left").drop("_row")
-    columns = docs.columns
+    All rows and columns are kept; texts without such data stay as they are,
+    and are not moved."""
+    found = personal_data(docs, id_column, text_column).where("size(spans) > 0").select(F.col("row").alias("key"), "spans").dropDuplicates(["key"])
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.xxhash64(docs[id_column], docs[text_column]).alias("key"))
+    concerned, others = divided(rows, found)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [replaced(t.as_py(), s.as_py()) if s.is_valid else t.as_py() for t, s in zip(batch.column(text_column), batch.column("_spans"))]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text_column else batch.column(c) for c in columns], names=columns)
+            texts = [replaced(t.as_py(), s.as_py()) if s.is_valid else t.as_py() for t, s in zip(batch.column("text"), batch.column("spans"))]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("doc")], names=["text", "doc"])
 
-    return joined.mapInArrow(tidy(replace), docs.schema)
+    joined = concerned.join(found, "key", "left").select(F.col("doc")[text_column].alias("text"), "spans", "doc")
+    changed = joined.mapInArrow(tidy(replace), joined.select("text", "doc").schema)
+    return changed.select(*(F.col("text").alias(c) if c == text_column else F.col("doc")[c].alias(c) for c in docs.columns)).union(others.select("doc.*"))
 
 
 def replaced(text: str, found: list[dict]) -> str:

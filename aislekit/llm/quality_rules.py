@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.llm.stored import stored
+from aislekit.llm.stored import lasting, stored, working_tables
 from aislekit.llm.text_arrays import Texts, segment_sums, spans
 from aislekit.llm.workers import tidy
 
@@ -167,10 +167,12 @@ def quality_verdicts(docs: DataFrame, most_distance: float = 700.0, least_words:
     Repeated rows are judged each; other columns are ignored."""
     picked = docs.select(docs[id_column].alias("id"), docs[lang_column].cast("string").alias("lang"), docs[source_column].cast("string").alias("source"), docs[text_column].alias("text"))
     schema = f"id {picked.schema['id'].dataType.simpleString()}, lang string, source string, " + ", ".join(f"{m} long" for m in MEASURES)
-    measured = stored(picked.mapInArrow(tidy(_measured), schema).withColumn("x", F.array(*features())), "measures")
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
-    estimates = stored(judges(stored(robust_estimates(measured.where(~failed).select("lang", "source", "x")), "estimates")), "judges")
-    joined = measured.alias("r").join(estimates.alias("e"), F.expr("r.lang <=> e.lang and r.source <=> e.source"), "left")
-    d = distance("center", "inverse") / F.col("scale")
-    return joined.select(F.col("r.id").alias(id_column), *MEASURES, failed.alias("base_failed"), d.alias("outlier_distance")).withColumn(
-        "kept", ~F.col("base_failed") & F.coalesce(F.col("outlier_distance") <= most_distance, F.lit(True)))
+    with working_tables(docs.sparkSession):
+        measured = stored(picked.mapInArrow(tidy(_measured), schema).withColumn("x", F.array(*features())), "measures")
+        failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
+        estimates = stored(judges(stored(robust_estimates(measured.where(~failed).select("lang", "source", "x")), "estimates")), "judges")
+        joined = measured.alias("r").join(estimates.alias("e"), F.expr("r.lang <=> e.lang and r.source <=> e.source"), "left")
+        d = distance("center", "inverse") / F.col("scale")
+        verdicts = joined.select(F.col("r.id").alias(id_column), *MEASURES, failed.alias("base_failed"), d.alias("outlier_distance")).withColumn(
+            "kept", ~F.col("base_failed") & F.coalesce(F.col("outlier_distance") <= most_distance, F.lit(True)))
+        return lasting(verdicts, "verdicts")
