@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.llm.groups import components, first_reachable, whole_groups
+from aislekit.llm.marks import divided
 from aislekit.llm.stored import lasting, stored, working_tables
 from aislekit.llm.text_arrays import Texts, mix, powers, spans
 from aislekit.llm.workers import tidy
@@ -201,7 +202,9 @@ def _components_of(picked: DataFrame, percent: int) -> DataFrame:
     members = groups.union(groups.select("component", "component")).distinct().toDF("id", "group")
     members = stored(members.join(classes.select("id", "n_shingles"), "id"), "groups")
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / GROUP_BLOCK).alias("blocks"))
-    texts = members.select("id", "group").join(picked, "id")
+    # Most texts belong to no group; they aren't moved.
+    likely = divided(picked.select(F.col("id").alias("key"), "text"), members.select(F.col("id").alias("key")))[0]
+    texts = members.select("id", "group").join(likely.withColumnRenamed("key", "id"), "id")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
