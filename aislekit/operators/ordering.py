@@ -4,27 +4,21 @@ A window with no ``partitionBy`` (a global rank, row number, quartile or
 running total) makes Spark move every row into one task.  The functions here
 compute the same results in parallel:
 
-1. a bounded random sample of the sort keys (a distributed top-k by a random
-   number, thinned first by a Bernoulli sample when the input has many
-   partitions, so neither the driver nor any task receives more than a
-   bounded number of rows) is sorted and cut into bucket boundaries, fixed
-   as literals;
-2. every row gets its bucket from a binary search over those boundaries
-   (an array literal searched by one constant-size ``aggregate`` lambda), so
-   buckets are contiguous ranges of the total order;
-3. the window runs inside each bucket (``partitionBy(bucket)``);
-4. per-bucket totals (one row per bucket, so their size is bounded by the
+1. rows are range-partitioned by the sort keys, and each partition is a bucket:
+   a contiguous range of the total order.  The rows are stored with the number
+   of their bucket, so that all later steps see the same ranges;
+2. the window runs inside each bucket (``partitionBy(bucket)``);
+3. per-bucket totals (one row per bucket, so their size is bounded by the
    bucket count) give each bucket the count and sums of all earlier buckets
    through a broadcast join.
 
 The input is stored once before these steps, so its own plan runs once however
 many of them read it.
 
-Results are exact whatever the sample looks like; the sample only affects how
-evenly rows spread over buckets.  Because boundaries may split a run of rows
-that share the leading key, a hot key (one value holding a large share of
-rows) is spread over several tasks as long as the later keys tell its rows
-apart.
+Results are exact however evenly rows spread over buckets.  Because boundaries
+may split a run of rows that share the leading key, a hot key (one value holding
+a large share of rows) is spread over several tasks as long as the later keys
+tell its rows apart.
 """
 
 from __future__ import annotations
@@ -39,7 +33,8 @@ from aislekit.sources.files import stored_copy
 
 BUCKET = "_order_bucket"
 MAX_BUCKETS = 4096
-DEFAULT_SAMPLE_PER_BUCKET = 40
+#: So few rows are one bucket: a task sorts them faster than they are divided.
+SMALL_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -80,140 +75,15 @@ def default_bucket_count(df: DataFrame) -> int:
     return max(2, min(MAX_BUCKETS, partitions))
 
 
-def _sql_literal(value: str | None, dtype: str) -> str:
-    if value is None:
-        return f"CAST(NULL AS {dtype})"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"CAST('{escaped}' AS {dtype})"
-
-
-def _sql_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _key_before(key: SortKey, value: str) -> str:
-    """SQL: the row's key sorts strictly before ``value`` (an expression that may be NULL)."""
-    c = _sql_name(key.name)
-    both = f"{c} IS NOT NULL AND {value} IS NOT NULL AND {c} {'<' if key.ascending else '>'} {value}"
-    if key.nulls_come_first:
-        return f"(({c} IS NULL AND {value} IS NOT NULL) OR ({both}))"
-    return f"(({c} IS NOT NULL AND {value} IS NULL) OR ({both}))"
-
-
-def _row_before(keys: list[SortKey], values: list[str]) -> str:
-    """SQL: the row sorts strictly before the tuple of ``values`` in the order."""
-    expr: str | None = None
-    for key, value in reversed(list(zip(keys, values))):
-        before = _key_before(key, value)
-        expr = before if expr is None else f"({before} OR ({_sql_name(key.name)} <=> {value} AND {expr}))"
-    assert expr is not None
-    return expr
-
-
-# Up to this many boundaries the search is a nested CASE expression that
-# whole-stage code generation compiles; beyond it the generated method would
-# grow too large, so a constant-size lambda search is used instead.
-COMPILED_SEARCH_MAX_BOUNDS = 64
-
-
-def _nested_search(keys: list[SortKey], dtypes: dict[str, str], bounds, lo: int, hi: int) -> str:
-    if lo == hi:
-        return str(lo)
-    mid = (lo + hi) // 2
-    values = [_sql_literal(v, dtypes[k.name]) for k, v in zip(keys, bounds[mid])]
-    return (
-        f"CASE WHEN {_row_before(keys, values)} THEN {_nested_search(keys, dtypes, bounds, lo, mid)} "
-        f"ELSE {_nested_search(keys, dtypes, bounds, mid + 1, hi)} END"
-    )
-
-
-def _with_bucket_search(df: DataFrame, keys: list[SortKey], dtypes: dict[str, str], bounds) -> DataFrame:
-    """Add the bucket index (number of boundaries at or before the row) by a
-    binary search over the sorted boundaries: a compiled nested CASE for few
-    boundaries, else one ``aggregate`` lambda over log2(buckets) steps on an
-    array literal, whose size does not grow with the number of buckets."""
-    if len(bounds) <= COMPILED_SEARCH_MAX_BOUNDS:
-        return df.withColumn(BUCKET, F.expr(_nested_search(keys, dtypes, bounds, 0, len(bounds))).cast("int"))
-    fields = [f"f{i}" for i in range(len(keys))]
-    items = [
-        "named_struct(" + ", ".join(f"'{f}', {_sql_literal(v, dtypes[k.name])}" for f, k, v in zip(fields, keys, b)) + ")"
-        for b in bounds
-    ]
-    mid = "((acc.lo + acc.hi) DIV 2)"
-    probe = f"element_at(_b_arr, CAST({mid} + 1 AS INT))"
-    before = _row_before(keys, [f"{probe}.{f}" for f in fields])
-    steps = max(1, len(bounds)).bit_length()
-    search = (
-        f"aggregate(sequence(1, {steps}), named_struct('lo', CAST(0 AS BIGINT), 'hi', CAST({len(bounds)} AS BIGINT)), "
-        f"(acc, i) -> CASE WHEN acc.lo >= acc.hi THEN acc "
-        f"WHEN {before} THEN named_struct('lo', acc.lo, 'hi', {mid}) "
-        f"ELSE named_struct('lo', {mid} + 1, 'hi', acc.hi) END, "
-        f"acc -> acc.lo)"
-    )
-    out = df.withColumn("_b_arr", F.expr("array(" + ", ".join(items) + ")"))
-    return out.withColumn(BUCKET, F.expr(search).cast("int")).drop("_b_arr")
-
-
-# With at most this many input partitions the sample is taken directly: the
-# final merge then sees at most this many times the sample size.
-DIRECT_SAMPLE_MAX_PARTITIONS = 64
-# Bernoulli fractions tried, in order, for inputs with more partitions.
-SAMPLE_FRACTIONS = (1e-4, 1e-2, 1.0)
-
-
-def bucket_boundaries(
-    df: DataFrame, keys: Sequence[SortKey | str], buckets: int, sample_size: int | None = None, seed: int = 17
-) -> list[tuple[str | None, ...]]:
-    """Sorted boundary tuples (as text) that cut ``df`` into about ``buckets``
-    contiguous ranges of the given order.
-
-    The sample is a distributed top-k by a random number, so the driver
-    receives at most ``sample_size`` rows.  Every input partition sends its
-    own top-k to the final merge, so inputs with many partitions are first
-    thinned by a Bernoulli sample: the smallest fraction that still yields
-    half the wanted sample is used (larger fractions are tried only when a
-    smaller one gives too few rows, i.e. when the input is small).
-
-    ``df`` should be a stored table: it is read once for every fraction tried,
-    and counting its partitions would run the shuffles of an unstored plan."""
-    keys = _as_keys(keys)
-    size = sample_size or buckets * DEFAULT_SAMPLE_PER_BUCKET
-    names = [k.name for k in keys]
-    projected = df.select(*[F.col(n).cast("string").alias(n) for n in names],
-                          *[F.col(n).alias(f"__o{i}") for i, n in enumerate(names)])
-    order = [SortKey(f"__o{i}", k.ascending, k.nulls_come_first).sort_column() for i, k in enumerate(keys)]
-    fractions = (1.0,) if df.rdd.getNumPartitions() <= DIRECT_SAMPLE_MAX_PARTITIONS else SAMPLE_FRACTIONS
-    sample: list = []
-    for fraction in fractions:
-        thinned = projected if fraction >= 1.0 else projected.sample(False, fraction, seed)
-        sample = (
-            thinned.withColumn("__r", F.rand(seed)).orderBy("__r").limit(size).orderBy(*order).select(*names).collect()
-        )
-        if len(sample) * 2 >= size:
-            break
-    if not sample:
-        return []
-    bounds: list[tuple[str | None, ...]] = []
-    for i in range(1, buckets):
-        row = tuple(sample[(i * len(sample)) // buckets])
-        if not bounds or bounds[-1] != row:
-            bounds.append(row)
-    return bounds
-
-
-def with_order_bucket(
-    df: DataFrame, keys: Sequence[SortKey | str], buckets: int | None = None, bounds=None
-) -> DataFrame:
-    """Add ``_order_bucket``: the index of the contiguous range of the order
-    that holds the row."""
-    keys = _as_keys(keys)
-    buckets = buckets or default_bucket_count(df)
-    if bounds is None:
-        bounds = bucket_boundaries(df, keys, buckets)
-    dtypes = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    if not bounds:
-        return df.withColumn(BUCKET, F.lit(0))
-    return _with_bucket_search(df, keys, dtypes, bounds)
+def with_order_bucket(df: DataFrame, keys: Sequence[SortKey | str], buckets: int | None = None) -> DataFrame:
+    """``df``, stored with ``_order_bucket``: the index of the contiguous range
+    of the order that holds the row."""
+    rows = stored_copy(df, "ordering")
+    if buckets is None and rows.count() <= SMALL_ROWS:
+        return rows.withColumn(BUCKET, F.lit(0))
+    order = [k.sort_column() for k in _as_keys(keys)]
+    ranges = rows.repartitionByRange(buckets or default_bucket_count(df), *order)
+    return stored_copy(ranges.withColumn(BUCKET, F.spark_partition_id()), "ordering")
 
 
 def cumulative(
@@ -232,7 +102,7 @@ def cumulative(
     count and ``_total_<col>`` grand totals.
     """
     keys = _as_keys(keys)
-    bucketed = with_order_bucket(stored_copy(df, "ordering"), keys, buckets)
+    bucketed = with_order_bucket(df, keys, buckets)
     frame = Window.partitionBy(BUCKET).orderBy(*[k.sort_column() for k in keys]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -335,6 +205,17 @@ def number_within_groups(
     )
 
 
+def dense_rank_within_groups(df: DataFrame, groups: Sequence[str], value: str, out: str = "dense_rank") -> DataFrame:
+    """DENSE_RANK() OVER (PARTITION BY groups ORDER BY value DESC) that stays
+    parallel however large a group is: each distinct value of a group is numbered
+    once, and rows take the number of their value."""
+    df = stored_copy(df, "dense-ranking")
+    numbered = number_within_groups(df.select(*groups, value).distinct(), groups, [desc(value)], out)
+    columns = [*groups, value]
+    numbered = numbered.withColumnsRenamed({c: f"_r_{c}" for c in columns})
+    return df.join(numbered, [df[c].eqNullSafe(numbered[f"_r_{c}"]) for c in columns]).select(*df.columns, out)
+
+
 def previous_within_groups(
     df: DataFrame,
     groups: Sequence[str],
@@ -351,7 +232,7 @@ def previous_within_groups(
     broadcast is bounded).  A previous row from another group gives NULL.
     """
     keys = [asc(g) for g in groups] + _as_keys(order)
-    bucketed = with_order_bucket(stored_copy(df, "ordering"), keys).withColumn("_present", F.lit(True))
+    bucketed = with_order_bucket(df, keys).withColumn("_present", F.lit(True))
     carried = ["_present", *groups, *values]
     ordered = Window.partitionBy(BUCKET).orderBy(*[k.sort_column() for k in keys])
     local = bucketed.select(

@@ -45,7 +45,7 @@ def product_etl(items: DataFrame, orders: DataFrame, rate: Decimal = DEFAULT_TAX
     matched = items.join(clean_orders(orders).select("order_id", "customer_id"), "order_id")
     kept = matched.filter(F.col("customer_id").isNotNull())
     factor = F.lit(Decimal(1) + Decimal(rate))
-    price = money("unit_price", 6, 16)
+    price = money("unit_price", 17, 34)
     return kept.select(
         "item_id", "customer_id", "product_id", "unit_price",
         F.round(price * factor, 2).cast("double").alias("price_with_tax"),

@@ -83,10 +83,9 @@ def line_revenue_exact(items: DataFrame, orders: DataFrame, products: DataFrame)
 def line_revenue_of_clean(items: DataFrame, o: DataFrame, products: DataFrame) -> DataFrame:
     """As :func:`line_revenue_exact`, from orders and products that are clean already."""
     p = products.select("product_id", "product_name", "category")
-    factor = (F.lit(Decimal(1)) - F.col("discount_percent").cast("decimal(9,4)") * F.lit(Decimal("0.01"))).cast(
-        "decimal(10,6)"
-    )
-    revenue = F.col("quantity").cast("decimal(10,0)") * money("unit_price", 6, 16) * factor
+    # Types whose product keeps 26 digits before the point and 12 after it.
+    factor = (F.lit(Decimal(1)) - money("discount_percent", 8, 12) * F.lit(Decimal("0.01"))).cast("decimal(12,10)")
+    revenue = F.col("quantity").cast("decimal(10,0)") * money("unit_price", 8, 20) * factor
     return (
         items.select("item_id", "order_id", "product_id", "quantity", "unit_price", "discount_percent")
         .join(o, "order_id")

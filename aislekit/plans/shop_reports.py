@@ -17,12 +17,14 @@ from aislekit.functions import month_offset, percent_of, to_double_rounded
 from aislekit.operators.ordering import (
     asc,
     cumulative,
+    dense_rank_within_groups,
     desc,
     equal_count_tiles,
     previous_within_groups,
     running_total_with_ties,
 )
 from aislekit.plans.shop import DEFAULT_AS_OF, clean_orders, ntz
+from aislekit.sources.files import stored_copy
 
 REVENUE = "revenue_exact"
 QUARTILE_LABELS = ("Platinum", "Gold", "Silver", "Bronze")
@@ -139,11 +141,8 @@ def running_revenue_by_region(lines: DataFrame) -> DataFrame:
 def product_rank_in_category(lines: DataFrame) -> DataFrame:
     """Dense rank of product names within each category by total revenue."""
     totals = lines.groupBy("category", "product_name").agg(F.sum(REVENUE).alias("_total"))
-    w = Window.partitionBy("category").orderBy(F.col("_total").desc_nulls_last())
-    return totals.select(
-        "category", "product_name", to_double_rounded("_total").alias("total_revenue"),
-        F.dense_rank().over(w).alias("rank_in_category"),
-    )
+    ranked = dense_rank_within_groups(totals, ["category"], "_total", "rank_in_category")
+    return ranked.select("category", "product_name", to_double_rounded("_total").alias("total_revenue"), "rank_in_category")
 
 
 def order_gaps(orders_clean: DataFrame, risk_days: int = 30) -> DataFrame:
@@ -267,21 +266,43 @@ def cohort_retention(customers: DataFrame, orders_clean: DataFrame, months: int
     )
 
 
+def _pair_counts(basket: DataFrame) -> DataFrame:
+    """In how many orders each two products occur together."""
+    a = basket.select("order_id", F.col("product_id").alias("product_a_id"))
+    b = basket.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_b_id"))
+    pairs = a.join(b, (a["order_id"] == b["_o"]) & (a["product_a_id"] < b["product_b_id"]))
+    return pairs.groupBy("product_a_id", "product_b_id").agg(F.count(F.lit(1)).alias("times_bought_together"))
+
+
+def promising_baskets(basket: DataFrame, k: int, first_products: int = 100) -> DataFrame:
+    """The rows (order_id, product_id) whose product can be in one of the ``k``
+    most frequent pairs.
+
+    A pair can't occur in more orders than either of its products.  The pairs of
+    the most ordered products are counted first; products in fewer orders than
+    the k-th of these pairs are left out."""
+    orders = stored_copy(basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders")), "product-orders")
+    popular = orders.orderBy(F.desc("_orders"), "product_id").limit(first_products)
+    best = _pair_counts(basket.join(popular, "product_id", "left_semi")).orderBy(F.desc("times_bought_together")).limit(k)
+    found = best.agg(F.count(F.lit(1)).alias("pairs"), F.min("times_bought_together").alias("least")).first()
+    if found["pairs"] < k:
+        return basket
+    return basket.join(orders.where(F.col("_orders") >= found["least"]), "product_id", "left_semi")
+
+
 def bought_together(lines: DataFrame, k: int = 50, products: DataFrame | None = None) -> DataFrame:
     """The k product pairs bought together in the most orders.
 
     Lines are first reduced to distinct (order, product) with a positive
     quantity, so an order contributes each pair once and the pairs of one
-    order are bounded by the catalogue, not by its line count.  Pair counts
+    order are bounded by the catalogue, not by its line count.  Products that
+    can't reach the result are left out before pairs are built.  Pair counts
     are aggregated map-side before the shuffle.  Names come from the cleaned
     catalogue when given (a small table Spark can broadcast after checking its
     size), else from the lines.
     """
-    basket = lines.filter(F.col("quantity") > 0).select("order_id", "product_id").distinct()
-    a = basket.select("order_id", F.col("product_id").alias("product_a_id"))
-    b = basket.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_b_id"))
-    pairs = a.join(b, (a["order_id"] == b["_o"]) & (a["product_a_id"] < b["product_b_id"]))
-    counts = pairs.groupBy("product_a_id", "product_b_id").agg(F.count(F.lit(1)).alias("times_bought_together"))
+    basket = stored_copy(lines.filter(F.col("quantity") > 0).select("order_id", "product_id").distinct(), "baskets")
+    counts = _pair_counts(promising_baskets(basket, k))
     names = (products if products is not None else lines).select("product_id", "product_name").distinct()
     na = names.select(F.col("product_id").alias("_ida"), F.col("product_name").alias("product_a"))
     nb = names.select(F.col("product_id").alias("_idb"), F.col("product_name").alias("product_b"))

@@ -15,6 +15,7 @@ from aislekit.operators import scd
 from aislekit.plans import contracts as c
 from aislekit.plans import feeds
 from aislekit.session import ensure_checkpoint_dir
+from aislekit.sources.files import stored_copy
 from aislekit.sources.storage import committed, exists, publish, remove_own
 
 CUSTOMER_SK = "customer_sk"
@@ -83,8 +84,9 @@ def customer_history_replay(spark: SparkSession, clean_customers: DataFrame, sna
     for label, step in _steps(incremental_labels(clean), snapshot_dir).items():
         current = _read_current(spark, previous)
 
-        def build(tmp: str, current=current, label=label, closed_parts=list(closed_parts)) -> None:
-            offset = _max_key(spark, current, closed_parts)
+        def build(tmp: str, current=current, label=label) -> None:
+            # The version with the highest key is always a current one.
+            offset = current.agg(F.coalesce(F.max(CUSTOMER_SK), F.lit(0))).first()[0]
             merged = customer_history_merge(current, clean, label, F.lit(offset))
             # One write: current versions land in is_current=true, closed ones in is_current=false.
             merged.write.partitionBy("is_current").parquet(tmp)
@@ -105,6 +107,13 @@ def _steps(labels: list[str], snapshot_dir: str) -> dict[str, str]:
     return {label: f"{snapshot_dir}/step_{label}_{key}" for label, key in zip(labels, applied)}
 
 
+def closed_by(spark: SparkSession, snapshot_dir: str, label: str) -> DataFrame | None:
+    """The versions that a batch closed in the history stored below ``snapshot_dir``."""
+    steps = _steps(incremental_labels(spark.read.parquet(f"{snapshot_dir}/clean_customers").withColumn("batch_label", F.col("batch_label").cast("string"))), snapshot_dir)
+    path = f"{steps.get(label)}/is_current=false"
+    return _read_part(spark, path) if label in steps and exists(spark, path) else None
+
+
 def customer_history_changes(spark: SparkSession, feed: DataFrame, clean_customers: DataFrame, snapshot_dir: str) -> DataFrame:
     """What each incremental batch did to the customer history: customers that
     are new or changed, versions opened and closed, and incoming rows dropped,
@@ -185,14 +194,6 @@ def _once(spark: SparkSession, final: str, build) -> None:
     publish(spark, tmp, final)
 
 
-def _max_key(spark: SparkSession, current: DataFrame, closed_parts: list[str]) -> int:
-    """Largest surrogate key stored so far (one aggregate row to the driver)."""
-    keys = current.select(CUSTOMER_SK)
-    for part in closed_parts:
-        keys = keys.unionByName(spark.read.parquet(part).select(CUSTOMER_SK))
-    return int(keys.agg(F.coalesce(F.max(CUSTOMER_SK), F.lit(0))).first()[0])
-
-
 def product_table(clean_products: DataFrame) -> DataFrame:
     """Type-1 product table after every batch, historical first."""
     return scd.scd1_table(clean_products, c.PRODUCT_KEY, PRODUCT_COLUMNS, PRODUCT_SK)
@@ -240,12 +241,23 @@ def grow_ledger(clean_sales: DataFrame, path: str) -> None:
 
 def grow_products(clean_products: DataFrame, path: str) -> None:
     """Bring the stored product table up to date with all batches delivered so
-    far; nothing is written when each of them was applied before."""
+    far; nothing is written when each of them was applied before.  Batches later
+    than all stored ones are applied on their own; the first load, and a batch
+    that arrives after a later one, give the whole table anew."""
     spark = clean_products.sparkSession
     labels = sorted(str(r[0]) for r in clean_products.select("batch_label").distinct().collect())
-    if set(labels) - _applied(spark, path):
-        product_table(clean_products).write.mode("overwrite").parquet(path)
-        _log_applied(spark, path, labels)
+    known = _applied(spark, path)
+    fresh = [label for label in labels if label not in known]
+    if not fresh:
+        return
+    if known and min(fresh) > max(known):
+        table = spark.read.parquet(path)
+        for label in fresh:
+            table = stored_copy(product_upsert(table, clean_products, label), "product-upsert")
+    else:
+        table = product_table(clean_products)
+    table.write.mode("overwrite").parquet(path)
+    _log_applied(spark, path, labels)
 
 
 def _applied(spark: SparkSession, path: str) -> set[str]:

@@ -142,29 +142,17 @@ def bronze_stage(spark: SparkSession, root: str, feeds: dict[str, DataFrame] | N
 def batch_audit(manifest: DataFrame, bronze: dict[str, DataFrame]) -> DataFrame:
     """One row per (entity, load_type, batch_label): expected = declared
     counts of the batch's files (NULL if any file lacks a usable count);
-    actual = rows after cleaning for historical batches and raw rows for
-    incremental ones."""
+    actual = rows as delivered, repeated ones included, as senders declare them."""
     check = delivered.manifest_check(manifest).select(
         "source_file", F.when(F.col("status") == "OK", F.col("declared_count")).alias("_declared")
     )
-    cleaners = {
-        "customer": lambda df: feed_cleaning.clean_customer_feed(df),
-        "product": lambda df: feed_cleaning.clean_product_feed(df),
-        "sales": feed_cleaning.clean_sales_feed,
-    }
     parts = []
     for entity, rows in bronze.items():
         files = rows.select("load_type", "batch_label", "source_file").distinct().join(check, "source_file", "left")
         expected = files.groupBy("load_type", "batch_label").agg(
             F.sum("_declared").alias("expected"), F.count_if(F.col("_declared").isNull()).alias("_missing")
         ).select("load_type", "batch_label", F.when(F.col("_missing") == 0, F.col("expected")).alias("expected"))
-        raw_counts = rows.filter(F.col("load_type") == "incremental").groupBy("load_type", "batch_label").agg(
-            F.count(F.lit(1)).alias("actual")
-        )
-        clean_counts = cleaners[entity](rows.filter(F.col("load_type") == "historical")).groupBy(
-            "load_type", "batch_label"
-        ).agg(F.count(F.lit(1)).alias("actual"))
-        actual = raw_counts.unionByName(clean_counts)
+        actual = rows.groupBy("load_type", "batch_label").agg(F.count(F.lit(1)).alias("actual"))
         parts.append(expected.join(actual, ["load_type", "batch_label"], "full").select(
             F.lit(entity).alias("entity"), "load_type", "batch_label", F.col("expected").cast("long").alias("expected"),
             F.coalesce("actual", F.lit(0)).cast("long").alias("actual"),

@@ -147,12 +147,8 @@ def test_silver_audit_counts(spark, data_root):
     feeds = _feeds(spark, tables)
     audit = {(r["entity"], r["batch_label"]): r for r in
              jobs.batch_audit(read_table(spark, tables, "feed_manifest"), feeds).collect()}
-    raw = feeds["sales"].filter("load_type = 'incremental'").groupBy("batch_label").count().collect()
-    for label, n in raw:
-        assert audit[("sales", label)]["actual"] == n
-    row = audit[("sales", "2023-12-31")]
-    from aislekit.plans.feeds import clean_sales_feed
-
-    assert row["actual"] == clean_sales_feed(feeds["sales"]).filter("batch_label = '2023-12-31'").count()
+    for entity, feed in feeds.items():
+        for label, n in feed.groupBy("batch_label").count().collect():
+            assert audit[(entity, label)]["actual"] == n
     for r in audit.values():
         assert r["status"] == ("PASS" if r["difference"] == 0 else "FAIL")

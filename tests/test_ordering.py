@@ -9,15 +9,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from aislekit.operators import ordering
 from aislekit.operators.ordering import (
     asc,
     cumulative,
+    dense_rank_within_groups,
     desc,
     equal_count_tiles,
     global_rank,
     number_within_groups,
     previous_within_groups,
     running_total_with_ties,
+    with_order_bucket,
 )
 
 
@@ -36,6 +39,12 @@ def frame(spark):
     return spark.createDataFrame(_rows(), "id long, grp string, v double, m int")
 
 
+@pytest.fixture(autouse=True)
+def divided(monkeypatch):
+    """The small tables of these tests are divided like large ones."""
+    monkeypatch.setattr(ordering, "SMALL_ROWS", 0)
+
+
 @pytest.fixture(params=["2", "5", "8"])
 def buckets(spark, request):
     old = spark.conf.get("spark.sql.shuffle.partitions")
@@ -100,24 +109,33 @@ def test_empty_input(spark):
     assert global_rank(empty, "v").count() == 0
 
 
-def test_many_partitions_use_a_thinned_sample(spark):
-    from aislekit.operators import ordering
-
-    df = spark.range(50000).withColumn("v", (F.col("id") * 7919) % 97).repartition(ordering.DIRECT_SAMPLE_MAX_PARTITIONS + 6)
+def test_many_input_partitions(spark):
+    df = spark.range(50000).withColumn("v", (F.col("id") * 7919) % 97).repartition(70)
     ours = cumulative(df, [asc("v"), asc("id")], row_number="rn")
     plain = df.select("id", F.row_number().over(Window.orderBy("v", "id")).alias("rn"))
     assert _as_dict(ours, "id", "rn") == _as_dict(plain, "id", "rn")
-    assert len(ordering.bucket_boundaries(df, [asc("v"), asc("id")], 8)) >= 4
 
 
 @pytest.mark.parametrize("count", [3, 64, 65, 300])
-def test_bucket_search_paths_agree_with_plain_window(frame, count):
+def test_any_number_of_buckets_agrees_with_plain_window(frame, count):
     ours = cumulative(frame, [desc("grp"), asc("v"), asc("id")], row_number="rn", buckets=count)
     w = Window.orderBy(F.col("grp").desc_nulls_last(), F.col("v").asc_nulls_first(), "id")
     plain = frame.select("id", F.row_number().over(w).alias("rn"))
     assert _as_dict(ours, "id", "rn") == _as_dict(plain, "id", "rn")
 
 
+def test_hot_group_is_spread_over_buckets(frame, buckets):
+    sizes = with_order_bucket(frame, [asc("grp"), asc("id")]).where("grp = 'hot'").groupBy("_order_bucket").count().collect()
+    assert len(sizes) > 1 or buckets == 2
+
+
+def test_dense_rank_matches_plain_window(frame, buckets):
+    ours = dense_rank_within_groups(frame, ["grp"], "v", "r")
+    w = Window.partitionBy("grp").orderBy(F.col("v").desc_nulls_last())
+    plain = frame.select("id", F.dense_rank().over(w).alias("r"))
+    assert _as_dict(ours, "id", "r") == _as_dict(plain, "id", "r")
+
+
 def test_input_is_computed_once(spark, frame):
     computed = spark.sparkContext.accumulator(0)
 
@@ -128,3 +146,9 @@ def test_input_is_computed_once(spark, frame):
     counted = frame.withColumn("id", F.udf(count, "long")(F.col("id").cast("long")))
     assert cumulative(counted, [asc("v"), asc("id")]).count() == frame.count()
     assert computed.value == frame.count()
+
+
+def test_small_table_is_one_bucket(frame, monkeypatch):
+    monkeypatch.setattr(ordering, "SMALL_ROWS", 1000)
+    assert with_order_bucket(frame, [asc("id")]).select("_order_bucket").distinct().count() == 1
+    assert sorted(r.n for r in cumulative(frame, [asc("id")], row_number="n").collect()) == list(range(1, frame.count() + 1))
