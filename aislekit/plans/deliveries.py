@@ -129,7 +129,8 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> int:
 
 
 def _write_row(spark: SparkSession, row: tuple, path: str) -> None:
-    spark.createDataFrame([row], LOG).coalesce(1).write.mode("overwrite").parquet(path)
+    fields = [field.split() for field in LOG.split(", ")]
+    spark.range(1, numPartitions=1).select(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, fields))).write.mode("overwrite").parquet(path)
 
 
 def _finished(spark: SparkSession, root: str) -> list[str]:
