@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from aislekit import code_key
-from aislekit.plans import feed_reports, feeds, silver, star
+from aislekit.plans import feed_reports, feeds, sales_periods, silver, star
 from aislekit.plans.contracts import FEED_TABLES
 from aislekit.sources.files import expose_to_sql, fresh_run_dir, output_root
 from aislekit.sources.storage import content_key, exists, publish
@@ -211,3 +211,15 @@ def customer_history_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.customer_history_changes(
         spark, read_table(spark, tables_dir, "customer_feed"), _customers(spark, tables_dir), history_dir(spark, tables_dir)
     )
+
+
+def store_last_30_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and day figures over 30 days; the daily summaries are stored, so
+    that any other period can be answered from them."""
+    summaries = silver_table(spark, tables_dir, "sales_feed", "store_days", lambda: sales_periods.daily_store_summaries(_ledger(spark, tables_dir)))
+    return sales_periods.store_last_days(summaries)
+
+
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = star_tables(spark, tables_dir)
+    return sales_periods.sales_subtotals(t["fact_sales"], t["dim_product"], t["dim_customer"])
