@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.sources.files import stored_copy
@@ -112,3 +112,31 @@ def apply_order_batches(orders: DataFrame, items: DataFrame, stock: DataFrame, n
     for name, table in (("orders", orders), ("order_items", items), ("stock", stock)):
         table.write.parquet(f"{out_dir}/{name}")
     return reports
+
+
+LINE_COLUMNS = ["item_id", "product_id", "quantity", "unit_price", "discount_percent"]
+
+
+def order_batch_corrections(new_orders: DataFrame, new_items: DataFrame) -> DataFrame:
+    """What a batch changed in the lines of orders that an earlier batch already carried.
+
+    An order is compared with the latest earlier batch that has it.  Each
+    distinct line that occurs more often in one of the two gives a row: 'added'
+    if that is the later batch, else 'removed', with the difference in number as
+    ``copies``.  So a line with a changed value gives one row of either kind.
+    NULL equals NULL, and the order of lines doesn't matter.
+
+    Lines are counted before they are joined, and only those of repeated orders
+    are compared; the window holds the batches of one order."""
+    sent = new_orders.where("order_id IS NOT NULL AND batch_label IS NOT NULL").select("order_id", "batch_label").distinct()
+    before = F.lag("batch_label").over(Window.partitionBy("order_id").orderBy("batch_label"))
+    repeated = sent.withColumn("previous_batch", before).where("previous_batch IS NOT NULL")
+    lines = new_items.groupBy("order_id", F.col("batch_label").alias("carried_by"), *LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    sides = repeated.select("*", F.explode(F.array(
+        F.struct(F.col("batch_label").alias("carried_by"), F.lit(1).alias("sign")),
+        F.struct(F.col("previous_batch").alias("carried_by"), F.lit(-1).alias("sign")))).alias("side"))
+    compared = sides.select("order_id", "batch_label", "previous_batch", "side.*").join(lines, ["order_id", "carried_by"])
+    differences = compared.groupBy("batch_label", "previous_batch", "order_id", *LINE_COLUMNS).agg(F.sum(F.col("sign") * F.col("n")).alias("more"))
+    return differences.where("more <> 0").select(
+        "batch_label", "previous_batch", "order_id", *LINE_COLUMNS,
+        F.when(F.col("more") > 0, "added").otherwise("removed").alias("change"), F.abs("more").alias("copies"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.plans import order_batch, shop, shop_catalog, shop_quarantine, shop_reports
+from aislekit.plans import order_batch, shop, shop_catalog, shop_quarantine, shop_reports, shop_sql_tables
 from aislekit.sources.files import fresh_run_dir, stored_copy
 from aislekit.sources.tables import read_table
 
@@ -191,6 +191,15 @@ def apply_order_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def order_batch_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_batch.order_batch_corrections(*[read_table(spark, tables_dir, n) for n in ("shop_new_orders", "shop_new_order_items")])
+
+
+def shop_sql_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the shop into SQL tables; returns the order details read from them by name."""
+    return shop_sql_tables.shop_sql_tables_job(*_four(spark, tables_dir), fresh_run_dir(spark, "shop_sql_tables"))
+
+
 def order_analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the job into a fresh folder; when the load is refused the issue log is still returned."""
     from aislekit.plans import order_analytics_job as job

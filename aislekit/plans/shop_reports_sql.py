@@ -281,3 +281,34 @@ SELECT count(*) FILTER (WHERE status = 'DELIVERED') AS delivered,
 PRICE_TIER_COUNTS_SQL = """
 SELECT CASE WHEN cost_price < 1000 THEN 'Budget' WHEN cost_price BETWEEN 1000 AND 3000 THEN 'Mid-Range' ELSE 'Premium' END AS price_tier,
        count(*) AS products, avg(cost_price) AS average_price FROM shop_products GROUP BY 1"""
+
+ORDER_BATCH_CORRECTIONS_SQL = """
+WITH repeated AS (
+    SELECT later.order_id, later.batch_label, max(earlier.batch_label) AS previous_batch
+    FROM (SELECT DISTINCT order_id, batch_label FROM shop_new_orders) later
+    JOIN (SELECT DISTINCT order_id, batch_label FROM shop_new_orders) earlier
+      ON earlier.order_id = later.order_id AND earlier.batch_label < later.batch_label
+    GROUP BY ALL
+),
+after_lines AS (
+    SELECT r.batch_label, r.previous_batch, r.order_id, item_id, product_id, quantity, unit_price, discount_percent
+    FROM repeated r JOIN shop_new_order_items i ON i.order_id = r.order_id AND i.batch_label = r.batch_label
+),
+before_lines AS (
+    SELECT r.batch_label, r.previous_batch, r.order_id, item_id, product_id, quantity, unit_price, discount_percent
+    FROM repeated r JOIN shop_new_order_items i ON i.order_id = r.order_id AND i.batch_label = r.previous_batch
+)
+SELECT *, 'added' AS change, count(*) AS copies FROM (SELECT * FROM after_lines EXCEPT ALL SELECT * FROM before_lines) GROUP BY ALL
+UNION ALL
+SELECT *, 'removed' AS change, count(*) AS copies FROM (SELECT * FROM before_lines EXCEPT ALL SELECT * FROM after_lines) GROUP BY ALL
+"""
+
+ORDER_DETAILS_WITH_DEFAULTS_SQL = """
+SELECT i.item_id, i.order_id, CASE WHEN o.status = 'PLACED' THEN 'Pending' ELSE o.status END AS status,
+       CASE WHEN c.customer_id IS NOT NULL THEN coalesce(c.customer_type IN ('PREMIUM', 'VIP'), false) END AS is_premium,
+       p.product_name, i.quantity, i.unit_price, coalesce(i.discount_percent, 0) AS discount_percent
+FROM shop_order_items i
+JOIN shop_orders o ON o.order_id = i.order_id
+JOIN shop_products p ON p.product_id = i.product_id
+LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+"""

@@ -21,6 +21,7 @@ snapshot plus the new ledger rows; its size is bounded by stores x hours.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +54,19 @@ def stage_deliveries(feed: DataFrame, source_dir: str) -> list[str]:
     return labels
 
 
-def _stored(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
+def stored_before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
+    """The rows that epochs before ``epoch`` wrote, or None if there are none yet."""
     if not exists(spark, path):
         return None
     return spark.read.parquet(path).filter(F.col("epoch") < epoch)
 
 
+def write_epoch(rows: DataFrame, epoch: int, path: str) -> None:
+    """Write what ``epoch`` adds to a table; a repeated epoch replaces its own rows only."""
+    (rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("epoch").parquet(path))
+
+
 def _hourly(rows: DataFrame) -> DataFrame:
     dated = rows.filter(F.col("transaction_date").isNotNull())
     start = F.date_trunc("hour", "transaction_date")
@@ -68,23 +76,28 @@ def _hourly(rows: DataFrame) -> DataFrame:
              "transactions", "_rev")
 
 
-def process_micro_batch(batch: DataFrame, epoch: int, work_dir: str) -> None:
-    """Append the batch's new transactions to the ledger and refresh the hourly table."""
+def append_to_ledger(batch: DataFrame, epoch: int, work_dir: str) -> DataFrame:
+    """Append the batch's new transactions to the ledger and return them as stored."""
     spark = batch.sparkSession
-    ledger_path, hourly_path = f"{work_dir}/ledger", f"{work_dir}/hourly"
+    ledger_path = f"{work_dir}/ledger"
     cleaned = clean_sales_feed(batch)
     first = F.min_by(F.struct(*[F.col(x) for x in LEDGER_COLUMNS if x != c.SALES_KEY]), F.col("batch_label"))
     firsts = cleaned.groupBy(c.SALES_KEY).agg(first.alias("_r")).select(
         c.SALES_KEY, *[F.col(f"_r.{x}").alias(x) for x in LEDGER_COLUMNS if x != c.SALES_KEY]
     )
-    stored = _stored(spark, ledger_path, epoch)
+    stored = stored_before(spark, ledger_path, epoch)
     fresh = firsts if stored is None else firsts.join(stored.select(c.SALES_KEY), c.SALES_KEY, "left_anti")
-    (fresh.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch").parquet(ledger_path))
-    added = spark.read.parquet(ledger_path).filter(F.col("epoch") == epoch)
+    write_epoch(fresh, epoch, ledger_path)
+    return spark.read.parquet(ledger_path).filter(F.col("epoch") == epoch)
+
+
+def process_micro_batch(batch: DataFrame, epoch: int, work_dir: str) -> None:
+    """Append the batch's new transactions to the ledger and refresh the hourly table."""
+    hourly_path = f"{work_dir}/hourly"
+    added = append_to_ledger(batch, epoch, work_dir)
 
     update = _hourly(added)
-    previous = _stored(spark, hourly_path, epoch)
+    previous = stored_before(batch.sparkSession, hourly_path, epoch)
     if previous is not None:
         last = previous.agg(F.max("epoch")).first()[0]
         prior = previous.filter(F.col("epoch") == last).select(
@@ -93,22 +106,21 @@ def process_micro_batch(batch: DataFrame, epoch: int, work_dir: str) -> None:
         update = prior.unionByName(update).groupBy("store_location", "window_start", "window_end").agg(
             F.sum("transactions").alias("transactions"), F.sum("_rev").alias("_rev")
         )
-    (update.select("store_location", "window_start", "window_end", "transactions",
-                   F.col("_rev").cast(REVENUE_TYPE).alias("revenue_exact"))
-     .withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch").parquet(hourly_path))
+    write_epoch(update.select("store_location", "window_start", "window_end", "transactions",
+                              F.col("_rev").cast(REVENUE_TYPE).alias("revenue_exact")), epoch, hourly_path)
 
 
 def start_sales_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, work_dir: str
+    spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
+    take: Callable[[DataFrame, int, str], None] = process_micro_batch,
 ) -> StreamingQuery:
     """Process every delivery that arrived in ``source_dir``, one at a time in
-    order of arrival, and stop; progress is checkpointed under ``work_dir/_checkpoint`` so a later
+    order of arrival, and stop.  ``take`` gets each delivery, its epoch and ``work_dir``; progress is checkpointed under ``work_dir/_checkpoint`` so a later
     start continues where the last one ended."""
     def process(arrived: DataFrame, epoch: int) -> None:
         paths = [r["path"] for r in arrived.collect()]
         if paths:
-            process_micro_batch(arrived.sparkSession.read.schema(schema).parquet(*paths), epoch, work_dir)
+            take(arrived.sparkSession.read.schema(schema).parquet(*paths), epoch, work_dir)
 
     # The path of a delivery is a file of its own, so a micro-batch is one delivery.
     stream = spark.readStream.schema(ARRIVAL).option("maxFilesPerTrigger", 1).parquet(f"{source_dir}/arrived")
@@ -135,9 +147,9 @@ def read_hourly(spark: SparkSession, work_dir: str) -> DataFrame:
     )
 
 
-def run_to_end(spark: SparkSession, feed: DataFrame, work_dir: str) -> None:
+def run_to_end(spark: SparkSession, feed: DataFrame, work_dir: str, take: Callable[[DataFrame, int, str], None] = process_micro_batch) -> None:
     """Stage a delivered feed and stream it through to the end."""
     source = f"{work_dir}/arrivals"
     stage_deliveries(feed, source)
-    query = start_sales_stream(spark, source, feed.schema, work_dir)
+    query = start_sales_stream(spark, source, feed.schema, work_dir, take)
     query.awaitTermination()

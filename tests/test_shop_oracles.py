@@ -49,6 +49,8 @@ CASES = [
     (q.categories_above_mean_price, sql.CATEGORIES_ABOVE_MEAN_PRICE_SQL),
     (q.delivery_counts, sql.DELIVERY_COUNTS_SQL),
     (q.price_tier_counts, sql.PRICE_TIER_COUNTS_SQL),
+    (q.order_batch_corrections, sql.ORDER_BATCH_CORRECTIONS_SQL),
+    (q.shop_sql_tables_job, sql.ORDER_DETAILS_WITH_DEFAULTS_SQL),
 ]
 
 
