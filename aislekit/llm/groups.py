@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from aislekit.llm.stored import stored
 
+#: One of so many members of a block represents its group in all other blocks.
+REPRESENTED = 16
+
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of complete groups and the bounds of the groups in them, from
@@ -75,3 +78,38 @@ def components(links: DataFrame) -> DataFrame:
         joined = hung.join(low, F.col("a") == F.col("node"))
         edges = stored(joined.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
                        .select("e.a", "e.b").where("a <> b").distinct(), "links")
+
+
+def links_within_groups(members: DataFrame, sizes: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that connect all rows of a group that are connected by links between its members.
+
+    ``members`` has an ``id`` for each ``key`` it belongs to, ``sizes`` the number of
+    ``blocks`` of each key, and ``compare`` finds the links among the rows (id, task)
+    of each task.  A group of one block is one task.  In a larger one, each block
+    is compared with itself and with representatives of the whole group first,
+    which connects nearly all members of a group of copies.  Rows in the largest
+    connected part need no comparison with each other any more; all others are
+    then compared with every row of the group.  So the work of a group of copies
+    grows with its size, not with its square, and no link is left out.  Only a
+    group of mostly different rows still costs the square of its blocks."""
+    own = F.pmod(F.xxhash64("id"), "blocks")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    represents = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks") * REPRESENTED) == 0
+    placed = members.join(sizes, "key")
+    blocks = F.when((F.col("blocks") > 1) & represents, every).otherwise(F.array(own))
+    first = stored(compare(placed.select("id", F.explode(F.transform(blocks, lambda b: F.xxhash64("key", b))).alias("task"))), "block-links")
+    large = sizes.where("blocks > 1")
+    if large.isEmpty():
+        return first
+
+    found = components(first)
+    parts = members.join(large, "key").join(found, F.col("id") == F.col("node"), "left").select("id", "key", "blocks", F.coalesce("component", "id").alias("component"))
+    counted = parts.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = counted.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("joined"), F.sum("n").alias("n")).where("joined < n")
+    open_groups = parts.join(largest, "key").withColumn("apart", F.col("component") != F.col("largest")).withColumn("strips", F.ceil((F.col("n") - F.col("joined")) / F.col("n") * F.col("blocks")))
+    # A task is a block of all rows with a strip of those that stand apart.
+    with_strips = F.transform(F.sequence(F.lit(0).cast("long"), F.col("strips") - 1), lambda s: F.xxhash64("key", s, own))
+    strip = F.pmod(F.xxhash64("id", F.lit(2)), "strips")
+    with_blocks = F.when(F.col("apart"), F.transform(every, lambda b: F.xxhash64("key", strip, b))).otherwise(F.array().cast("array<long>"))
+    second = open_groups.select("id", F.explode(F.array_distinct(F.concat(with_strips, with_blocks))).alias("task"))
+    return first.union(compare(second))

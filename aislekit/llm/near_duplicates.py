@@ -15,8 +15,9 @@
 A pair at the threshold is missed with a probability of about 1 in 30,000.
 Rows that are connected already are never compared again, so a group of copies
 yields one row for each member, not one for each pair.  Buckets and groups that
-are too large for one task are cut into blocks, and each pair of blocks is a
-task of its own.
+are too large for one task are cut into blocks.  Each block is compared with
+representatives of the whole group, and only rows that these don't connect are
+compared with the other blocks.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.llm.groups import components, first_reachable, whole_groups
+from aislekit.llm.groups import components, first_reachable, links_within_groups, whole_groups
 from aislekit.llm.marks import divided
 from aislekit.llm.stored import lasting, stored, working_tables
 from aislekit.llm.text_arrays import Texts, mix, powers, spans
@@ -164,14 +165,6 @@ def _connected(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.nda
     return first_reachable(len(sizes), linked)
 
 
-def _in_blocks(rows: DataFrame, key: str, blocks: str) -> DataFrame:
-    """A row for each task that compares it: one, or one with each other block of its key."""
-    own = F.pmod(F.xxhash64("id"), F.col(blocks))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1), lambda b: (b != own) | (F.col(blocks) == 1))
-    task = F.transform(others, lambda b: F.xxhash64(F.col(key), F.least(b, own), F.greatest(b, own)))
-    return rows.withColumn("task", F.explode(task)).drop(key, blocks)
-
-
 def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Components of texts whose shingle sets have a similarity of ``percent`` or more.
 
@@ -192,27 +185,32 @@ def _components_of(picked: DataFrame, percent: int) -> DataFrame:
     classes = stored(rows.where("id is not null and digest is not null").groupBy("digest")
                      .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"), F.first("bands").alias("bands")), "classes")
 
-    entries = classes.select("id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").count().where("count > 1").select("band", F.ceil(F.col("count") / BUCKET_BLOCK).alias("blocks"))
+    entries = classes.select("id", F.explode("bands").alias("key"))
+    shared = stored(entries.groupBy("key").count().where("count > 1").select("key", F.ceil(F.col("count") / BUCKET_BLOCK).alias("blocks")), "buckets")
     bits = classes.select("id", "bits")
-    tasks = _in_blocks(entries.join(shared, "band"), "band", "blocks").join(bits, "id")
-    candidates = tasks.repartition("task").sortWithinPartitions("task", "id").mapInArrow(tidy(_candidates(percent / 100)), "a long, b long")
+
+    def similar(tasks: DataFrame) -> DataFrame:
+        return tasks.join(bits, "id").repartition("task").sortWithinPartitions("task", "id").mapInArrow(tidy(_candidates(percent / 100)), "a long, b long")
+
+    candidates = links_within_groups(entries, shared, similar)
     groups = components(candidates)
 
     members = groups.union(groups.select("component", "component")).distinct().toDF("id", "group")
     members = stored(members.join(classes.select("id", "n_shingles"), "id"), "groups")
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / GROUP_BLOCK).alias("blocks"))
+    blocks = stored(members.groupBy(F.col("group").alias("key")).agg(F.ceil(F.sum("n_shingles") / GROUP_BLOCK).alias("blocks")), "group-sizes")
     # Most texts belong to no group; they aren't moved.
-    likely = divided(picked.select(F.col("id").alias("key"), "text"), members.select(F.col("id").alias("key")))[0]
-    texts = members.select("id", "group").join(likely.withColumnRenamed("key", "id"), "id")
+    likely = divided(picked.select(F.col("id").alias("key"), "text"), members.select(F.col("id").alias("key")))[0].withColumnRenamed("key", "id")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s.view(np.int64) for t in spans(batch.column("text")) for s in shingle_sets(t)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("group"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "group", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("task"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "task", "shingles"])
+
+    def alike(tasks: DataFrame) -> DataFrame:
+        sets = tasks.join(likely, "id").select("id", "task", "text").mapInArrow(tidy(shingles), "id long, task long, shingles array<long>")
+        return sets.repartition("task").sortWithinPartitions("task", "id").mapInArrow(tidy(_confirmed(percent)), "a long, b long")
 
-    sets = texts.mapInArrow(tidy(shingles), "id long, group long, shingles array<long>").join(blocks, "group")
-    links = _in_blocks(sets, "group", "blocks").repartition("task").sortWithinPartitions("task", "id").mapInArrow(tidy(_confirmed(percent)), "a long, b long")
+    links = links_within_groups(members.select("id", F.col("group").alias("key")), blocks, alike)
     found = components(links)
 
     component = classes.select("digest", "id").join(found, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("component"))

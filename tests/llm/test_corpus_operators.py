@@ -8,12 +8,15 @@ import re
 import tempfile
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aislekit.llm.exact_search import highest_products
 from aislekit.llm.html_text import page_texts, visible_text
+from aislekit.llm import near_duplicates as near_duplicate_texts
+from aislekit.llm.groups import components, links_within_groups
 from aislekit.llm.near_duplicates import near_duplicates
 from aislekit.llm.personal_data import entities, personal_data, without_personal_data
 from aislekit.llm.quality_rules import measures, quality_verdicts
@@ -30,7 +33,10 @@ def prose(draw: random.Random, words: int) -> str:
     return " ".join("".join(draw.choice("abcdefgh") for _ in range(draw.randint(2, 7))) for _ in range(words))
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("bucket,group", [(near_duplicate_texts.BUCKET_BLOCK, near_duplicate_texts.GROUP_BLOCK), (2, 100)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, bucket, group):
+    monkeypatch.setattr(near_duplicate_texts, "BUCKET_BLOCK", bucket)
+    monkeypatch.setattr(near_duplicate_texts, "GROUP_BLOCK", group)
     draw = random.Random(3)
     texts = []
     for _ in range(12):
@@ -61,6 +67,31 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [(r["component_id"], r["kept"]) for r in alone] == [(None, True)] * 2
 
 
+def test_work_grows_with_the_size_of_a_group_and_no_link_is_lost(spark):
+    """A group of copies with 40 other members; members of the same kind are linked."""
+    compared = []
+
+    def kinds(ids):
+        return F.when((ids < 2000) & (ids % 50 == 7), ids % 3 + 1).otherwise(0)
+
+    def compare(tasks):
+        compared[-1] += tasks.count()
+        first = tasks.groupBy("task", kinds(F.col("id")).alias("kind")).agg(F.min("id").alias("b"))
+        return tasks.withColumn("kind", kinds(F.col("id"))).join(first, ["task", "kind"]).select(F.col("id").alias("a"), "b").where("a <> b")
+
+    for size in (4000, 8000):
+        compared.append(0)
+        members = spark.range(size).select("id", F.lit(1).alias("key"))
+        sizes = spark.createDataFrame([(1, size // 100)], "key int, blocks long")
+        found = {r.node: r.component for r in components(links_within_groups(members, sizes, compare)).collect()}
+        kind = lambda k: k % 3 + 1 if k < 2000 and k % 50 == 7 else 0
+        first = {}
+        for k in range(size):
+            first.setdefault(kind(k), k)
+        assert all(found.get(k, k) == first[kind(k)] for k in range(size))
+    assert compared[0] < 4000 * 3 and compared[1] < 2.2 * compared[0]
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.integers(-9, 9, (400, 6))
