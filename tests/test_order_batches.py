@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from aislekit.plans import shop_queries
-from aislekit.plans.order_batch import apply_order_batches
+from aislekit.plans.order_batch import apply_order_batches, order_batch_corrections
 
 
 def test_rejected_batch_changes_nothing_and_can_be_sent_again(spark, tmp_path):
@@ -44,3 +44,15 @@ def test_delivered_batches(spark, data_root):
     # The second holds a negative quantity and comes again as the third; the fourth repeats an
     # order of an earlier one; the fifth exceeds any stock.
     assert [status[k] for k in sorted(status)][:5] == ["APPLIED", "REJECTED", "APPLIED", "REJECTED", "REJECTED"]
+
+
+def test_corrections_count_repeated_lines_and_compare_with_the_latest_earlier_batch(spark):
+    # Made-up batches: O1 comes three times, the last time with one of two equal lines and a changed quantity.
+    orders = spark.createDataFrame([("1", "O1"), ("2", "O1"), ("4", "O1"), ("4", "O1"), ("3", "O2"), ("4", None)], "batch_label string, order_id string")
+    lines = [("1", "O1", "I1", 1, None), ("2", "O1", "I1", 1, None), ("2", "O1", "I2", 2, 5.0), ("2", "O1", "I2", 2, 5.0), ("2", "O1", "I3", 1, 0.0),
+             ("4", "O1", "I3", 4, 0.0), ("4", "O1", "I2", 2, 5.0), ("4", "O1", "I1", 1, None), ("3", "O2", "I9", 1, 0.0), ("4", None, "I8", 1, 0.0)]
+    items = spark.createDataFrame(lines, "batch_label string, order_id string, item_id string, quantity int, discount_percent double").selectExpr("*", "'P' AS product_id", "1.5D AS unit_price")
+    found = order_batch_corrections(orders, items).select("batch_label", "previous_batch", "order_id", "item_id", "quantity", "change", "copies")
+    assert sorted(map(tuple, found.collect())) == [
+        ("2", "1", "O1", "I2", 2, "added", 2), ("2", "1", "O1", "I3", 1, "added", 1),
+        ("4", "2", "O1", "I2", 2, "removed", 1), ("4", "2", "O1", "I3", 1, "removed", 1), ("4", "2", "O1", "I3", 4, "added", 1)]
