@@ -2,29 +2,33 @@
 
 Texts are measured (words, symbols, repeated lines and passages).  For each
 language and source, the minimum-covariance-determinant estimate describes its
-regular texts: from a start at the medians, mean and covariance are taken over
-the closest half of the texts, distances are measured anew, and so on.  Junk that
-is in the minority cannot pull such an estimate towards itself.  Texts whose
-Mahalanobis distance is too large are rejected.
-
-Each language has such an estimate too.  It judges the texts of sources that
-are too small for one of their own, and of sources whose regular text is itself
-unusual for the language, as junk is there in the majority.
+regular texts: the mean and covariance of that half of the texts whose
+covariance has the smallest determinant.  It is searched from several starts.
+Each step takes mean and covariance over the closest half of the texts and
+measures distances anew, until the determinant stops falling.  Junk in the
+minority cannot pull such an estimate towards itself.  Texts whose Mahalanobis
+distance is too large are rejected.
+
+Each language has such an estimate too.  Those of its sources lean on it by the
+weight of ``PRIOR_TEXTS`` texts, and a text's distances from both are multiplied,
+each raised to its share by the same weight.  So the texts of a small source are
+judged mostly by their language, and so are sources in which junk is the majority.
 
 The steps are aggregations over one small table of measurements, so a source
-may hold any share of all texts.  The estimate of a source is drawn towards
-that of its language by the weight of ``PRIOR_TEXTS`` texts.
+may hold any share of all texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from aislekit.llm.stored import lasting, stored, working_tables
 from aislekit.llm.text_arrays import Texts, segment_sums, spans
@@ -33,15 +37,14 @@ from aislekit.llm.workers import tidy
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 FEATURES = 5
-#: Share of the texts on which each estimate rests, and the number of steps.
-CORE_SHARE, STEPS = 0.5, 3
-#: Weight of the language in a source's estimate, and texts that a source needs to be judged by its own.
+#: Share of the texts on which each estimate rests, starts of the search, and the least fall of the determinant for which it goes on.
+CORE_SHARE, STARTS, LEAST_FALL = 0.5, 4, 1e-2
+#: Weight of the language in a source's estimate and verdicts, in texts.
 PRIOR_TEXTS = 50
-#: Squared distance from its language beyond which a source's center isn't trusted.
-MOST_CENTER_DISTANCE = 50.0
 #: First quartile of the chi-squared distribution with five degrees of freedom.
 REGULAR_QUARTILE = 2.67
-GROUPS = ["lang", "source", "whole"]
+#: Least scale of squared distances, for sources whose texts are all alike.
+LEAST_SCALE = 0.2
 #: Least standard deviation of each feature; many sources have no symbols or repeats at all.
 LEAST_SPREAD = (0.3, 0.3, 0.15, 0.15, 0.15)
 
@@ -103,65 +106,94 @@ def distance(center: str, inverse: str) -> Column:
     return sum(gap[i] * gap[j] * F.col(inverse)[i * FEATURES + j] for i in range(FEATURES) for j in range(FEATURES))
 
 
-def _estimates(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Center and inverse covariance from sums over a source's texts and over its language's."""
-    for table in tables:
-        centers, inverses = [], []
-        for row in table.itertuples():
-            weight = PRIOR_TEXTS / row.lang_n
-            n = row.n + PRIOR_TEXTS
-            center = (np.array(row.sums) + weight * np.array(row.lang_sums)) / n
-            square = (np.array(row.squares) + weight * np.array(row.lang_squares)).reshape(FEATURES, FEATURES) / n
-            spread = square - np.outer(center, center) + np.diag(np.square(LEAST_SPREAD))
-            centers.append(center)
-            inverses.append(np.linalg.inv(spread).ravel())
-        yield pd.DataFrame({"lang": table["lang"], "source": table["source"], "whole": table["whole"], "center": centers, "inverse": inverses})
-
-
-def robust_estimates(texts: DataFrame) -> DataFrame:
-    """``center``, ``inverse`` and ``scale`` (by which squared distances exceed those of
-    regular data) for each lang and source of a table with features ``x``, and, where
-    ``whole`` is true and the source null, for each lang."""
-    texts = texts.select("lang", "source", F.lit(False).alias("whole"), "x").union(texts.select("lang", F.lit(None).cast("string"), F.lit(True), "x"))
+@F.pandas_udf(StructType([StructField("inverse", ArrayType(DoubleType())), StructField("determinant", DoubleType())]))
+def _inverted(covariance: pd.Series) -> pd.DataFrame:
+    matrices = np.array(covariance.tolist(), dtype=float).reshape(-1, FEATURES, FEATURES)
+    return pd.DataFrame({"inverse": list(np.linalg.inv(matrices).reshape(len(matrices), -1)), "determinant": np.linalg.det(matrices)})
+
+
+def _starts(points: DataFrame, starts: int) -> DataFrame:
+    """Centers from which the search begins: each group's medians and texts drawn from it."""
     medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(FEATURES)))
+    drawn = [F.min_by("x", F.xxhash64(F.lit(k), "x")) for k in range(1, starts)]
     flat = np.diag(1 / np.square(LEAST_SPREAD)).ravel().tolist()
-    now = texts.groupBy(GROUPS).agg(medians.alias("center")).withColumn("inverse", F.array(*map(F.lit, flat)))
-    for _ in range(STEPS):
-        measured = stored(_with_estimates(texts, now).select(*GROUPS, "x", distance("center", "inverse").alias("d")), "distances")
-        limits = measured.groupBy(GROUPS).agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
-        core = _with_estimates(measured, limits).where("d <= limit")
-        sums = [F.sum(F.col("x")[i]) for i in range(FEATURES)]
-        squares = [F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(FEATURES) for j in range(FEATURES)]
-        own = stored(core.groupBy(GROUPS).agg(F.count("*").alias("n"), F.array(*sums).alias("sums"), F.array(*squares).alias("squares")), "sums")
-        wide = own.where("whole").select("lang", F.col("n").alias("lang_n"), F.col("sums").alias("lang_sums"), F.col("squares").alias("lang_squares"))
-        joined = own.alias("o").join(wide.alias("w"), F.expr("o.lang <=> w.lang")).select("o.*", "lang_n", "lang_sums", "lang_squares")
-        now = stored(joined.mapInPandas(_estimates, "lang string, source string, whole boolean, center array<double>, inverse array<double>"), "estimates")
-    measured = _with_estimates(texts, now).select(*GROUPS, distance("center", "inverse").alias("d"))
-    scales = measured.groupBy(GROUPS).agg(F.count("*").alias("texts"), F.greatest(F.percentile_approx("d", 0.25, 1000) / REGULAR_QUARTILE, F.lit(0.2)).alias("scale"))
-    return _with_estimates(now, scales)
-
-
-def judges(estimates: DataFrame) -> DataFrame:
-    """The estimate by which each lang and source is judged: its own, or that of its language."""
-    language = estimates.where("whole").select("lang", *(F.col(c).alias(f"lang_{c}") for c in ("center", "inverse", "scale")))
-    both = estimates.where("not whole").withColumn("x", F.col("center")).alias("o").join(language.alias("w"), F.expr("o.lang <=> w.lang")).select("o.*", "lang_center", "lang_inverse", "lang_scale")
-    trusted = (F.col("texts") >= PRIOR_TEXTS) & (distance("lang_center", "lang_inverse") / F.col("lang_scale") <= MOST_CENTER_DISTANCE)
-    return both.select("lang", "source", *(F.when(trusted, F.col(c)).otherwise(F.col(f"lang_{c}")).alias(c) for c in ("center", "inverse", "scale")))
-
-
-def _with_estimates(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Join by group, where null equals null."""
-    same = " and ".join(f"r.{c} <=> e.{c}" for c in GROUPS)
-    return rows.alias("r").join(estimates.alias("e"), F.expr(same)).select("r.*", *(f"e.{c}" for c in estimates.columns if c not in GROUPS))
+    centers = points.groupBy("group").agg(F.array(medians, *drawn).alias("centers"))
+    return centers.select("group", F.posexplode("centers").alias("start", "center")).select(
+        "*", F.array(*map(F.lit, flat)).alias("inverse"), F.lit(float("inf")).alias("determinant"))
+
+
+def _concentrated(points: DataFrame, now: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """One step: new estimates from the texts that are closest to the present ones."""
+    placed = points.join(now.select("group", "start", "center", "inverse"), "group").select("group", "start", "x", distance("center", "inverse").alias("d"))
+    limits = placed.groupBy("group", "start").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
+    pairs = [(i, j) for i in range(FEATURES) for j in range(FEATURES)]
+    core = placed.join(limits, ["group", "start"]).where("d <= limit").groupBy("group", "start").agg(
+        F.count("*").alias("n"), F.array(*(F.avg(F.col("x")[i]) for i in range(FEATURES))).alias("means"),
+        F.array(*(F.avg(F.col("x")[i] * F.col("x")[j]) for i, j in pairs)).alias("products"))
+    means, products = F.col("means"), F.col("products")
+    if prior is not None:
+        core = core.join(prior.select(F.col("group.lang").alias("lang"), F.col("means").alias("prior_means"), F.col("products").alias("prior_products")), F.col("group.lang").eqNullSafe(F.col("lang")))
+        blend = lambda own, other: (own * F.col("n") + other * PRIOR_TEXTS) / (F.col("n") + PRIOR_TEXTS)
+        means, products = F.zip_with("means", "prior_means", blend), F.zip_with("products", "prior_products", blend)
+    core = core.select("group", "start", "means", "products", means.alias("center"), products.alias("square"))
+    covariance = F.array(*(F.col("square")[k] - F.col("center")[i] * F.col("center")[j] + (LEAST_SPREAD[i] ** 2 if i == j else 0.0) for k, (i, j) in enumerate(pairs)))
+    return (core.withColumn("found", _inverted(covariance)).join(now.select("group", "start", F.col("determinant").alias("before")), ["group", "start"])
+            .select("group", "start", "means", "products", "center", "found.*", "before"))
+
+
+def minimum_determinants(points: DataFrame, prior: DataFrame | None = None, starts: int = STARTS) -> DataFrame:
+    """The ``center`` and ``inverse`` covariance with the smallest ``determinant``
+    over half of each group's points, for a table (group, x).
+
+    From each start, steps go on until the determinant falls by less than
+    ``LEAST_FALL`` of itself; the start that ends lowest wins.  ``prior`` holds such estimates for whole languages;
+    each takes part in those of its groups as ``PRIOR_TEXTS`` further texts
+    that always belong to the closest half, so a step still can't raise the
+    determinant.  Points as far away as the last of the closest half count too."""
+    now, ended = stored(_starts(points, starts), "starts"), []
+    while True:
+        after = stored(_concentrated(points, now, prior), "estimates")
+        falls = F.col("determinant") < F.col("before") * (1 - LEAST_FALL)
+        ended.append(after.where(~falls))
+        now = after.where(falls)
+        if now.isEmpty():
+            break
+    lowest = F.min_by(F.struct("center", "inverse", "determinant", "means", "products"), F.struct("determinant", "start"))
+    return stored(reduce(DataFrame.union, ended).groupBy("group").agg(lowest.alias("lowest")).select("group", "lowest.*"), "lowest")
+
+
+def _with_scales(points: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Add ``texts`` and ``scale``, by which squared distances exceed those of regular data."""
+    measured = points.join(estimates, "group").select("group", distance("center", "inverse").alias("d"))
+    quartile = F.greatest(F.percentile_approx("d", 0.25, 1000) / REGULAR_QUARTILE, F.lit(LEAST_SCALE))
+    return estimates.join(measured.groupBy("group").agg(F.count("*").alias("texts"), quartile.alias("scale")), "group")
+
+
+def judges(texts: DataFrame, most_center_distance: float) -> DataFrame:
+    """The estimates by which each lang and source of a table with features ``x`` is judged.
+
+    ``center``, ``inverse`` and ``scale`` are the source's, ``lang_center`` and so
+    on those of its language, and ``share`` is the source's part in a verdict,
+    which grows with its number of texts.  A source whose center is further than
+    ``most_center_distance`` from its language consists of junk for the most part and has none."""
+    whole = texts.select(F.struct("lang").alias("group"), "x")
+    parts = texts.select(F.struct("lang", "source").alias("group"), "x")
+    languages = minimum_determinants(whole)
+    sources = _with_scales(parts, minimum_determinants(parts, languages))
+    language = _with_scales(whole, languages).select(F.col("group.lang").alias("lang"), *(F.col(c).alias(f"lang_{c}") for c in ("center", "inverse", "scale")))
+    both = sources.withColumn("x", F.col("center")).join(language, F.col("group.lang").eqNullSafe(F.col("lang")))
+    own = distance("lang_center", "lang_inverse") / F.col("lang_scale") <= most_center_distance
+    share = F.when(own, F.col("texts") / (F.col("texts") + PRIOR_TEXTS)).otherwise(0.0)
+    return both.select("group.*", "center", "inverse", "scale", "lang_center", "lang_inverse", "lang_scale", share.alias("share"))
 
 
 def quality_verdicts(docs: DataFrame, most_distance: float = 700.0, least_words: int = 50, most_repeated_percent: int = 50, id_column: str = "doc_id",
-                     text_column: str = "text", lang_column: str = "lang", source_column: str = "source") -> DataFrame:
+                     text_column: str = "text", lang_column: str = "lang", source_column: str = "source", most_center_distance: float = 50.0) -> DataFrame:
     """Measurements and verdict for each text.
 
     ``base_failed`` marks texts with fewer than ``least_words`` words or too
     large a share of repeated ones; ``kept`` is false for them and for outliers,
-    whose squared distance exceeds ``most_distance`` (in units in which the first
+    whose squared distance (see ``judges``) exceeds ``most_distance`` (in units in which the first
     quartile of the texts has that of regular data).  Null, empty and
     blank texts fail.  Null languages and sources are groups of their own.
     Repeated rows are judged each; other columns are ignored."""
@@ -170,9 +202,10 @@ def quality_verdicts(docs: DataFrame, most_distance: float = 700.0, least_words:
     with working_tables(docs.sparkSession):
         measured = stored(picked.mapInArrow(tidy(_measured), schema).withColumn("x", F.array(*features())), "measures")
         failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
-        estimates = stored(judges(stored(robust_estimates(measured.where(~failed).select("lang", "source", "x")), "estimates")), "judges")
+        estimates = stored(judges(measured.where(~failed).select("lang", "source", "x"), most_center_distance), "judges")
         joined = measured.alias("r").join(estimates.alias("e"), F.expr("r.lang <=> e.lang and r.source <=> e.source"), "left")
-        d = distance("center", "inverse") / F.col("scale")
+        d = (F.pow(distance("center", "inverse") / F.col("scale"), F.col("share"))
+             * F.pow(distance("lang_center", "lang_inverse") / F.col("lang_scale"), 1 - F.col("share")))
         verdicts = joined.select(F.col("r.id").alias(id_column), *MEASURES, failed.alias("base_failed"), d.alias("outlier_distance")).withColumn(
             "kept", ~F.col("base_failed") & F.coalesce(F.col("outlier_distance") <= most_distance, F.lit(True)))
         return lasting(verdicts, "verdicts")
