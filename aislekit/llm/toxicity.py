@@ -25,7 +25,7 @@ from aislekit.llm.workers import tidy
 
 #: Labelled documents to which a model is fitted.
 LABELLED_DOCS = 4_000
-#: Words that a model knows, and documents in which each must occur.
+#: Words that a model knows unless told otherwise, and documents in which each must occur.
 MOST_WORDS, LEAST_DOCS = 2_000, 5
 #: Beginnings of words, in bytes, that count like words: insults are inflected.
 BEGINNINGS = (4, 5, 6, 7)
@@ -75,9 +75,12 @@ def sentence_scores(model: ToxicityModel, hashes: np.ndarray, sentence: np.ndarr
     return scores
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_DOCS, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_DOCS, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
+                 most_words: int = MOST_WORDS) -> ToxicityModel:
     """Fit a model to at most ``limit`` labelled documents, drawn by a hash of their id.
 
+    It knows the ``most_words`` words and beginnings that point most clearly to toxic documents.
+
     Rows without a label or id don't count; documents with contradicting labels
     count once for each.  Without both labels in the sample the model has no
     words and scores every text by the share of toxic documents."""
@@ -108,7 +111,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_DOCS,
     total, toxic = np.bincount(place, minlength=len(known)), np.bincount(place, label[doc], minlength=len(known))
     surprise = (toxic - total * rate) / np.sqrt(total * rate * (1 - rate))
     surprise[(total < LEAST_DOCS) | (surprise <= 0)] = 0
-    kept = np.sort(np.argsort(-surprise, kind="stable")[: min(MOST_WORDS, int((surprise > 0).sum()))])
+    kept = np.sort(np.argsort(-surprise, kind="stable")[: min(most_words, int((surprise > 0).sum()))])
     return _fit(known[kept], rows, label, rate)
 
 
