@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from aislekit.llm.stored import stored
 
-#: Parts into which each source's keys are divided.
-KEY_BUCKETS = 4096
+#: Buckets for each unit of a key's logarithm.
+KEY_BUCKETS = 1024
 #: Characters that are rare in prose.
 SYMBOLS = "#*$%&|<>"
 
@@ -38,6 +38,15 @@ def prose_weight(text: Column) -> Column:
     return F.greatest(F.lit(0.1), 1 - 10 * share)
 
 
+def key_bucket(key: Column) -> Column:
+    """The bucket of a key.
+
+    The logarithm of an exponential key has a density of at most 1/e, whatever
+    the document's weight, so no bucket can expect more than one in 2,700 documents
+    of a source."""
+    return F.floor(F.log(key) * KEY_BUCKETS)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most_epochs: int) -> DataFrame:
     """Add ``target`` to a table with one row for each source (source, source_size).
 
@@ -77,10 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     uniform = (F.pmod(F.xxhash64(F.lit(seed), docs[id_column], size), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = F.struct((-F.log(uniform) / quality).alias("key"), docs[id_column].alias("id"), size.alias("size"))
 
-    def bucket(of: str) -> Column:
-        return F.floor((1 - F.exp(-F.col(f"{of}.key"))) * KEY_BUCKETS)
-
-    keyed = stored(docs.select(docs[source_column].alias("source"), drawn.alias("drawn")).withColumn("bucket", bucket("drawn")), "draws")
+    keyed = stored(docs.select(docs[source_column].alias("source"), drawn.alias("drawn")).withColumn("bucket", key_bucket(F.col("drawn.key"))), "draws")
     buckets = keyed.groupBy("source", "bucket").agg(F.sum("drawn.size").alias("words"))
     targets = source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -99,5 +105,5 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
                     .select(F.col("t.source").alias("limit_source"), "source_size", "target", "epochs", "last_bucket", "cut"), "limits")
 
     joined = docs.withColumn("drawn_key", drawn).join(limits, docs[source_column].eqNullSafe(F.col("limit_source")))
-    selected = F.coalesce((bucket("drawn_key") < F.col("last_bucket")) | (F.col("drawn_key") <= F.col("cut")), F.lit(False)).cast("long")
+    selected = F.coalesce((key_bucket(F.col("drawn_key.key")) < F.col("last_bucket")) | (F.col("drawn_key") <= F.col("cut")), F.lit(False)).cast("long")
     return joined.withColumn("copies", F.col("epochs") + selected).drop("drawn_key", "limit_source", "epochs", "last_bucket", "cut")

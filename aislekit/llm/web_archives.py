@@ -38,7 +38,7 @@ DECODED_BYTES = 1 << 14
 #: Tasks that read archives; with more ranges, each task reads several.
 MOST_TASKS = 50_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD_SCHEMA = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+RECORD_SCHEMA = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary, record_id string, refers_to_id string"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -60,20 +60,38 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, response_i
 
 
 def parse_record(record: bytes) -> dict:
-    """The page of a record that ``warc_record`` made."""
+    """The fields of one record, from any writer.
+
+    The payload is the body of an HTTP message and the whole block of other
+    records.  ``page_id`` and ``refers_to`` are the numbers that ``warc_record``
+    gave, and null for other names.  A revisit's payload size and digest are null where it doesn't state them."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(name[10:-1]) if name and name[10:-1] else None
-    revisit = fields["WARC-Type"] == "revisit"
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    length = fields.get("content-length", "")
+    block = rest[: int(length)] if re.fullmatch("[0-9]{1,18}", length) else rest.removesuffix(b"\r\n\r\n")
+    kind = fields.get("warc-type", "").lower()
+    revisit = kind == "revisit"
+    http, payload = b"", block
+    if revisit or fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    stated = re.search(rb"(?im)^content-length:[ \t]*([0-9]{1,18})[ \t]*\r?$", http)
+    digest = fields.get("warc-payload-digest", "")
     return {
-        "page_id": number(fields["WARC-Record-ID"]), "url": fields.get("WARC-Target-URI"),
-        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]) if revisit else len(payload),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else payload_digest(payload),
-        "record_type": fields["WARC-Type"], "refers_to": number(fields.get("WARC-Refers-To")), "payload": None if revisit else payload,
+        "page_id": page_number(fields.get("warc-record-id")), "url": fields.get("warc-target-uri"),
+        "payload_bytes": (int(stated[1]) if stated else None) if revisit else len(payload),
+        "payload_digest": (digest.removeprefix("sha1:") or None) if revisit else payload_digest(payload),
+        "record_type": kind or None, "refers_to": page_number(fields.get("warc-refers-to")), "payload": None if revisit else payload,
+        "record_id": fields.get("warc-record-id"), "refers_to_id": fields.get("warc-refers-to"),
     }
 
 
+def page_number(name: str | None) -> int | None:
+    """The number in a record's name, if ``warc_record`` made it."""
+    found = re.fullmatch(r"<urn:page:(-?[0-9]{1,19})>", name or "")
+    return int(found[1]) if found else None
+
+
 def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int = 0, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` (page_id, url, html) as WARC files and return their table
     (path, bytes, records).
@@ -163,18 +181,22 @@ class Members:
 
 
 def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, payloads: bool = True) -> DataFrame:
-    """The pages of WARC files (path, bytes), read in ranges of ``range_bytes``.
+    """The records of WARC files (path, bytes), read in ranges of ``range_bytes``.
+
+    Files may come from any writer that compresses each record on its own;
+    ``record_type`` tells pages from requests, metadata and descriptions of the file.
 
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) describe the full
     payload, for revisits too, whose own ``payload`` is null.  With
     ``payloads`` false, no payload is returned.  Bytes that are no record are
-    skipped; an empty file has no pages."""
+    skipped; an empty file has no records."""
     begins = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))
     ranges = files.select("path", begins.alias("begin"))
     # The rows are tiny but stand for much work, so their number, not their size, sets the tasks.
     ranges = ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS))
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                        ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
+                        ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()),
+                        ("record_id", pa.string()), ("refers_to_id", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, begin in ((r["path"], r["begin"]) for b in batches for r in b.to_pylist()):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import gzip
 import random
 import re
 import tempfile
@@ -20,7 +21,7 @@ from aislekit.llm.groups import components, links_within_groups
 from aislekit.llm.near_duplicates import near_duplicates
 from aislekit.llm.personal_data import entities, personal_data, without_personal_data
 from aislekit.llm.quality_rules import measures, quality_verdicts
-from aislekit.llm.source_mixing import mix_sources
+from aislekit.llm.source_mixing import key_bucket, mix_sources
 from aislekit.llm.text_arrays import spans
 from aislekit.llm.toxicity import fit_toxicity, toxicity_scores
 from aislekit.llm.web_archives import payload_digest, read_archives, write_archives
@@ -212,6 +213,13 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(table.limit(0)).count() == 0
 
 
+def test_keys_spread_over_buckets_for_any_weight(spark):
+    uniform = (F.pmod(F.xxhash64("id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    for weight in (1.0, 0.1, 0.001):
+        sizes = spark.range(50_000).groupBy(key_bucket(-F.log(uniform) / weight)).count()
+        assert sizes.agg(F.max("count")).first()[0] < 50
+
+
 def test_personal_data_and_disclosing_terms(spark):
     # Made-up addresses and numbers.
     text = "mail a.b@x.example.org or 10.0.0.255 not 10.0.0.256, 4111 1111 1111 1111, +1 (555) 010-9999"
@@ -252,6 +260,29 @@ def test_archives_give_all_pages_back_from_ranges_of_any_size(spark):
     assert read_archives(write_archives(pages.limit(0))).count() == 0
 
 
+def test_archives_of_other_writers_are_read(spark):
+    # A made-up archive in the form that crawlers write.
+    def member(kind, block, *fields):
+        return gzip.compress("\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", *fields, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\ncontent-length: 5\r\n\r\n<p>hi"
+    name = "<urn:uuid:00000000-0000-4000-8000-00000000000{}>"
+    parts = [member("warcinfo", b"software: crawler\r\n", f"WARC-Record-ID: {name.format(1)}", "Content-Type: application/warc-fields"),
+             member("response", page, f"warc-record-id: {name.format(2)}", "WARC-Target-URI: http://example.org/", "Content-Type: application/http;\r\n msgtype=response"),
+             member("revisit", b"", f"WARC-Record-ID: {name.format(3)}", f"WARC-Refers-To: {name.format(2)}"),
+             member("metadata", b"", "no colon here")]
+    path = tempfile.mkdtemp(prefix="archives-", dir="/tmp") + "/crawl.warc.gz"
+    with open(path, "wb") as out:
+        out.write(b"".join(parts))
+    files = spark.createDataFrame([(f"file://{path}", sum(map(len, parts)))], "path string, bytes long")
+    found = {r.record_type: r for r in read_archives(files, 100).collect()}
+    assert set(found) == {"warcinfo", "response", "revisit", "metadata"} and all(r.page_id is None for r in found.values())
+    response = found["response"]
+    assert (bytes(response.payload), response.payload_bytes, response.url, response.record_id) == (b"<p>hi", 5, "http://example.org/", name.format(2))
+    assert (found["revisit"].refers_to_id, found["revisit"].payload_bytes, found["revisit"].payload_digest) == (name.format(2), None, None)
+    assert bytes(found["warcinfo"].payload) == b"software: crawler\r\n" and found["metadata"].payload_bytes == 0
+
+
 def test_stages_judge_rows_whose_ids_are_missing_or_repeated(spark):
     draw = random.Random(15)
     good, other = prose(draw, 90), prose(draw, 90)
