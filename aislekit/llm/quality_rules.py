@@ -37,6 +37,8 @@ from aislekit.llm.workers import tidy
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 FEATURES = 5
+#: The pairs of features, each once, that covariances are made of.
+PAIRS = [(i, j) for i in range(FEATURES) for j in range(i, FEATURES)]
 #: Share of the texts on which each estimate rests, starts of the search, and the least fall of the determinant for which it goes on.
 CORE_SHARE, STARTS, LEAST_FALL = 0.5, 4, 1e-2
 #: Weight of the language in a source's estimate and verdicts, in texts.
@@ -101,22 +103,27 @@ def features() -> list[Column]:
 
 
 def distance(center: str, inverse: str) -> Column:
-    """Squared Mahalanobis distance of ``x`` from a center, by the rows of an inverse covariance."""
+    """Squared Mahalanobis distance of ``x`` from a center, by an inverse covariance, given as factors of ``PAIRS``."""
     gap = [F.col("x")[i] - F.col(center)[i] for i in range(FEATURES)]
-    return sum(gap[i] * gap[j] * F.col(inverse)[i * FEATURES + j] for i in range(FEATURES) for j in range(FEATURES))
+    return sum(gap[i] * gap[j] * F.col(inverse)[k] for k, (i, j) in enumerate(PAIRS))
 
 
 @F.pandas_udf(StructType([StructField("inverse", ArrayType(DoubleType())), StructField("determinant", DoubleType())]))
-def _inverted(covariance: pd.Series) -> pd.DataFrame:
-    matrices = np.array(covariance.tolist(), dtype=float).reshape(-1, FEATURES, FEATURES)
-    return pd.DataFrame({"inverse": list(np.linalg.inv(matrices).reshape(len(matrices), -1)), "determinant": np.linalg.det(matrices)})
+def _inverted(center: pd.Series, products: pd.Series) -> pd.DataFrame:
+    """The inverse covariance, as factors of ``PAIRS``, and the covariance's determinant."""
+    means, first, second = np.array(center.tolist(), dtype=float).reshape(-1, FEATURES), *np.transpose(PAIRS)
+    covariance = np.empty((len(means), FEATURES, FEATURES))
+    covariance[:, first, second] = covariance[:, second, first] = np.array(products.tolist(), dtype=float).reshape(-1, len(PAIRS)) - means[:, first] * means[:, second]
+    covariance += np.diag(np.square(LEAST_SPREAD))
+    factors = np.linalg.inv(covariance)[:, first, second] * np.where(first == second, 1, 2)
+    return pd.DataFrame({"inverse": list(factors), "determinant": np.linalg.det(covariance)})
 
 
 def _starts(points: DataFrame, starts: int) -> DataFrame:
     """Centers from which the search begins: each group's medians and texts drawn from it."""
     medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(FEATURES)))
     drawn = [F.min_by("x", F.xxhash64(F.lit(k), "x")) for k in range(1, starts)]
-    flat = np.diag(1 / np.square(LEAST_SPREAD)).ravel().tolist()
+    flat = [1 / LEAST_SPREAD[i] ** 2 if i == j else 0.0 for i, j in PAIRS]
     centers = points.groupBy("group").agg(F.array(medians, *drawn).alias("centers"))
     return centers.select("group", F.posexplode("centers").alias("start", "center")).select(
         "*", F.array(*map(F.lit, flat)).alias("inverse"), F.lit(float("inf")).alias("determinant"))
@@ -126,18 +133,16 @@ def _concentrated(points: DataFrame, now: DataFrame, prior: DataFrame | None) ->
     """One step: new estimates from the texts that are closest to the present ones."""
     placed = points.join(now.select("group", "start", "center", "inverse"), "group").select("group", "start", "x", distance("center", "inverse").alias("d"))
     limits = placed.groupBy("group", "start").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
-    pairs = [(i, j) for i in range(FEATURES) for j in range(FEATURES)]
     core = placed.join(limits, ["group", "start"]).where("d <= limit").groupBy("group", "start").agg(
         F.count("*").alias("n"), F.array(*(F.avg(F.col("x")[i]) for i in range(FEATURES))).alias("means"),
-        F.array(*(F.avg(F.col("x")[i] * F.col("x")[j]) for i, j in pairs)).alias("products"))
+        F.array(*(F.avg(F.col("x")[i] * F.col("x")[j]) for i, j in PAIRS)).alias("products"))
     means, products = F.col("means"), F.col("products")
     if prior is not None:
         core = core.join(prior.select(F.col("group.lang").alias("lang"), F.col("means").alias("prior_means"), F.col("products").alias("prior_products")), F.col("group.lang").eqNullSafe(F.col("lang")))
         blend = lambda own, other: (own * F.col("n") + other * PRIOR_TEXTS) / (F.col("n") + PRIOR_TEXTS)
         means, products = F.zip_with("means", "prior_means", blend), F.zip_with("products", "prior_products", blend)
     core = core.select("group", "start", "means", "products", means.alias("center"), products.alias("square"))
-    covariance = F.array(*(F.col("square")[k] - F.col("center")[i] * F.col("center")[j] + (LEAST_SPREAD[i] ** 2 if i == j else 0.0) for k, (i, j) in enumerate(pairs)))
-    return (core.withColumn("found", _inverted(covariance)).join(now.select("group", "start", F.col("determinant").alias("before")), ["group", "start"])
+    return (core.withColumn("found", _inverted("center", "square")).join(now.select("group", "start", F.col("determinant").alias("before")), ["group", "start"])
             .select("group", "start", "means", "products", "center", "found.*", "before"))
 
 
