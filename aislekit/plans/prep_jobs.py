@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.functions.money import money
-from aislekit.functions.text import strip_ws
-from pyspark.sql.types import DoubleType, FloatType
+from aislekit.functions.text import row_digest, strip_ws
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from aislekit.plans.shop import clean_orders
 from aislekit.sources.files import write_csv, write_parquet
@@ -73,6 +73,16 @@ def product_etl_job(items: DataFrame, orders: DataFrame, out_dir: str) -> tuple[
     return rows.sparkSession.read.parquet(f"{out_dir}/lines_parquet"), counts
 
 
+def _distinct(df: DataFrame, *kept: str) -> DataFrame:
+    """One row for each distinct row of ``df``, with the columns ``kept``.  The
+    text columns are compared by a digest, so a task that looks for repeated
+    rows holds 32 bytes of each instead of all its text."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    others = [F.col(f"`{x}`") for x in df.columns if x not in texts]
+    digest = [row_digest([F.col(f"`{x}`") for x in texts]).alias("_digest")] if texts else []
+    return df.select(*digest, *others, *[F.col(f"`{x}`") for x in kept if x in texts]).distinct().select(*[F.col(f"`{x}`") for x in kept])
+
+
 def store_revenue(sales_feed: DataFrame) -> DataFrame:
     """Distinct delivered rows, missing or unreadable amounts as 0, summed per store."""
     distinct_rows = sales_feed.dropDuplicates()
@@ -109,7 +119,7 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
             ok = ok & ~F.isnan(c)
         present.append(F.count_if(ok).alias(f"_nn{len(present)}"))
     counts = df.agg(F.count(F.lit(1)).alias("_rows"), *present)
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+    distinct_rows = _distinct(df).agg(F.count(F.lit(1))).scalar()
     entries = F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
                  F.col(f"_nn{i}").alias("non_null"))

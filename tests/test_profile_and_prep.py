@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from aislekit.plans import prep_jobs
 
@@ -31,3 +32,13 @@ def test_catalog_prep_rules(spark):
     assert set(out) == {"L1", "L6"}
     assert out["L1"]["product_summary"] == "Lamp (Sold by: Ann)" and out["L1"]["discount"] == "Unknown"
     assert out["L6"]["seller_name"] == "Unknown" and out["L6"]["videos"] == 0
+
+
+def test_repeated_rows_are_found_by_digest(spark, capsys):
+    rows = [("a", "bc"), ("ab", "c"), ("a", "bc"), (None, "-"), ("-", None), ("", "1:a"), ("1:a", "")]
+    df = spark.createDataFrame(rows, "s string, t string")
+    distinct = prep_jobs._distinct(df, "s")
+    assert sorted(map(str, (r[0] for r in distinct.collect()))) == sorted(map(str, (s for s, _ in set(rows))))
+    distinct.explain()
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", capsys.readouterr().out)
+    assert keys and not any(re.search(r"\bt#", k) for k in keys)
