@@ -85,7 +85,7 @@ def _distinct(df: DataFrame, *kept: str) -> DataFrame:
 
 def store_revenue(sales_feed: DataFrame) -> DataFrame:
     """Distinct delivered rows, missing or unreadable amounts as 0, summed per store."""
-    distinct_rows = sales_feed.dropDuplicates()
+    distinct_rows = _distinct(sales_feed, "store_location", "total_sales")
     amount = F.coalesce(
         strip_ws("total_sales").try_cast("decimal(30,8)"), F.lit(Decimal(0))
     )

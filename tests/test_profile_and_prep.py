@@ -42,3 +42,11 @@ def test_repeated_rows_are_found_by_digest(spark, capsys):
     distinct.explain()
     keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", capsys.readouterr().out)
     assert keys and not any(re.search(r"\bt#", k) for k in keys)
+
+
+def test_store_revenue_compares_rows_by_digest(spark, capsys):
+    rows = [("s1", "1.50", "a"), ("s1", "1.50", "a"), ("s1", "1.50", "b"), ("s2", None, "a"), (None, "2", None)]
+    revenue = prep_jobs.store_revenue(spark.createDataFrame(rows, "store_location string, total_sales string, note string"))
+    assert {tuple(r) for r in revenue.collect()} == {("s1", 3.0), ("s2", 0.0), (None, 2.0)}
+    revenue.explain()
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*\bnote#", capsys.readouterr().out)
