@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from aislekit.operators import ordering, scd
 from aislekit.plans import feeds as cleaning
 from aislekit.plans.contracts import SALES_SOURCE_COLUMNS
 
@@ -16,6 +17,16 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
+def test_ledger_orders_only_keys(spark, monkeypatch):
+    stored, real = [], ordering.stored_copy
+    monkeypatch.setattr(ordering, "stored_copy", lambda df, name: stored.append(df.columns) or real(df, name))
+    rows = [("10", "b1", "x"), ("9", "b1", "y"), ("9", "b2", "later"), ("1", "b2", "z"), (None, "b1", "no id")]
+    df = spark.createDataFrame(rows, "id string, batch_label string, payload string")
+    got = scd.ledger_table(df, "id", ["payload"], "sk").orderBy("sk").collect()
+    assert [tuple(r) for r in got] == [(1, "9", "y"), (2, "10", "x"), (3, None, "no id"), (4, "1", "z")]
+    assert stored and not any("payload" in columns for columns in stored)
+
+
 def test_sales_are_moved_before_they_are_sorted(spark):
     """A frequent transaction id gives one row too, and other rows are sorted once, after the shuffle."""
     made_up = [[("7" if i % 2 else str(i)) if c == "transaction_id" else str(i % 5) for c in SALES_SOURCE_COLUMNS] + ["historical", "b1"] for i in range(400)]
