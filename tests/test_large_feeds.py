@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
+import pytest
+
 from aislekit.operators import ordering, scd
 from aislekit.plans import feeds as cleaning
 from aislekit.plans.contracts import SALES_SOURCE_COLUMNS
@@ -34,3 +37,21 @@ def test_sales_are_moved_before_they_are_sorted(spark):
     clean = cleaning.clean_sales_feed(df)
     assert clean.count() == clean.select("transaction_id").distinct().count() == 201
     assert "REPARTITION_BY_COL" in _plan(clean)
+
+
+@pytest.mark.parametrize(("sent", "moved"), [(100, 5), (1, 41)])
+def test_customers_without_changes_stay_where_they_are(spark, monkeypatch, sent, moved):
+    """A batch with two known ids, a missing one and a new one moves their versions alone; a batch too large for that gives the same rows."""
+    monkeypatch.setattr(scd, "SENT_ROWS", sent)
+    counts, kind = [], type(spark.range(0))
+    real = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, eager=True: counts.append(df.count()) or real(df, eager))
+    first = spark.createDataFrame([(str(k) if k else None, "old", f"{k}") for k in range(39)], "id string, colour string, fp string")
+    dim = scd.scd2_initialize(first, "id", ["colour"], "sk", "fp")
+    rows = [("3", "new"), ("4", "old"), (None, "old"), ("99", "new")]
+    batch = spark.createDataFrame([(*r, 1, None, "x") for r in rows], "id string, colour string, version int, effective_start_date date, fp string")
+    merged = scd.scd2_merge(dim, batch, "id", ["colour"], "sk", "fp", dt.date(2024, 1, 5)).collect()
+    assert counts == [moved]
+    assert sorted(r.sk for r in merged) == list(range(1, 42)) and sum(r.is_current for r in merged) == 40
+    assert {(r.id, r.colour, r.sk) for r in merged if r.sk > 39} == {("3", "new", 40), ("99", "new", 41)}
+    assert [(r.id, r.effective_end_date) for r in merged if not r.is_current] == [("3", dt.date(2024, 1, 4))]
