@@ -63,14 +63,19 @@ def sales_subtotals(fact: DataFrame, products: DataFrame, customers: DataFrame)
     without that value, for instance without a date.  A customer's versions
     count once, and the unknown customer doesn't count.
 
-    Sales are first summed up by customer, so that the eight levels are built
-    from that smaller table in one pass."""
+    Sales are first summed up by customer, store, category and month.  These sums
+    are then kept together by customer, so that each task counts its own customers
+    at all eight levels, and only the counts are moved."""
     month = F.when(F.col("date_sk") != 0, F.concat_ws("-", F.substring(F.col("date_sk").cast("string"), 1, 4), F.substring(F.col("date_sk").cast("string"), 5, 2)))
     categories = products.select(PRODUCT_SK, "product_category")
     ids = customers.where(F.col(CUSTOMER_SK) != 0).select(CUSTOMER_SK, "customer_id")
     sales = fact.select("store_location", month.alias("month"), PRODUCT_SK, CUSTOMER_SK, F.col("total_sales").try_cast(EXACT).alias("amount"))
-    summed = sales.groupBy("store_location", "month", PRODUCT_SK, CUSTOMER_SK).agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
-    known = summed.join(categories, PRODUCT_SK, "left").join(ids, CUSTOMER_SK, "left").groupBy(*LEVELS, "customer_id").agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
-    names = F.concat_ws("+", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in LEVELS))
-    totals = known.cube(*LEVELS).agg(names.alias("names"), F.sum("amount").cast("double").alias("revenue"), F.sum("n").alias("transactions"), F.count_distinct("customer_id").alias("customers"))
-    return totals.select(F.when(F.col("names") == "", "total").otherwise(F.col("names")).alias("level"), *LEVELS, "revenue", "transactions", "customers")
+    known = sales.join(categories, PRODUCT_SK, "left").join(ids, CUSTOMER_SK, "left").groupBy(*LEVELS, "customer_id").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
+    chosen = [[c for k, c in enumerate(LEVELS) if bits >> k & 1] for bits in range(1 << len(LEVELS))]
+    groups = F.array(*(F.struct(F.lit("+".join(own) or "total").alias("level"), *((F.col(c) if c in own else F.lit(None).cast("string")).alias(c) for c in LEVELS)) for own in chosen))
+    # Generating rows keeps the partitioning by customer, which a cube would lose.
+    # A task holds each of its rows once for every level, so it gets fewer rows.
+    parts = len(chosen) * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = known.repartition(parts, "customer_id").select("customer_id", "amount", "n", F.inline(groups))
+    by_customer = levels.groupBy("customer_id", "level", *LEVELS).agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
+    return by_customer.groupBy("level", *LEVELS).agg(F.sum("amount").cast("double").alias("revenue"), F.sum("n").alias("transactions"), F.count("customer_id").alias("customers"))

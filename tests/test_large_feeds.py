@@ -11,6 +11,7 @@ import pytest
 from aislekit.operators import ordering, scd
 from aislekit.plans import feeds as cleaning
 from aislekit.plans.contracts import SALES_SOURCE_COLUMNS
+from aislekit.plans.sales_periods import sales_subtotals
 
 
 def _plan(df) -> str:
@@ -55,3 +56,14 @@ def test_customers_without_changes_stay_where_they_are(spark, monkeypatch, sent,
     assert sorted(r.sk for r in merged) == list(range(1, 42)) and sum(r.is_current for r in merged) == 40
     assert {(r.id, r.colour, r.sk) for r in merged if r.sk > 39} == {("3", "new", 40), ("99", "new", 41)}
     assert [(r.id, r.effective_end_date) for r in merged if not r.is_current] == [("3", dt.date(2024, 1, 4))]
+
+
+def test_customers_are_counted_before_subtotals_are_moved(spark):
+    """A cube repeats every sale eight times and moves all of them."""
+    fact = spark.createDataFrame([("a", 20240105, 1, 1, 10.0)], "store_location string, date_sk int, product_sk long, customer_sk long, total_sales double")
+    products = spark.createDataFrame([(1, "toys")], "product_sk long, product_category string")
+    customers = spark.createDataFrame([(1, "c1")], "customer_sk long, customer_id string")
+    plan = _plan(sales_subtotals(fact, products, customers))
+    assert "Expand" not in plan and plan.index("Generate") < plan.index("REPARTITION_BY_NUM")
+    # Between the repeated rows and the customers' own sums, nothing is moved.
+    assert "Exchange" not in plan[plan.index("keys=[customer_id"):plan.index("Generate")]
