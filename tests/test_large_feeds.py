@@ -40,6 +40,17 @@ def test_sales_are_moved_before_they_are_sorted(spark):
     assert "REPARTITION_BY_COL" in _plan(clean)
 
 
+def test_tasks_do_not_grow_with_the_feed(spark, monkeypatch):
+    """Larger feeds are sorted in more parts than the session has by default."""
+    monkeypatch.setattr(cleaning, "ROWS_PER_PART", 20)
+    monkeypatch.setattr(ordering, "SMALL_ROWS", 20)
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 20)
+    made_up = [[str(i) for _ in SALES_SOURCE_COLUMNS] + ["historical", "b1"] for i in range(400)]
+    clean = cleaning.clean_sales_feed(spark.createDataFrame(made_up, [*SALES_SOURCE_COLUMNS, "load_type", "batch_label"]))
+    assert clean.rdd.getNumPartitions() == 21 and clean.count() == 400
+    assert ordering.with_order_bucket(spark.range(400), ["id"]).select(ordering.BUCKET).distinct().count() > 8
+
+
 @pytest.mark.parametrize(("sent", "moved"), [(100, 5), (1, 41)])
 def test_customers_without_changes_stay_where_they_are(spark, monkeypatch, sent, moved):
     """A batch with two known ids, a missing one and a new one moves their versions alone; a batch too large for that gives the same rows."""
