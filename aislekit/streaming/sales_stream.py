@@ -44,13 +44,17 @@ def stage_deliveries(feed: DataFrame, source_dir: str) -> list[str]:
     """Write a delivered feed table into ``source_dir``: each delivery batch into
     a folder of its own, and then its path into ``arrived``, in ascending batch
     order.  A stream over ``arrived`` sees whole deliveries, however many files
-    they have.  Returns the labels written."""
+    they have.  The feed is read once for all batches.  Returns the labels written."""
     spark = feed.sparkSession
-    labels = sorted(str(r[0]) for r in feed.select("batch_label").distinct().collect())
-    for label in labels:
-        path = f"{source_dir}/deliveries/{label}-{uuid.uuid4().hex[:12]}"
-        feed.filter(F.col("batch_label") == label).write.parquet(path)
-        spark.createDataFrame([(path,)], ARRIVAL).coalesce(1).write.mode("append").parquet(f"{source_dir}/arrived")
+    dated = feed.where("batch_label is not null")
+    labels = sorted(str(r[0]) for r in dated.select("batch_label").distinct().collect())
+    if not labels:
+        return labels
+    folder = f"{source_dir}/deliveries/{uuid.uuid4().hex[:12]}"
+    number = F.array_position(F.array(*map(F.lit, labels)), F.col("batch_label"))
+    dated.withColumn("delivery", number).write.partitionBy("delivery").parquet(folder)
+    for k in range(len(labels)):
+        spark.createDataFrame([(f"{folder}/delivery={k + 1}",)], ARRIVAL).coalesce(1).write.mode("append").parquet(f"{source_dir}/arrived")
     return labels
 
 

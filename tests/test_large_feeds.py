@@ -12,6 +12,7 @@ from aislekit.operators import ordering, scd
 from aislekit.plans import feeds as cleaning
 from aislekit.plans.contracts import SALES_SOURCE_COLUMNS
 from aislekit.plans.sales_periods import sales_subtotals
+from aislekit.streaming import sales_stream
 
 
 def _plan(df) -> str:
@@ -78,3 +79,15 @@ def test_customers_are_counted_before_subtotals_are_moved(spark):
     assert "Expand" not in plan and plan.index("Generate") < plan.index("REPARTITION_BY_NUM")
     # Between the repeated rows and the customers' own sums, nothing is moved.
     assert "Exchange" not in plan[plan.index("keys=[customer_id"):plan.index("Generate")]
+
+
+def test_all_deliveries_are_written_in_one_pass(spark, monkeypatch, tmp_path):
+    feed = spark.createDataFrame([("1", "b2"), ("2", "b1"), ("3", "b2"), ("4", "b3"), ("5", None)], "id string, batch_label string")
+    paths, kind = [], type(feed.write)
+    real = kind.parquet
+    monkeypatch.setattr(kind, "parquet", lambda writer, path, *more, **options: paths.append(path) or real(writer, path, *more, **options))
+    assert sales_stream.stage_deliveries(feed, str(tmp_path)) == ["b1", "b2", "b3"]
+    assert sum("/deliveries/" in path for path in paths) == 1
+    arrived = sorted(r.path for r in spark.read.parquet(f"{tmp_path}/arrived").collect())
+    found = [sorted(tuple(r) for r in spark.read.schema(feed.schema).parquet(path).collect()) for path in arrived]
+    assert found == [[("2", "b1")], [("1", "b2"), ("3", "b2")], [("4", "b3")]]
