@@ -10,6 +10,7 @@ import pytest
 
 from aislekit.operators import ordering, scd
 from aislekit.plans import feeds as cleaning
+from aislekit.plans import star
 from aislekit.plans.contracts import SALES_SOURCE_COLUMNS
 from aislekit.plans.sales_periods import sales_subtotals
 from aislekit.streaming import sales_stream
@@ -91,3 +92,24 @@ def test_all_deliveries_are_written_in_one_pass(spark, monkeypatch, tmp_path):
     arrived = sorted(r.path for r in spark.read.parquet(f"{tmp_path}/arrived").collect())
     found = [sorted(tuple(r) for r in spark.read.schema(feed.schema).parquet(path).collect()) for path in arrived]
     assert found == [[("2", "b1")], [("1", "b2"), ("3", "b2")], [("4", "b3")]]
+
+
+def test_sales_stay_where_they_are_for_key_lookups(spark, monkeypatch):
+    """Dimension keys are sent to the sales, also when Spark wouldn't do so by itself; a dimension too large for that gives the same rows."""
+    ledger = spark.createDataFrame(
+        [(k, str(k), c, p, dt.datetime(2024, 1, d), 1.0, "gift", 1, 2.0, 0.0, 2.0, "a", 9, "Monday") for k, (c, p, d) in enumerate([("c1", "p1", 1), ("c1", "p2", 20), ("c2", None, 3)])],
+        "sales_sk long, transaction_id string, customer_id string, product_id string, transaction_date timestamp, promotion_id double, promotion_type string, quantity int, "
+        "unit_price double, discount_applied double, total_sales double, store_location string, transaction_hour int, day_of_week string")
+    customers = spark.createDataFrame([(1, "c1", dt.date(1900, 1, 1), dt.date(2024, 1, 4)), (2, "c1", dt.date(2024, 1, 5), None)], "customer_sk long, customer_id string, effective_start_date date, effective_end_date date")
+    products = spark.createDataFrame([(1, "p1")], "product_sk long, product_id string")
+    promotions = spark.createDataFrame([(1, "gift", 1)], "promotion_id long, promotion_type string, promotion_sk long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, joins in ((10, 0), (0, 3)):
+            monkeypatch.setattr(star, "SENT_ROWS", most)
+            fact = star.fact_sales(ledger, customers, products, promotions)
+            assert _plan(fact).count("SortMergeJoin") == joins
+            assert sorted((r.sales_sk, r.customer_sk, r.product_sk, r.promotion_sk) for r in fact.collect()) == [(0, 1, 1, 1), (1, 2, 0, 1), (2, 0, 0, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
