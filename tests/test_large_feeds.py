@@ -113,3 +113,16 @@ def test_sales_stay_where_they_are_for_key_lookups(spark, monkeypatch):
             assert sorted((r.sales_sk, r.customer_sk, r.product_sk, r.promotion_sk) for r in fact.collect()) == [(0, 1, 1, 1), (1, 2, 0, 1), (2, 0, 0, 1)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sales_stay_where_they_are_for_key_checks(spark):
+    fact = spark.createDataFrame([(1, 1, 1, 1, 20240105), (2, 7, 0, 1, 0)], "sales_sk long, customer_sk long, product_sk long, promotion_sk long, date_sk int")
+    dims = [spark.createDataFrame([(k,) for k in keys], f"{name} {kind}") for name, kind, keys in (("customer_sk", "long", (0, 1)), ("product_sk", "long", (0, 1)), ("promotion_sk", "long", (0, 1)), ("date_sk", "int", (0, 20240105)))]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = star.fact_key_integrity(fact, *dims)
+        assert "SortMergeJoin" not in _plan(checked)
+        assert tuple(checked.first()) == (2, 0, 1, 0, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
