@@ -16,6 +16,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from aislekit.sources.feeds import NoMatchingFiles
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
+#: A line that is a whole record: values without any quotes, or in quotes with inner ones doubled.
+WHOLE_RECORD = r'^(?=.*\S)(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)(?:,(?:"(?:[^"\r]++|"")*+"|[^",\r]*+))*+$'
 
 
 def csv_scan_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -49,10 +51,11 @@ def csv_scan_inferred_with(spark: SparkSession, path: str, extra: dict[str, str]
     return spark.read.options(**CSV_OPTIONS).options(**extra).option("inferSchema", "true").csv(path)
 
 
-def csv_scan_contract(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+def csv_scan_contract(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
     """Contract columns as nullable text, bound by header name; columns a file
-    lacks are NULL, extra columns are dropped, malformed rows are kept."""
-    raw = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("inferSchema", "false").csv(path)
+    lacks are NULL, extra columns are dropped, malformed rows are kept.  Without
+    ``line_breaks`` in values, several tasks can read a large file."""
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", line_breaks).option("mode", "PERMISSIVE").option("inferSchema", "false").csv(path)
     present = set(raw.columns)
     return raw.select(*[(F.col(c) if c in present else F.lit(None).cast(StringType())).alias(c) for c in columns])
 
@@ -88,8 +91,8 @@ def ingest_files(spark: SparkSession, root: str, entity: str, columns: Sequence[
     # header positions, so files are grouped by header layout and each group
     # is read on its own, then matched by name.
     out = None
-    for paths in _layouts(spark, chosen):
-        part = csv_scan_contract(spark, paths, columns).select(
+    for paths, line_breaks in _layouts(spark, chosen):
+        part = csv_scan_contract(spark, paths, columns, line_breaks).select(
             *[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns], F.substring(_plain_path(), len(base) + 1, 1 << 30).alias("source_file"))
         out = part if out is None else out.unionByName(part)
     return out
@@ -107,11 +110,14 @@ def _qualified(spark: SparkSession, root: str) -> str:
     return str(files.makeQualified(path).toString()).rstrip("/") + "/"
 
 
-def _layouts(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """The files grouped by their first line, which the executors read."""
-    lines = spark.read.text(paths).select("value", _plain_path().alias("path"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"))
-    headers = lines.where("start = 0").groupBy("path").agg(F.min_by("value", "line").alias("header"))
-    return [sorted(r["paths"]) for r in headers.groupBy("header").agg(F.collect_list("path").alias("paths")).orderBy("header").collect()]
+def _layouts(spark: SparkSession, paths: list[str]) -> list[tuple[list[str], bool]]:
+    """The files grouped by their first line, and by whether values may hold line
+    breaks: in some line of these files, a record doesn't begin and end."""
+    lines = spark.read.text(paths, lineSep="\n").select("value", _plain_path().alias("path"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"))
+    first = F.min_by(F.when(F.col("start") == 0, F.col("value")), F.when(F.col("start") == 0, F.col("line")))
+    files = lines.groupBy("path").agg(first.alias("header"), (~F.bool_and(F.col("value").rlike(WHOLE_RECORD))).alias("line_breaks"))
+    groups = files.where("header is not null").groupBy("header", "line_breaks").agg(F.collect_list("path").alias("paths"))
+    return [(sorted(r["paths"]), r["line_breaks"]) for r in groups.orderBy("header", "line_breaks").collect()]
 
 
 def file_metadata(spark: SparkSession, root: str) -> DataFrame:

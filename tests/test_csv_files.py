@@ -65,3 +65,20 @@ def test_file_metadata_and_manifest(spark, root):
     assert manifest.first()["row_count"] == "3"
     with pytest.raises(ValueError):
         csv_files.read_manifest_csv(spark, f"{root}/landing/customer/historical/c.csv")
+
+
+def test_several_tasks_read_a_large_file(spark, tmp_path):
+    """Unless its values hold line breaks; either way, the text is unchanged."""
+    # Made-up values.
+    values = [f' {k}, ""quoted""' for k in range(4000)]
+    texts = {"plain": values, "broken": [*values, "two\nlines", 'end""\n""'], "returns": [*values, "two\rlines"]}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        for name, own in texts.items():
+            _write(f"{tmp_path}/{name}/sales/a.csv", "id,note\n" + "".join(f'{k},"{v}"\n' for k, v in enumerate(own)))
+            df = csv_files.ingest_files(spark, f"{tmp_path}/{name}", "sales", ["id", "note"])
+            assert {int(r["id"]): r["note"] for r in df.collect()} == {k: v.replace('""', '"') for k, v in enumerate(own)}
+            assert (df.rdd.getNumPartitions() > 1) == (name == "plain")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
