@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from aislekit.functions import blank_to_null, parse_double, parse_int_truncated, strip_ws
 from aislekit.operators import ordering, scd
 from aislekit.plans import feeds as cleaning
 from aislekit.plans import star
@@ -126,3 +127,13 @@ def test_sales_stay_where_they_are_for_key_checks(spark):
         assert tuple(checked.first()) == (2, 0, 1, 0, 1, 1)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_numbers_are_read_without_trimming_text_first(spark):
+    """Casts ignore white space themselves, and trimming several characters costs more than the cast."""
+    df = spark.createDataFrame([(" \t\n\u000b\f\r7.5\r\n",), ("\u00017",), ("7 5",), (" ",), ("\t\n",), ("!",), (None,)], "x string")
+    numbers = df.select(parse_double("x").alias("double"), parse_int_truncated("x").alias("int"))
+    assert "trim" not in _plan(numbers)
+    trimmed = df.select(strip_ws("x").try_cast("double"), strip_ws("x").try_cast("decimal(38,10)").try_cast("int"))
+    assert [tuple(r) for r in numbers.collect()] == [tuple(r) for r in trimmed.collect()]
+    assert [r[0] for r in df.select(blank_to_null("x")).collect()] == [" \t\n\u000b\f\r7.5\r\n", "\u00017", "7 5", None, None, "!", None]
