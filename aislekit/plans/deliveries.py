@@ -3,7 +3,8 @@
 The historical load comes first, then each incremental batch by its label.  All
 waiting files are audited and appended to bronze, every delivery is applied to
 the silver tables on its own, and gold and KPI tables are rebuilt once the last
-waiting delivery is in.
+waiting delivery is in.  The new sales of all waiting batches are found in one
+pass, so that the ledger isn't searched again for each of them.
 
 Layout under the root, besides that of :mod:`aislekit.plans.warehouse_jobs`::
 
@@ -17,6 +18,7 @@ compared with the log of its predecessor, never with a half-written table.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +69,17 @@ def warehouse_deliveries_job(manifest: DataFrame, feeds: dict[str, DataFrame], r
         jobs.landing_audit_job(manifest, feeds, root)
         bronze = jobs.bronze_stage(spark, root)
         totals = {r["entity"]: r["rows"] for r in _log(spark, finished, root).groupBy("entity").agg(F.sum("new_rows").alias("rows")).collect()}
+        found: dict[str, DataFrame] = {}
+
+        def new_sales(name: str) -> DataFrame:
+            """What a waiting delivery adds to the ledger."""
+            if name not in found:
+                together = [name] if name == HISTORICAL else waiting[waiting.index(name):]
+                found.update(dict.fromkeys(together, _new_sales(spark, bronze, {x: labels[x] for x in together}, root)))
+            return found[name].where(F.col("batch_label").isin(*labels[name]))
+
         for name in waiting:
-            _apply(spark, bronze, name, sorted(labels[name]), sent[name], totals, root)
+            _apply(spark, bronze, name, sorted(labels[name]), sent[name], totals, new_sales, root)
             finished.append(name)
             _write_row(spark, (name, "all", None, None, None, None), f"{root}/deliveries/{name}/finished")
     if waiting or not committed(spark, f"{root}/gold/kpi_store_traffic"):
@@ -79,16 +90,30 @@ def warehouse_deliveries_job(manifest: DataFrame, feeds: dict[str, DataFrame], r
     return _log(spark, finished, root)
 
 
-def _apply(spark: SparkSession, bronze: dict[str, DataFrame], name: str, labels: list[str], sent: dict[str, int], totals: dict[str, int], root: str) -> None:
+def _delivered(bronze: dict[str, DataFrame], entity: str, labels: dict[str, Iterable[str]]) -> DataFrame:
+    """Bronze rows of some deliveries, given with their batch labels."""
+    # Bronze tables are stored by batch id, so only the files of these deliveries are read.
+    ids = [hashlib.sha256(f"{entity}|{HISTORICAL if name == HISTORICAL else 'incremental'}|{label}".encode()).hexdigest() for name, own in labels.items() for label in own]
+    return bronze[entity].where(F.col("batch_id").isin(ids))
+
+
+def _new_sales(spark: SparkSession, bronze: dict[str, DataFrame], labels: dict[str, set[str]], root: str) -> DataFrame:
+    """The rows that some deliveries, taken in turn, add to the sales ledger."""
+    path = f"{root}/silver/sales_ledger"
+    clean = cleaning.clean_sales_feed(_delivered(bronze, "sales", labels))
+    if HISTORICAL in labels and not committed(spark, path):
+        return silver.sales_ledger(clean)  # read once, so it needs no copy
+    return silver.sales_ledger_growth(spark.read.parquet(path) if committed(spark, path) else None, clean)
+
+
+def _apply(spark: SparkSession, bronze: dict[str, DataFrame], name: str, labels: list[str], sent: dict[str, int], totals: dict[str, int], new_sales: Callable[[str], DataFrame], root: str) -> None:
     """Bring one delivery into the silver tables and log what it did.
 
     ``totals`` has the rows of each silver table before, and is brought up to date."""
-    load_type, before = HISTORICAL if name == HISTORICAL else "incremental", dict(totals)
+    before = dict(totals)
 
     def rows(entity: str) -> DataFrame:
-        # Bronze tables are stored by batch id, so only this delivery's files are read.
-        ids = [hashlib.sha256(f"{entity}|{load_type}|{label}".encode()).hexdigest() for label in labels]
-        return bronze[entity].where(F.col("batch_id").isin(ids))
+        return _delivered(bronze, entity, {name: labels})
 
     def log(entity: str, changed: int, total: int) -> None:
         totals[entity], new = total, total - before.get(entity, 0)
@@ -107,10 +132,7 @@ def _apply(spark: SparkSession, bronze: dict[str, DataFrame], name: str, labels:
         after.write.mode("overwrite").parquet(path)
     if "sales" in sent:
         path = f"{root}/silver/sales_ledger"
-        ledger = spark.read.parquet(path) if committed(spark, path) else None
-        clean = cleaning.clean_sales_feed(rows("sales"))
-        for label in labels:
-            silver.sales_ledger_additions(ledger, clean, label).write.mode("append").parquet(path)
+        new_sales(name).write.mode("append").parquet(path)
         log("sales", 0, spark.read.parquet(path).count())
     if "customer" in sent:
         steps = f"{root}/silver/customer_history"

@@ -55,7 +55,12 @@ def test_deliveries_in_turn_equal_all_at_once(spark, feeds, monkeypatch):
         warehouse_deliveries_job(manifest(late), late, root)
 
     rest = {e: f.where("batch_label <> '2024-02-05'") for e, f in feeds.items()}
-    expected = warehouse_deliveries_job(manifest(rest), rest, whole)
+    with monkeypatch.context() as counted:
+        searched, real = [], deliveries.cleaning.clean_sales_feed
+        counted.setattr(deliveries.cleaning, "clean_sales_feed", lambda rows: searched.append(1) or real(rows))
+        expected = warehouse_deliveries_job(manifest(rest), rest, whole)
+    # Once for the historical load, and once for all later deliveries.
+    assert len(searched) == 2
     assert sorted(map(str, resumed.collect())) == sorted(map(str, expected.collect()))
     for table in ("silver/products", "silver/sales_ledger", "silver/customer_history_table", "gold/fact_sales", "gold/kpi_store_traffic"):
         assert sorted(map(str, spark.read.parquet(f"{root}/{table}").collect())) == sorted(map(str, spark.read.parquet(f"{whole}/{table}").collect())), table

@@ -11,7 +11,7 @@ import pytest
 from aislekit.functions import blank_to_null, parse_double, parse_int_truncated, strip_ws
 from aislekit.operators import ordering, scd
 from aislekit.plans import feeds as cleaning
-from aislekit.plans import star
+from aislekit.plans import silver, star
 from aislekit.plans.contracts import SALES_SOURCE_COLUMNS
 from aislekit.plans.sales_periods import sales_subtotals
 from aislekit.streaming import sales_stream
@@ -116,6 +116,20 @@ def test_sales_stay_where_they_are_for_key_lookups(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_new_sales_of_several_batches_equal_one_after_another(spark):
+    made_up = [[i if c == "transaction_id" else str(k) for c in SALES_SOURCE_COLUMNS] + ["incremental", label]
+               for k, (i, label) in enumerate([("3", "b0"), ("10", "b0"), ("3", "b1"), ("11", "b1"), ("4", "b1"), ("x", "b1"), ("4", "b2"), ("1", "b2"), ("10", "b3")])]
+    clean = cleaning.clean_sales_feed(spark.createDataFrame(made_up, [*SALES_SOURCE_COLUMNS, "load_type", "batch_label"]))
+    ledger = silver.sales_ledger_additions(None, clean, "b0")
+    for first in (None, ledger):
+        later = clean if first is None else clean.where("batch_label > 'b0'")
+        added, stored = silver.sales_ledger_growth(first, later), ledger
+        for label in ("b1", "b2", "b3"):
+            stored = stored.unionByName(silver.sales_ledger_additions(stored, clean, label))
+        whole = added if first is None else first.unionByName(added)
+        assert sorted(map(str, whole.collect())) == sorted(map(str, stored.collect()))
+
+
 def test_sales_stay_where_they_are_for_key_checks(spark):
     fact = spark.createDataFrame([(1, 1, 1, 1, 20240105), (2, 7, 0, 1, 0)], "sales_sk long, customer_sk long, product_sk long, promotion_sk long, date_sk int")
     dims = [spark.createDataFrame([(k,) for k in keys], f"{name} {kind}") for name, kind, keys in (("customer_sk", "long", (0, 1)), ("product_sk", "long", (0, 1)), ("promotion_sk", "long", (0, 1)), ("date_sk", "int", (0, 20240105)))]
