@@ -116,6 +116,27 @@ def test_sales_stay_where_they_are_for_key_lookups(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_sales_moved_for_customers_carry_few_columns(spark, monkeypatch):
+    """What the product and promotion lookups need isn't shuffled for the customer versions."""
+    ledger = spark.createDataFrame(
+        [(1, "1", "c1", "p1", dt.datetime(2024, 1, 1), 1.0, "gift", 1, 2.0, 0.0, 2.0, "a", 9, "Monday")],
+        "sales_sk long, transaction_id string, customer_id string, product_id string, transaction_date timestamp, promotion_id double, promotion_type string, quantity int, "
+        "unit_price double, discount_applied double, total_sales double, store_location string, transaction_hour int, day_of_week string")
+    customers = spark.createDataFrame([(k, "c1", dt.date(2024, k, 1), dt.date(2024, k, 20)) for k in (1, 2)], "customer_sk long, customer_id string, effective_start_date date, effective_end_date date")
+    products = spark.createDataFrame([(1, "p1")], "product_sk long, product_id string")
+    promotions = spark.createDataFrame([(1, "gift", 1)], "promotion_id long, promotion_type string, promotion_sk long")
+    monkeypatch.setattr(star, "SENT_ROWS", 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = star.fact_sales(ledger, customers, products, promotions).select("customer_sk", "total_sales")
+        moved = _plan(fact).split("Exchange hashpartitioning(customer_id")[1].split("\n")[1]
+        assert "total_sales" in moved and "promotion_type" not in moved and "product_id" not in moved
+        assert [tuple(r) for r in fact.collect()] == [(1, 2.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_new_sales_of_several_batches_equal_one_after_another(spark):
     made_up = [[i if c == "transaction_id" else str(k) for c in SALES_SOURCE_COLUMNS] + ["incremental", label]
                for k, (i, label) in enumerate([("3", "b0"), ("10", "b0"), ("3", "b1"), ("11", "b1"), ("4", "b1"), ("x", "b1"), ("4", "b2"), ("1", "b2"), ("10", "b3")])]
